@@ -78,7 +78,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     raw = {name: F.regexp_extract(text, RECORD_PATTERN, i + 1)
            for i, name in enumerate(BOOKING_COLUMNS)}
     fields = {name: _unquote(col) for name, col in raw.items()}
-    date = F.try_to_date(fields["date"], F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(fields["date"], "yyyy-MM-dd")
     amount = F.when(fields["amount"].rlike(AMOUNT_PATTERN),
                     fields["amount"].try_cast(T.DecimalType(18, 2)))
     record_ok = text.rlike(RECORD_PATTERN)
