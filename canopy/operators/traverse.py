@@ -7,14 +7,19 @@ the id and carried columns of its last row, and the list of ids from the first
 row down to the last.  Repeated rows and nodes with several parents therefore
 yield one path per route, exactly like ``WITH RECURSIVE ... UNION ALL``.
 
-Execution is a breadth-first loop of equi-joins, one per tree level:
-
-* the frontier (paths of the current length) joins the edge rows on
-  ``frontier.last_id == edge.parent``;
-* each new frontier is checkpointed to the session's reliable checkpoint
-  folder, so lineage stays one level deep and a lost executor costs one level;
-* one small aggregate per level returns the frontier's row count, an estimate
-  of its size and whether any row closed a cycle;
+Execution is a breadth-first loop of equi-joins that advances several levels
+per round:
+
+* once, the edge rows are chained into ``E1..Ek``: every downward run of
+  ``j`` rows, keyed by the parent of its first row (``k`` is ``step``);
+* each round joins the frontier (the deepest paths found so far) with all of
+  ``E1..Ek`` on ``frontier.last_id == chain.parent`` and emits the paths
+  ``1..k`` levels deeper in one job, so a tree of depth ``D`` takes about
+  ``D / k`` rounds instead of ``D``;
+* each round's output is checkpointed to the session's reliable checkpoint
+  folder, so lineage stays one round deep and a lost executor costs one round;
+* the checkpoint job also observes the round's row counts, an estimate of the
+  new frontier's size and whether any row closed a cycle;
 * the frontier is broadcast only when that measured size is under the session's
   broadcast threshold; otherwise both sides shuffle on the join key and
   adaptive execution splits skewed partitions;
@@ -30,9 +35,10 @@ from __future__ import annotations
 
 import functools
 import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,13 +48,21 @@ _ID = "_cn_id"
 _PARENT = "_cn_parent"
 _KEY = "_cn_key"
 _PATH = "_cn_path"
+_CHAIN = "_cn_chain"
 _CYCLE = "_cn_cycle"
+_DEPTH = "_cn_depth"
 _SALT = "_cn_salt"
+_LSALT = "_cn_lsalt"
 _BUCKETS = "_cn_buckets"
 _HEAD = "_cn_head"
 
 # Edge rows per parent above which a parent's children are spread over buckets.
 DEFAULT_HOT_FANOUT = 200_000
+# Levels a round advances.
+DEFAULT_STEP = 4
+# A chain table E_j larger than this multiple of the edge count is not built;
+# rounds then advance fewer levels (dense DAGs), which only costs speed.
+CHAIN_GROWTH_LIMIT = 4
 
 
 class CycleError(RuntimeError):
@@ -69,6 +83,7 @@ def walk_chains(
     path_col: str = "hierarchy",
     prepend_start_parent: bool = False,
     hot_fanout: int = DEFAULT_HOT_FANOUT,
+    step: int = DEFAULT_STEP,
 ) -> DataFrame:
     """Return one row per chain of ``rows`` that begins at a row matching ``start``.
 
@@ -77,73 +92,54 @@ def walk_chains(
     With ``prepend_start_parent`` the first row's parent (when not NULL) is put
     in front of the path, which shows a subtree one level above its anchor.
 
-    The walk runs jobs while it is called (one pair per level); the returned
-    DataFrame reads the checkpointed levels and is cheap to reuse.
+    The walk runs its jobs while it is called (one per round, plus building the
+    chain tables); the returned DataFrame reads the checkpointed rounds.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     carry = [c for c in carry if c != id_col]
-    id_type = rows.schema[id_col].dataType
     carried = [F.col(c).alias(_carry_name(i)) for i, c in enumerate(carry)]
+    carry_cols = [_carry_name(i) for i in range(len(carry))]
 
     edges = rows.where(F.col(parent_col).isNotNull()).select(
         F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT), *carried
     )
     hot = _hot_parents(edges, hot_fanout)
     if hot is not None:
-        edges = (
-            edges.join(F.broadcast(hot.withColumnRenamed(_KEY, _PARENT)), _PARENT, "left")
-            .withColumn(
-                _SALT,
-                F.coalesce(
-                    F.pmod(F.xxhash64(F.col(_ID), F.monotonically_increasing_id()),
-                           F.col(_BUCKETS).cast("long")),
-                    F.lit(0).cast("long"),
-                ),
-            )
-            .drop(_BUCKETS)
-            # Freeze the salt assignment so recomputation cannot move rows between buckets.
-            .checkpoint(eager=True)
-        )
-    else:
-        edges = edges.persist()
+        edges = edges.join(F.broadcast(hot.withColumnRenamed(_KEY, _PARENT)), _PARENT, "left").withColumn(
+            _SALT,
+            F.coalesce(
+                F.pmod(F.xxhash64(F.col(_ID), F.monotonically_increasing_id()), F.col(_BUCKETS).cast("long")),
+                F.lit(0).cast("long"),
+            ),
+        ).drop(_BUCKETS)
+    chains = _chain_tables(edges, carry_cols, salted=hot is not None, step=max(1, step))
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
-                 F.lit(False).alias(_CYCLE)]
+                 F.lit(False).alias(_CYCLE), F.lit(1).cast("int").alias(_DEPTH)]
     if prepend_start_parent:
         seed_cols.append(F.col(parent_col).alias(_HEAD))
-    frontier = rows.where(start).select(*seed_cols)
+    seed = rows.where(start).select(*seed_cols)
 
-    levels: list[DataFrame] = []
     limit = broadcast_limit(spark)
+    advance = _Advance(chains, hot, carry_cols, prepend_start_parent)
+    rounds: list[DataFrame] = []
+    level, stats = _materialize(seed, rows.schema[id_col].dataType, deepest=1)
     depth = 1
-    try:
-        while True:
-            frontier = frontier.checkpoint(eager=True)
-            count, cycles, size = _level_stats(frontier, id_type, depth)
-            if cycles:
-                bad = frontier.where(F.col(_CYCLE)).select(_ID, _PATH).first()
-                raise CycleError(
-                    f"chain revisits id {bad[0]!r} at depth {depth}: path {list(bad[1])!r}"
-                )
-            if count == 0:
-                if not levels:
-                    levels.append(frontier)
-                break
-            levels.append(frontier)
-            frontier = _next_level(frontier, edges, hot, carry, prepend_start_parent,
-                                   broadcast=0 <= size <= limit)
-            depth += 1
-    finally:
-        if hot is None:
-            edges.unpersist()
-
-    paths = functools.reduce(lambda a, b: a.unionByName(b), levels)
+    while True:
+        _raise_on_cycle(level, stats)
+        rounds.append(level)
+        if stats["deep"] == 0:
+            break
+        frontier = level.where(F.col(_DEPTH) == depth)
+        nxt = advance(frontier, broadcast=0 <= stats["bytes"] <= limit)
+        depth += len(chains)
+        level, stats = _materialize(nxt, rows.schema[id_col].dataType, deepest=depth)
+
+    paths = functools.reduce(lambda a, b: a.unionByName(b), rounds)
     path = F.col(_PATH)
     if prepend_start_parent:
-        path = F.when(F.col(_HEAD).isNull(), path).otherwise(
-            F.concat(F.array(F.col(_HEAD)), path)
-        )
+        path = F.when(F.col(_HEAD).isNull(), path).otherwise(F.concat(F.array(F.col(_HEAD)), path))
     return paths.select(
         F.col(_ID).alias(id_col),
         *[F.col(_carry_name(i)).alias(c) for i, c in enumerate(carry)],
@@ -157,9 +153,7 @@ def _hot_parents(edges: DataFrame, hot_fanout: int) -> DataFrame | None:
     At most ``edges / hot_fanout`` keys qualify, so the list is bounded by
     construction and safe to bring to the driver and broadcast back.
     """
-    counts = (
-        edges.groupBy(_PARENT).count().where(F.col("count") > hot_fanout).collect()
-    )
+    counts = edges.groupBy(_PARENT).count().where(F.col("count") > hot_fanout).collect()
     if not counts:
         return None
     spark = edges.sparkSession
@@ -169,55 +163,121 @@ def _hot_parents(edges: DataFrame, hot_fanout: int) -> DataFrame | None:
     return spark.createDataFrame(data, schema)
 
 
-def _level_stats(frontier: DataFrame, id_type: T.DataType, depth: int) -> tuple[int, bool, int]:
-    """Row count, cycle flag and estimated byte size of one checkpointed level."""
+def _checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    seen = Observation(f"canopy-{uuid.uuid4().hex}")
+    stored = df.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    return stored, int(seen.get["n"])
+
+
+def _chain_tables(edges: DataFrame, carry_cols: list[str], *, salted: bool, step: int) -> list[DataFrame]:
+    """``E1..Ek``: downward runs of 1..k edge rows keyed by the first row's parent.
+
+    ``E(j+1)`` extends each run of ``E(j)`` by one child row.  Each table keeps
+    the ids of its run, the carried columns of its last row and (when hot
+    parents are salted) the salt of its first row.  Runs may repeat an id
+    inside a loop; such runs are only reported if a walk from a start row uses
+    them.  Every table is checkpointed once and reused by all rounds.
+    """
+    salt = [F.col(_SALT)] if salted else []
+    first, base = _checkpoint_counted(
+        edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
+                     F.array(F.col(_ID)).alias(_CHAIN))
+    )
+    tables = [first]
+    if base == 0:
+        return tables
+    child = first.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_child"),
+                         *[F.col(c).alias(f"{c}_n") for c in carry_cols])
+    while len(tables) < step:
+        prev = tables[-1].select(_PARENT, F.col(_ID).alias("_cn_last"), *salt, _CHAIN)
+        longer = prev.join(child, F.col("_cn_last") == F.col(_KEY), "inner").select(
+            F.col(_PARENT),
+            F.col("_cn_child").alias(_ID),
+            *[F.col(f"{c}_n").alias(c) for c in carry_cols],
+            *salt,
+            F.array_append(F.col(_CHAIN), F.col("_cn_child")).alias(_CHAIN),
+        )
+        stored, count = _checkpoint_counted(longer)
+        if count == 0 or count > CHAIN_GROWTH_LIMIT * base:
+            break
+        tables.append(stored)
+    return tables
+
+
+def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int) -> tuple[DataFrame, dict]:
+    """Checkpoint one round and observe its counts, cycle flag and frontier size.
+
+    The figures are gathered by an ``Observation`` during the checkpoint job
+    itself, so a round costs one job.
+    """
+    deep = F.col(_DEPTH) == deepest
     if isinstance(id_type, T.StringType):
-        payload = F.aggregate(F.col(_PATH), F.lit(0).cast("long"),
-                              lambda acc, x: acc + F.octet_length(x))
+        payload = F.aggregate(F.col(_PATH), F.lit(0).cast("long"), lambda acc, x: acc + F.octet_length(x))
     else:
         payload = F.lit(0).cast("long")
-    row = frontier.agg(
-        F.count(F.lit(1)).alias("n"),
+    seen = Observation(f"canopy-round-{uuid.uuid4().hex}")
+    stored = level.observe(
+        seen,
+        F.count(F.when(deep, 1)).alias("deep"),
         F.max(F.col(_CYCLE).cast("int")).alias("cyc"),
-        F.sum(payload).alias("bytes"),
-    ).first()
-    count = int(row["n"])
-    size = int(row["bytes"] or 0) + count * (16 * depth + 64)
-    return count, bool(row["cyc"]), size
-
-
-def _next_level(
-    frontier: DataFrame,
-    edges: DataFrame,
-    hot: DataFrame | None,
-    carry: Sequence[str],
-    prepend_start_parent: bool,
-    *,
-    broadcast: bool,
-) -> DataFrame:
-    keep = [F.col(_ID).alias(_KEY), F.col(_PATH)]
-    if prepend_start_parent:
-        keep.append(F.col(_HEAD))
-    left = frontier.select(*keep)
-    cond = [F.col(_KEY) == F.col(_PARENT)]
-    if hot is not None:
-        left = (
-            left.join(F.broadcast(hot), _KEY, "left")
-            .withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"),
-                                                   F.coalesce(F.col(_BUCKETS), F.lit(1)).cast("long") - 1)))
-            .drop(_BUCKETS)
-            .withColumnRenamed(_SALT, "_cn_lsalt")
-        )
-        cond.append(F.col("_cn_lsalt") == F.col(_SALT))
-    if broadcast:
-        left = F.broadcast(left)
-    joined = left.join(edges, functools.reduce(lambda a, b: a & b, cond), "inner")
-    out = [
-        F.col(_ID),
-        *[F.col(_carry_name(i)) for i in range(len(carry))],
-        F.array_append(F.col(_PATH), F.col(_ID)).alias(_PATH),
-        F.array_contains(F.col(_PATH), F.col(_ID)).alias(_CYCLE),
-    ]
-    if prepend_start_parent:
-        out.append(F.col(_HEAD))
-    return joined.select(*out)
+        F.sum(F.when(deep, payload)).alias("payload"),
+    ).checkpoint(eager=True)
+    row = seen.get
+    count = int(row["deep"])
+    stats = {
+        "deep": count,
+        "cycle": bool(row["cyc"]),
+        "bytes": int(row["payload"] or 0) + count * (16 * deepest + 64),
+    }
+    return stored, stats
+
+
+def _raise_on_cycle(level: DataFrame, stats: dict) -> None:
+    if stats["cycle"]:
+        bad = level.where(F.col(_CYCLE)).select(_ID, _PATH).first()
+        raise CycleError(f"chain revisits id {bad[0]!r}: path {list(bad[1])!r}")
+
+
+class _Advance:
+    """Builds each round's plan: the frontier joined with every chain table.
+
+    Column expressions are created once per walk and reused by every round,
+    which keeps the per-round Python work to a handful of DataFrame calls.
+    """
+
+    def __init__(self, chains: list[DataFrame], hot: DataFrame | None, carry_cols: list[str],
+                 prepend_start_parent: bool) -> None:
+        self.chains = chains
+        self.hot = hot
+        self.keep = [F.col(_ID).alias(_KEY), F.col(_PATH).alias("_cn_prefix")]
+        if prepend_start_parent:
+            self.keep.append(F.col(_HEAD))
+        self.salt = None
+        if hot is not None:
+            self.salt = F.explode(F.sequence(F.lit(0).cast("long"),
+                                             F.coalesce(F.col(_BUCKETS), F.lit(1)).cast("long") - 1))
+        cond = F.col(_KEY) == F.col(_PARENT)
+        if hot is not None:
+            cond = cond & (F.col(_LSALT) == F.col(_SALT))
+        self.cond = cond
+        self.outs = []
+        for j in range(1, len(chains) + 1):
+            repeats = F.coalesce(F.arrays_overlap(F.col("_cn_prefix"), F.col(_CHAIN)), F.lit(False))
+            if j > 1:
+                repeats = repeats | (F.array_size(F.array_distinct(F.col(_CHAIN))) < j)
+            path = F.concat(F.col("_cn_prefix"), F.col(_CHAIN))
+            out = [F.col(_ID), *[F.col(c) for c in carry_cols], path.alias(_PATH), repeats.alias(_CYCLE),
+                   F.array_size(path).alias(_DEPTH)]
+            if prepend_start_parent:
+                out.append(F.col(_HEAD))
+            self.outs.append(out)
+
+    def __call__(self, frontier: DataFrame, *, broadcast: bool) -> DataFrame:
+        left = frontier.select(*self.keep)
+        if self.hot is not None:
+            left = left.join(F.broadcast(self.hot), _KEY, "left").withColumn(_LSALT, self.salt).drop(_BUCKETS)
+        if broadcast:
+            left = F.broadcast(left)
+        parts = [left.join(table, self.cond, "inner").select(*out)
+                 for table, out in zip(self.chains, self.outs)]
+        return functools.reduce(lambda a, b: a.unionByName(b), parts)

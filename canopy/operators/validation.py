@@ -8,8 +8,9 @@ nodes.  These reports make those rows visible.  All comparisons are exact.
 from __future__ import annotations
 
 import functools
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from canopy.config import ensure_checkpoint_dir
@@ -37,7 +38,7 @@ def loop_members(rows: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
     comes back to it and ends when it meets any other id twice, so walks stay
     finite on any graph.  Walks from one start that meet at the same id are
     merged level by level, which bounds a level to (start, id) pairs.
-    Every level is checkpointed.
+    Every level is checkpointed; its live-walk count is observed by the same job.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     edges = (
@@ -51,16 +52,17 @@ def loop_members(rows: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
         F.col("_cn_c").alias("start"), F.col("_cn_p").alias("cur"), F.array(F.col("_cn_c")).alias("seen")
     )
     hits: list[DataFrame] = []
+    going_on = (F.col("cur") != F.col("start")) & ~F.array_contains(F.col("seen"), F.col("cur"))
     try:
         while True:
-            frontier = frontier.checkpoint(eager=True)
+            seen = Observation(f"canopy-loops-{uuid.uuid4().hex}")
+            frontier = frontier.observe(
+                seen, F.count(F.when(going_on, 1)).alias("alive")
+            ).checkpoint(eager=True)
             hits.append(frontier.where(F.col("cur") == F.col("start")).select(F.col("start").alias(id_col)))
-            alive = frontier.where(
-                (F.col("cur") != F.col("start")) & ~F.array_contains(F.col("seen"), F.col("cur"))
-            ).dropDuplicates(["start", "cur"])
-            alive = alive.checkpoint(eager=True)
-            if alive.isEmpty():
+            if seen.get["alive"] == 0:
                 break
+            alive = frontier.where(going_on).dropDuplicates(["start", "cur"])
             frontier = alive.join(edges, F.col("cur") == F.col("_cn_c"), "inner").select(
                 "start", F.col("_cn_p").alias("cur"), F.array_append("seen", F.col("cur")).alias("seen")
             )
