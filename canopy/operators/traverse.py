@@ -10,12 +10,12 @@ yield one path per route, exactly like ``WITH RECURSIVE ... UNION ALL``.
 Execution is a breadth-first loop of equi-joins that advances several levels
 per round:
 
-* once, the edge rows are chained into ``E1..Ek``: every downward run of
-  ``j`` rows, keyed by the parent of its first row (``k`` is ``step``);
-* each round joins the frontier (the deepest paths found so far) with all of
-  ``E1..Ek`` on ``frontier.last_id == chain.parent`` and emits the paths
-  ``1..k`` levels deeper in one job, so a tree of depth ``D`` takes about
-  ``D / k`` rounds instead of ``D``;
+* once, the edge rows are chained into a run table: every downward run of
+  1..k rows, keyed by the parent of its first row (``k`` is ``step``);
+* each round joins the frontier (the deepest paths found so far) with the run
+  table on ``frontier.last_id == run.parent`` and emits the paths ``1..k``
+  levels deeper in one job, so a tree of depth ``D`` takes about ``D / k``
+  rounds instead of ``D``;
 * each round's output is checkpointed to the session's reliable checkpoint
   folder, so lineage stays one round deep and a lost executor costs one round;
 * the checkpoint job also observes the round's row counts, an estimate of the
@@ -41,6 +41,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from py4j.protocol import Py4JJavaError
 
 from canopy.config import broadcast_limit, ensure_checkpoint_dir
 
@@ -113,7 +114,7 @@ def walk_chains(
                 F.lit(0).cast("long"),
             ),
         ).drop(_BUCKETS)
-    chains = _chain_tables(edges, carry_cols, salted=hot is not None, step=max(1, step))
+    chains, reach = _chain_table(edges, carry_cols, salted=hot is not None, step=max(1, step))
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
                  F.lit(False).alias(_CYCLE), F.lit(1).cast("int").alias(_DEPTH)]
@@ -121,11 +122,13 @@ def walk_chains(
         seed_cols.append(F.col(parent_col).alias(_HEAD))
     seed = rows.where(start).select(*seed_cols)
 
+    id_type = rows.schema[id_col].dataType
     limit = broadcast_limit(spark)
     advance = _Advance(chains, hot, carry_cols, prepend_start_parent)
     rounds: list[DataFrame] = []
-    level, stats = _materialize(seed, rows.schema[id_col].dataType, deepest=1)
-    depth = 1
+    # The first round stores the start rows together with the paths up to ``reach`` levels below them.
+    depth = 1 + reach
+    level, stats = _materialize(seed.unionByName(advance(seed, broadcast=False)), id_type, deepest=depth)
     while True:
         _raise_on_cycle(level, stats)
         rounds.append(level)
@@ -133,8 +136,9 @@ def walk_chains(
             break
         frontier = level.where(F.col(_DEPTH) == depth)
         nxt = advance(frontier, broadcast=0 <= stats["bytes"] <= limit)
-        depth += len(chains)
-        level, stats = _materialize(nxt, rows.schema[id_col].dataType, deepest=depth)
+        depth += reach
+        level, stats = _materialize(nxt, id_type, deepest=depth)
+    chains.unpersist()
 
     paths = functools.reduce(lambda a, b: a.unionByName(b), rounds)
     path = F.col(_PATH)
@@ -163,45 +167,66 @@ def _hot_parents(edges: DataFrame, hot_fanout: int) -> DataFrame | None:
     return spark.createDataFrame(data, schema)
 
 
-def _checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation(f"canopy-{uuid.uuid4().hex}")
-    stored = df.observe(seen, F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    return stored, int(seen.get["n"])
+def observed_metrics(seen: Observation, **empty: int) -> dict:
+    """Observed metrics, or ``empty`` when the optimizer removed the observed plan.
 
+    Spark drops an observed node whose input is provably empty, and then no
+    metrics arrive; that only happens for zero rows.
+    """
+    try:
+        return dict(seen.get)
+    except Py4JJavaError:
+        return dict(empty)
+
+
+def _count(name: str) -> tuple[Observation, Column]:
+    return Observation(f"canopy-{name}-{uuid.uuid4().hex}"), F.count(F.lit(1)).alias("n")
 
-def _chain_tables(edges: DataFrame, carry_cols: list[str], *, salted: bool, step: int) -> list[DataFrame]:
-    """``E1..Ek``: downward runs of 1..k edge rows keyed by the first row's parent.
 
-    ``E(j+1)`` extends each run of ``E(j)`` by one child row.  Each table keeps
-    the ids of its run, the carried columns of its last row and (when hot
-    parents are salted) the salt of its first row.  Runs may repeat an id
-    inside a loop; such runs are only reported if a walk from a start row uses
-    them.  Every table is checkpointed once and reused by all rounds.
+def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
+                 step: int) -> tuple[DataFrame, int]:
+    """All downward runs of 1..k edge rows, keyed by the parent of the run's first row.
+
+    A run keeps the ids of its rows (``_cn_chain``), the carried columns of its
+    last row and, when hot parents are salted, the salt of its first row.
+    Runs of two rows are built and counted first; if they outgrow the edge
+    table by more than ``CHAIN_GROWTH_LIMIT`` (dense DAGs) rounds advance one
+    level only.  Otherwise runs up to ``step`` rows are stored together in one
+    checkpointed table that every round joins once.  Runs inside loops away
+    from the start rows may repeat ids; they only matter, and are reported as a
+    cycle, if a walk reaches them.
     """
     salt = [F.col(_SALT)] if salted else []
-    first, base = _checkpoint_counted(
-        edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
-                     F.array(F.col(_ID)).alias(_CHAIN))
-    )
-    tables = [first]
-    if base == 0:
-        return tables
-    child = first.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_child"),
-                         *[F.col(c).alias(f"{c}_n") for c in carry_cols])
-    while len(tables) < step:
-        prev = tables[-1].select(_PARENT, F.col(_ID).alias("_cn_last"), *salt, _CHAIN)
-        longer = prev.join(child, F.col("_cn_last") == F.col(_KEY), "inner").select(
-            F.col(_PARENT),
-            F.col("_cn_child").alias(_ID),
-            *[F.col(f"{c}_n").alias(c) for c in carry_cols],
-            *salt,
-            F.array_append(F.col(_CHAIN), F.col("_cn_child")).alias(_CHAIN),
+    single = edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
+                          F.array(F.col(_ID)).alias(_CHAIN))
+    if step == 1:
+        return single.checkpoint(eager=True), 1
+
+    def extend(head: DataFrame, tail: DataFrame) -> DataFrame:
+        t = tail.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_tid"),
+                        *[F.col(c).alias(f"{c}_t") for c in carry_cols], F.col(_CHAIN).alias("_cn_tail"))
+        h = head.select(F.col(_PARENT), F.col(_ID).alias("_cn_last"), *salt, F.col(_CHAIN))
+        return h.join(t, F.col("_cn_last") == F.col(_KEY), "inner").select(
+            F.col(_PARENT), F.col("_cn_tid").alias(_ID), *[F.col(f"{c}_t").alias(c) for c in carry_cols],
+            *salt, F.concat(F.col(_CHAIN), F.col("_cn_tail")).alias(_CHAIN),
         )
-        stored, count = _checkpoint_counted(longer)
-        if count == 0 or count > CHAIN_GROWTH_LIMIT * base:
-            break
-        tables.append(stored)
-    return tables
+
+    single = single.persist()
+    seen_one, n_one = _count("edges")
+    seen_two, n_two = _count("runs")
+    pairs = extend(single.observe(seen_one, n_one), single).observe(seen_two, n_two).checkpoint(eager=True)
+    edges_n = int(observed_metrics(seen_one, n=0)["n"])
+    pairs_n = int(observed_metrics(seen_two, n=0)["n"])
+    if pairs_n == 0 or pairs_n > CHAIN_GROWTH_LIMIT * max(edges_n, 1):
+        table = single.checkpoint(eager=True)
+        single.unpersist()
+        return table, 1
+    runs = {1: single, 2: pairs}
+    for j in range(3, step + 1):
+        runs[j] = extend(pairs, runs[j - 2])
+    table = functools.reduce(lambda a, b: a.unionByName(b), runs.values()).checkpoint(eager=True)
+    single.unpersist()
+    return table, step
 
 
 def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int) -> tuple[DataFrame, dict]:
@@ -222,7 +247,7 @@ def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int) -> tupl
         F.max(F.col(_CYCLE).cast("int")).alias("cyc"),
         F.sum(F.when(deep, payload)).alias("payload"),
     ).checkpoint(eager=True)
-    row = seen.get
+    row = observed_metrics(seen, deep=0, cyc=0, payload=0)
     count = int(row["deep"])
     stats = {
         "deep": count,
@@ -239,13 +264,13 @@ def _raise_on_cycle(level: DataFrame, stats: dict) -> None:
 
 
 class _Advance:
-    """Builds each round's plan: the frontier joined with every chain table.
+    """Builds each round's plan: the frontier joined once with the run table.
 
     Column expressions are created once per walk and reused by every round,
     which keeps the per-round Python work to a handful of DataFrame calls.
     """
 
-    def __init__(self, chains: list[DataFrame], hot: DataFrame | None, carry_cols: list[str],
+    def __init__(self, chains: DataFrame, hot: DataFrame | None, carry_cols: list[str],
                  prepend_start_parent: bool) -> None:
         self.chains = chains
         self.hot = hot
@@ -253,24 +278,19 @@ class _Advance:
         if prepend_start_parent:
             self.keep.append(F.col(_HEAD))
         self.salt = None
+        cond = F.col(_KEY) == F.col(_PARENT)
         if hot is not None:
             self.salt = F.explode(F.sequence(F.lit(0).cast("long"),
                                              F.coalesce(F.col(_BUCKETS), F.lit(1)).cast("long") - 1))
-        cond = F.col(_KEY) == F.col(_PARENT)
-        if hot is not None:
             cond = cond & (F.col(_LSALT) == F.col(_SALT))
         self.cond = cond
-        self.outs = []
-        for j in range(1, len(chains) + 1):
-            repeats = F.coalesce(F.arrays_overlap(F.col("_cn_prefix"), F.col(_CHAIN)), F.lit(False))
-            if j > 1:
-                repeats = repeats | (F.array_size(F.array_distinct(F.col(_CHAIN))) < j)
-            path = F.concat(F.col("_cn_prefix"), F.col(_CHAIN))
-            out = [F.col(_ID), *[F.col(c) for c in carry_cols], path.alias(_PATH), repeats.alias(_CYCLE),
-                   F.array_size(path).alias(_DEPTH)]
-            if prepend_start_parent:
-                out.append(F.col(_HEAD))
-            self.outs.append(out)
+        repeats = F.coalesce(F.arrays_overlap(F.col("_cn_prefix"), F.col(_CHAIN)), F.lit(False)) | (
+            F.array_size(F.array_distinct(F.col(_CHAIN))) < F.array_size(F.col(_CHAIN)))
+        path = F.concat(F.col("_cn_prefix"), F.col(_CHAIN))
+        self.out = [F.col(_ID), *[F.col(c) for c in carry_cols], path.alias(_PATH), repeats.alias(_CYCLE),
+                    F.array_size(path).alias(_DEPTH)]
+        if prepend_start_parent:
+            self.out.append(F.col(_HEAD))
 
     def __call__(self, frontier: DataFrame, *, broadcast: bool) -> DataFrame:
         left = frontier.select(*self.keep)
@@ -278,6 +298,4 @@ class _Advance:
             left = left.join(F.broadcast(self.hot), _KEY, "left").withColumn(_LSALT, self.salt).drop(_BUCKETS)
         if broadcast:
             left = F.broadcast(left)
-        parts = [left.join(table, self.cond, "inner").select(*out)
-                 for table, out in zip(self.chains, self.outs)]
-        return functools.reduce(lambda a, b: a.unionByName(b), parts)
+        return left.join(self.chains, self.cond, "inner").select(*self.out)

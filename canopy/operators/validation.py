@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from canopy.config import ensure_checkpoint_dir
 from canopy.operators.paths import reachable_ids
+from canopy.operators.traverse import observed_metrics
 
 
 def unreachable_rows(rows: DataFrame, paths: DataFrame, *, id_col: str, parent_col: str,
@@ -60,7 +61,7 @@ def loop_members(rows: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
                 seen, F.count(F.when(going_on, 1)).alias("alive")
             ).checkpoint(eager=True)
             hits.append(frontier.where(F.col("cur") == F.col("start")).select(F.col("start").alias(id_col)))
-            if seen.get["alive"] == 0:
+            if observed_metrics(seen, alive=0)["alive"] == 0:
                 break
             alive = frontier.where(going_on).dropDuplicates(["start", "cur"])
             frontier = alive.join(edges, F.col("cur") == F.col("_cn_c"), "inner").select(
