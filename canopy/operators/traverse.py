@@ -85,6 +85,8 @@ def walk_chains(
     prepend_start_parent: bool = False,
     hot_fanout: int = DEFAULT_HOT_FANOUT,
     step: int = DEFAULT_STEP,
+    method: str = "join",
+    max_level: int = 10_000,
 ) -> DataFrame:
     """Return one row per chain of ``rows`` that begins at a row matching ``start``.
 
@@ -93,9 +95,19 @@ def walk_chains(
     With ``prepend_start_parent`` the first row's parent (when not NULL) is put
     in front of the path, which shows a subtree one level above its anchor.
 
-    The walk runs its jobs while it is called (one per round, plus building the
-    chain tables); the returned DataFrame reads the checkpointed rounds.
+    ``method="join"`` (the default) runs the round loop described above; its
+    jobs run while it is called and the returned DataFrame reads the
+    checkpointed rounds.  ``method="recursive_sql"`` returns a lazy Spark SQL
+    ``WITH RECURSIVE`` query instead (planned as ``UnionLoop``, one level per
+    iteration): it needs no checkpoint folder but is bound by the session's
+    ``spark.sql.cteRecursionRowLimit`` and by ``max_level`` levels, and a cycle
+    fails the query through ``raise_error`` when it runs.
     """
+    if method == "recursive_sql":
+        return _walk_sql(rows, id_col=id_col, parent_col=parent_col, start=start, carry=carry,
+                         path_col=path_col, prepend_start_parent=prepend_start_parent, max_level=max_level)
+    if method != "join":
+        raise ValueError(f"unknown method {method!r}")
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     carry = [c for c in carry if c != id_col]
@@ -299,3 +311,41 @@ class _Advance:
         if broadcast:
             left = F.broadcast(left)
         return left.join(self.chains, self.cond, "inner").select(*self.out)
+
+
+def _walk_sql(rows: DataFrame, *, id_col: str, parent_col: str, start: Column, carry: Sequence[str],
+              path_col: str, prepend_start_parent: bool, max_level: int) -> DataFrame:
+    """The same walk as one recursive common table expression."""
+    carry = [c for c in carry if c != id_col]
+    names = [_ID, *[_carry_name(i) for i in range(len(carry))], _PATH]
+    seed_cols = [F.col(id_col).alias(_ID), *[F.col(c).alias(_carry_name(i)) for i, c in enumerate(carry)],
+                 F.array(F.col(id_col)).alias(_PATH)]
+    if prepend_start_parent:
+        seed_cols.append(F.col(parent_col).alias(_HEAD))
+        names.append(_HEAD)
+    seed = rows.where(start).select(*seed_cols)
+    edges = rows.where(F.col(parent_col).isNotNull()).select(
+        F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT),
+        *[F.col(c).alias(_carry_name(i)) for i, c in enumerate(carry)])
+    step_cols = [f"e.{_ID}", *[f"e.{_carry_name(i)}" for i in range(len(carry))],
+                 f"CASE WHEN array_contains(w.{_PATH}, e.{_ID}) "
+                 f"THEN raise_error(concat('chain revisits id ', CAST(e.{_ID} AS STRING))) "
+                 f"ELSE array_append(w.{_PATH}, e.{_ID}) END"]
+    if prepend_start_parent:
+        step_cols.append(f"w.{_HEAD}")
+    query = (
+        f"WITH RECURSIVE walk({', '.join(names)}) MAX RECURSION LEVEL {int(max_level)} AS ("
+        f" SELECT * FROM {{seed}}"
+        f" UNION ALL"
+        f" SELECT {', '.join(step_cols)} FROM walk w JOIN {{edges}} e ON e.{_PARENT} = w.{_ID}"
+        f") SELECT * FROM walk"
+    )
+    paths = rows.sparkSession.sql(query, seed=seed, edges=edges)
+    path = F.col(_PATH)
+    if prepend_start_parent:
+        path = F.when(F.col(_HEAD).isNull(), path).otherwise(F.concat(F.array(F.col(_HEAD)), path))
+    return paths.select(
+        F.col(_ID).alias(id_col),
+        *[F.col(_carry_name(i)).alias(c) for i, c in enumerate(carry)],
+        path.alias(path_col),
+    )

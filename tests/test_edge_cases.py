@@ -144,3 +144,31 @@ def test_null_amounts_give_null_totals(spark):
     facts = spark.createDataFrame([("f1", None, None, "A", None)], COSTS)
     totals = {r["id"]: r["total"] for r in measures.credit_totals(facts, walk(rows)).collect()}
     assert totals == {"R": None, "A": None}
+
+
+@pytest.mark.parametrize("folder,table,id_col,parent_col,carry", [
+    ("sf0.01", "cost_centers", "id", "parentid", "name"),
+    ("odd", "employees", "emp_id", "manager_id", "name"),
+    ("sf0.01", "part_links", "part_id", "assembly_id", "part_name"),
+])
+def test_both_traversal_methods_agree(spark, data_root, folder, table, id_col, parent_col, carry):
+    import os
+
+    from canopy.sources.tables import read_table
+
+    rows = read_table(spark, os.path.join(data_root, folder), table)
+    kw = dict(id_col=id_col, parent_col=parent_col, start=F.col(parent_col).isNull(), carry=[carry],
+              path_col="p")
+    by_join = Counter(tuple(r) for r in walk_chains(rows, **kw).select(id_col, carry, F.array_join("p", "|")).collect())
+    by_sql = Counter(tuple(r) for r in walk_chains(rows, method="recursive_sql", **kw)
+                     .select(id_col, carry, F.array_join("p", "|")).collect())
+    assert by_join == by_sql
+
+
+def test_recursive_sql_cycle_and_anchor_parent(spark):
+    rows = nodes(spark, [("R", "r", None), ("X", "x", "R"), ("Y", "y", "X")])
+    led = walk(rows, start=F.col("id") == "X", prepend_start_parent=True, method="recursive_sql")
+    assert as_paths(led) == Counter({("R", "X"): 1, ("R", "X", "Y"): 1})
+    looped = nodes(spark, [("R", "r", None), ("A", "a", "R"), ("R", "r", "A")])
+    with pytest.raises(Exception):
+        walk(looped, method="recursive_sql").collect()
