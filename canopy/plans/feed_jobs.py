@@ -36,7 +36,7 @@ def load_cost_feed(spark: SparkSession, folder: str, target: str | None = None)
     load_id = feed_ops.load_feed(read_table(spark, folder, "cost_feed"), t["costs"], t["rejects"],
                                  t["registry"])
     return read_optional(spark, t["costs"], feed_ops.LOADED_SCHEMA).where(
-        F.col("load_id") == load_id).select(*LOADED_COLUMNS)
+        F.col("load_id") == F.lit(load_id)).select(*LOADED_COLUMNS)
 
 
 def feed_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +51,10 @@ def nightly_refresh(spark: SparkSession, cost_centers: DataFrame, feed: DataFram
                     target: str) -> DataFrame:
     """Nightly controlling refresh.
 
+    ``costs_path`` is the bookings table the loader maintains: Parquet
+    partitioned by ``load_id`` (the loader's own partitions plus any partition
+    holding earlier bookings).
+
     1. Append the new, valid feed deliveries to the costs table at ``costs_path``.
     2. Rebuild the cost-center path table and the level table under ``target``.
     3. Credit all bookings (old and new) up the paths and write the totals table.

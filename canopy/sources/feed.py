@@ -137,49 +137,70 @@ def loadable_bookings(feed: DataFrame) -> DataFrame:
     return _as_bookings(parsed.where(F.col("is_data")).join(good, ["file_name", "loaded_at"], "left_semi"))
 
 
+def _load_id_of(deliveries: DataFrame) -> str:
+    """A load id determined by the set of deliveries a run judges.
+
+    A run that stopped after writing bookings but before registering them is
+    repeated with the same deliveries, hence the same id, and finds its own
+    output in that id's partition.
+    """
+    row = deliveries.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("file_name", "loaded_at")).alias("h"),
+    ).first()
+    return f"r{int(row['n'])}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path: str,
-              *, load_id: str | None = None) -> str:
+              *, load_id: str | None = None) -> str | None:
     """Append new valid deliveries to the costs table; record rejected ones.
 
-    A file name counts once across all runs: names already present in the
-    registry, the costs table or the reject table are skipped, and among the
-    remaining deliveries of a name only the earliest is judged.  The three
-    writes happen in the order costs, rejects, registry; costs rows carry the
-    file name, so a run that stopped after its costs append is recognised and
-    not loaded again.  Returns the ``load_id`` tagging this run's rows.
+    A file name counts once across all runs: names in the registry are
+    skipped, and among the remaining deliveries of a name only the earliest is
+    judged.  Bookings and rejected lines are appended to tables partitioned by
+    ``load_id``; the registry row of every judged delivery is written last and
+    is the commit point.  A run that stopped before registering is repeated
+    under the same ``load_id`` (the streaming batch id, or one derived from the
+    deliveries), finds its earlier output by partition pruning on that id, and
+    only registers it.  Earlier loads are never scanned.  Returns the load id,
+    or None when there was nothing new.
     """
     spark = feed.sparkSession
-    load_id = load_id or uuid.uuid4().hex
-    registry = read_optional(spark, registry_path, REGISTRY_SCHEMA).select("file_name")
-    loaded = read_optional(spark, costs_path, LOADED_SCHEMA).select("file_name")
-    rejected = read_optional(spark, rejects_path, REJECTED_SCHEMA).select("file_name")
-    seen = registry.unionByName(loaded).unionByName(rejected).where(F.col("file_name").isNotNull())
-
-    fresh = feed.join(seen, "file_name", "left_anti")
+    registered = read_optional(spark, registry_path, REGISTRY_SCHEMA).select("file_name")
+    fresh = feed.join(registered, "file_name", "left_anti")
     parsed = parse_lines(fresh).persist()
+    verdicts = delivery_verdicts(parsed).where(F.col("earliest")).persist()
     try:
-        verdicts = delivery_verdicts(parsed).where(F.col("earliest")).persist()
-        good = verdicts.where(~F.col("rejected")).select("file_name", "loaded_at")
-        bad = verdicts.where(F.col("rejected")).select("file_name", "loaded_at")
+        if verdicts.isEmpty():
+            return None
+        load_id = load_id or _load_id_of(verdicts)
+        this_load = F.col("load_id") == F.lit(load_id)
+        written = (
+            read_optional(spark, costs_path, LOADED_SCHEMA).where(this_load).select("file_name")
+            .unionByName(read_optional(spark, rejects_path, REJECTED_SCHEMA).where(this_load).select("file_name"))
+        )
+        todo = verdicts.join(written, "file_name", "left_anti")
+        good = todo.where(~F.col("rejected")).select("file_name", "loaded_at")
+        bad = todo.where(F.col("rejected")).select("file_name", "loaded_at")
         records = _as_bookings(
             parsed.where(F.col("is_data")).join(good, ["file_name", "loaded_at"], "left_semi")
         ).withColumn("load_id", F.lit(load_id))
-        append_table(records, costs_path)
+        records.write.partitionBy("load_id").mode("append").parquet(costs_path)
         rejects = (
             parsed.where(F.col("failed"))
             .join(bad, ["file_name", "loaded_at"], "left_semi")
             .select("file_name", "loaded_at", "line_no", "line", F.lit(load_id).alias("load_id"))
         )
-        append_table(rejects, rejects_path)
+        rejects.write.partitionBy("load_id").mode("append").parquet(rejects_path)
         append_table(
             verdicts.select("file_name", "loaded_at", (~F.col("rejected")).alias("accepted"),
                             F.lit(load_id).alias("load_id")),
             registry_path,
         )
-        verdicts.unpersist()
+        return load_id
     finally:
+        verdicts.unpersist()
         parsed.unpersist()
-    return load_id
 
 
 def redeliveries(feed: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ loaded_at``).  Each micro-batch is handled with ``foreachBatch`` by the same
 batch logic as the nightly load (:func:`canopy.sources.feed.load_feed`), which
 makes every batch idempotent:
 
-* a file name already present in the costs, reject or registry table is
-  skipped, so a batch replayed after a stop or crash loads nothing twice;
-* every row a batch appends is tagged ``load_id = "b<batch id>"``, so a
-  replayed batch finds its own earlier output instead of producing new rows;
+* a file name already in the delivery registry is skipped, so a batch
+  replayed after a stop or crash loads nothing twice;
+* every row a batch appends lands in the partition ``load_id = "b<batch id>"``,
+  so a replayed batch that stopped before registering finds its own earlier
+  output there instead of producing new rows;
 * the stream's offsets live in the checkpoint location, so a restart resumes
   after the last committed batch.
 

@@ -45,7 +45,7 @@ def test_rerun_loads_nothing_twice(spark, scratch):
     second = feed.load_feed(frame, costs, rejects, registry)
     table = read_optional(spark, costs, feed.LOADED_SCHEMA)
     assert {(r["file_name"], r["line_no"]) for r in table.collect()} == feed_rows.EXPECTED_LOADED
-    assert table.where(F.col("load_id") == second).count() == 0
+    assert second is None
     assert table.where(F.col("load_id") == first).count() == len(feed_rows.EXPECTED_LOADED)
     rejected = read_optional(spark, rejects, feed.REJECTED_SCHEMA).collect()
     assert {(r["file_name"], r["line_no"]) for r in rejected} == feed_rows.EXPECTED_FAILING
@@ -60,3 +60,34 @@ def test_later_copy_of_loaded_file_is_ignored(spark, scratch):
     feed.load_feed(feed_rows.feed_frame(spark, late), costs, rejects, registry)
     ids = {r["id"] for r in read_optional(spark, costs, feed.LOADED_SCHEMA).collect()}
     assert "N99" not in ids
+
+
+def test_stopped_run_is_completed_not_repeated(spark, scratch):
+    """A run that wrote its bookings but not its registry rows is finished by the next run."""
+    target = os.path.join(scratch, "feed-stopped")
+    costs, rejects, registry = (os.path.join(target, n) for n in ("costs", "rejects", "registry"))
+    frame = feed_rows.feed_frame(spark)
+    first = feed.load_feed(frame, costs, rejects, os.path.join(target, "registry-lost"))
+    again = feed.load_feed(frame, costs, rejects, registry)
+    assert again == first
+    table = read_optional(spark, costs, feed.LOADED_SCHEMA)
+    assert table.count() == len(feed_rows.EXPECTED_LOADED)
+    assert read_optional(spark, registry, feed.REGISTRY_SCHEMA).count() == 7
+
+
+def test_nightly_refresh_rerun_changes_nothing(spark, scratch):
+    from canopy.plans.feed_jobs import nightly_refresh
+    from canopy.sources.tables import COST_CENTERS, COSTS
+
+    target = os.path.join(scratch, "nightly")
+    costs_path = os.path.join(target, "costs")
+    nodes = spark.createDataFrame([("R", "r", None), ("A", "a", "R"), ("B", "b", "R")], COST_CENTERS)
+    booked = spark.createDataFrame([("old", None, decimal.Decimal("100.00"), "B", None)], COSTS)
+    booked.withColumn("load_id", F.lit("booked")).write.partitionBy("load_id").parquet(costs_path)
+    frame = feed_rows.feed_frame(spark)
+    first = {r["id"]: r["total"] for r in nightly_refresh(spark, nodes, frame, costs_path, target).collect()}
+    rows_after_first = read_optional(spark, costs_path, feed.LOADED_SCHEMA).count()
+    second = {r["id"]: r["total"] for r in nightly_refresh(spark, nodes, frame, costs_path, target).collect()}
+    assert first == second
+    assert read_optional(spark, costs_path, feed.LOADED_SCHEMA).count() == rows_after_first == 5
+    assert first["R"] == decimal.Decimal("100.00") + decimal.Decimal("10.50") - 3 + decimal.Decimal("2.25")
