@@ -16,10 +16,12 @@ per round:
   table on ``frontier.last_id == run.parent`` and emits the paths ``1..k``
   levels deeper in one job, so a tree of depth ``D`` takes about ``D / k``
   rounds instead of ``D``;
-* each round's output is checkpointed to the session's reliable checkpoint
-  folder, so lineage stays one round deep and a lost executor costs one round;
-* the checkpoint job also observes the round's row counts, an estimate of the
-  new frontier's size and whether any row closed a cycle;
+* each round's output is written as Parquet under the session's checkpoint
+  folder (``spark.checkpoint.dir``) and read back, so lineage stays one round
+  deep, a lost executor costs one round, and the finished path table is one
+  file scan with real size statistics for the joins that consume it;
+* the write job also observes the round's row counts, an estimate of the new
+  frontier's size and whether any row closed a cycle;
 * the frontier is broadcast only when that measured size is under the session's
   broadcast threshold; otherwise both sides shuffle on the join key and
   adaptive execution splits skewed partitions;
@@ -96,8 +98,8 @@ def walk_chains(
     in front of the path, which shows a subtree one level above its anchor.
 
     ``method="join"`` (the default) runs the round loop described above; its
-    jobs run while it is called and the returned DataFrame reads the
-    checkpointed rounds.  ``method="recursive_sql"`` returns a lazy Spark SQL
+    jobs run while it is called and the returned DataFrame reads the stored
+    rounds.  ``method="recursive_sql"`` returns a lazy Spark SQL
     ``WITH RECURSIVE`` query instead (planned as ``UnionLoop``, one level per
     iteration): it needs no checkpoint folder but is bound by the session's
     ``spark.sql.cteRecursionRowLimit`` and by ``max_level`` levels, and a cycle
@@ -109,7 +111,7 @@ def walk_chains(
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/canopy-walk-{uuid.uuid4().hex}"
     carry = [c for c in carry if c != id_col]
     carried = [F.col(c).alias(_carry_name(i)) for i, c in enumerate(carry)]
     carry_cols = [_carry_name(i) for i in range(len(carry))]
@@ -126,7 +128,8 @@ def walk_chains(
                 F.lit(0).cast("long"),
             ),
         ).drop(_BUCKETS)
-    chains, reach = _chain_table(edges, carry_cols, salted=hot is not None, step=max(1, step))
+    chains, reach = _chain_table(edges, carry_cols, salted=hot is not None, step=max(1, step),
+                                 folder=f"{folder}/runs")
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
                  F.lit(False).alias(_CYCLE), F.lit(1).cast("int").alias(_DEPTH)]
@@ -137,22 +140,22 @@ def walk_chains(
     id_type = rows.schema[id_col].dataType
     limit = broadcast_limit(spark)
     advance = _Advance(chains, hot, carry_cols, prepend_start_parent)
-    rounds: list[DataFrame] = []
     # The first round stores the start rows together with the paths up to ``reach`` levels below them.
     depth = 1 + reach
-    level, stats = _materialize(seed.unionByName(advance(seed, broadcast=False)), id_type, deepest=depth)
+    rounds = f"{folder}/rounds"
+    level, stats = _materialize(seed.unionByName(advance(seed, broadcast=False)), id_type, deepest=depth,
+                                path=f"{rounds}/round=0")
     while True:
         _raise_on_cycle(level, stats)
-        rounds.append(level)
         if stats["deep"] == 0:
             break
         frontier = level.where(F.col(_DEPTH) == depth)
         nxt = advance(frontier, broadcast=0 <= stats["bytes"] <= limit)
         depth += reach
-        level, stats = _materialize(nxt, id_type, deepest=depth)
-    chains.unpersist()
+        level, stats = _materialize(nxt, id_type, deepest=depth, path=f"{rounds}/round={depth}")
 
-    paths = functools.reduce(lambda a, b: a.unionByName(b), rounds)
+    # All rounds read as one Parquet table: one scan, with real size statistics.
+    paths = spark.read.parquet(rounds)
     path = F.col(_PATH)
     if prepend_start_parent:
         path = F.when(F.col(_HEAD).isNull(), path).otherwise(F.concat(F.array(F.col(_HEAD)), path))
@@ -179,6 +182,17 @@ def _hot_parents(edges: DataFrame, hot_fanout: int) -> DataFrame | None:
     return spark.createDataFrame(data, schema)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` and, unlike a checkpointed
+    RDD, gives the optimizer file sizes to plan joins with, column pruning and
+    pushed-down filters.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def observed_metrics(seen: Observation, **empty: int) -> dict:
     """Observed metrics, or ``empty`` when the optimizer removed the observed plan.
 
@@ -196,7 +210,7 @@ def _count(name: str) -> tuple[Observation, Column]:
 
 
 def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
-                 step: int) -> tuple[DataFrame, int]:
+                 step: int, folder: str) -> tuple[DataFrame, int]:
     """All downward runs of 1..k edge rows, keyed by the parent of the run's first row.
 
     A run keeps the ids of its rows (``_cn_chain``), the carried columns of its
@@ -212,7 +226,7 @@ def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
     single = edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
                           F.array(F.col(_ID)).alias(_CHAIN))
     if step == 1:
-        return single.checkpoint(eager=True), 1
+        return _store(single, f"{folder}/all"), 1
 
     def extend(head: DataFrame, tail: DataFrame) -> DataFrame:
         t = tail.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_tid"),
@@ -226,25 +240,26 @@ def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
     single = single.persist()
     seen_one, n_one = _count("edges")
     seen_two, n_two = _count("runs")
-    pairs = extend(single.observe(seen_one, n_one), single).observe(seen_two, n_two).checkpoint(eager=True)
+    pairs = _store(extend(single.observe(seen_one, n_one), single).observe(seen_two, n_two), f"{folder}/pairs")
     edges_n = int(observed_metrics(seen_one, n=0)["n"])
     pairs_n = int(observed_metrics(seen_two, n=0)["n"])
     if pairs_n == 0 or pairs_n > CHAIN_GROWTH_LIMIT * max(edges_n, 1):
-        table = single.checkpoint(eager=True)
+        table = _store(single, f"{folder}/all")
         single.unpersist()
         return table, 1
     runs = {1: single, 2: pairs}
     for j in range(3, step + 1):
         runs[j] = extend(pairs, runs[j - 2])
-    table = functools.reduce(lambda a, b: a.unionByName(b), runs.values()).checkpoint(eager=True)
+    table = _store(functools.reduce(lambda a, b: a.unionByName(b), runs.values()), f"{folder}/all")
     single.unpersist()
     return table, step
 
 
-def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int) -> tuple[DataFrame, dict]:
-    """Checkpoint one round and observe its counts, cycle flag and frontier size.
+def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int,
+                 path: str) -> tuple[DataFrame, dict]:
+    """Store one round and observe its counts, cycle flag and frontier size.
 
-    The figures are gathered by an ``Observation`` during the checkpoint job
+    The figures are gathered by an ``Observation`` during the write job
     itself, so a round costs one job.
     """
     deep = F.col(_DEPTH) == deepest
@@ -253,12 +268,12 @@ def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int) -> tupl
     else:
         payload = F.lit(0).cast("long")
     seen = Observation(f"canopy-round-{uuid.uuid4().hex}")
-    stored = level.observe(
+    stored = _store(level.observe(
         seen,
         F.count(F.when(deep, 1)).alias("deep"),
         F.max(F.col(_CYCLE).cast("int")).alias("cyc"),
         F.sum(F.when(deep, payload)).alias("payload"),
-    ).checkpoint(eager=True)
+    ), path)
     row = observed_metrics(seen, deep=0, cyc=0, payload=0)
     count = int(row["deep"])
     stats = {
