@@ -18,10 +18,13 @@ micro-batch.  The file source guarantees it when a delivery lands as one file
 (files are never split across micro-batches).  Late bookings (old ``date``)
 are ordinary rows here: nothing is filtered by event time.
 
-The rollup job keeps a snapshot of inclusive totals per micro-batch in a table
-partitioned by ``version``; each batch adds the credit of its own new bookings
-to the previous snapshot, and replaying batch ``n`` rewrites snapshot ``n``
-with the same content.
+The rollup job keeps a table of inclusive-total changes partitioned by
+``version``: version -1 holds the totals of the bookings before the stream,
+and version ``n`` the credit of the bookings micro-batch ``n`` appended, for
+the ids above them only.  A batch writes nothing but its own change, so its
+cost follows the new bookings, not the size of the tree; replaying batch ``n``
+rewrites version ``n`` with the same rows.  Current totals are the per-id sum
+over all versions.
 """
 
 from __future__ import annotations
@@ -69,34 +72,23 @@ def start_feed_ingest(feed_stream: DataFrame, *, costs_path: str, rejects_path:
     return writer.start()
 
 
-def _merge_totals(prev: DataFrame, delta: DataFrame) -> DataFrame:
-    both = prev.alias("p").join(delta.alias("d"), "id", "full_outer")
-    total = F.when(
-        F.col("p.total").isNull() & F.col("d.total").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("p.total"), F.lit(0)) + F.coalesce(F.col("d.total"), F.lit(0)))
-    return both.select("id", total.cast(TOTAL_TYPE).alias("total"))
-
-
-def _snapshot(spark: SparkSession, totals_path: str, below: int | None) -> DataFrame | None:
-    schema = "id string, total decimal(28,2), version int"
+def _changes(spark: SparkSession, totals_path: str) -> DataFrame | None:
     try:
-        snaps = spark.read.schema(schema).parquet(totals_path)
+        return spark.read.schema("id string, total decimal(28,2), version int").parquet(totals_path)
     except AnalysisException:
         return None
-    if below is not None:
-        snaps = snaps.where(F.col("version") < below)
-    latest = snaps.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return snaps.where(F.col("version") == latest).select("id", "total")
 
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """The most recent published inclusive totals ``(id, total)``."""
-    snap = _snapshot(spark, totals_path, None)
-    if snap is None:
+    """Current inclusive totals ``(id, total)``: the per-id sum of all published changes.
+
+    NULL changes (only NULL amounts credited) keep a total NULL until a real
+    amount arrives, exactly as one sum over all bookings would.
+    """
+    changes = _changes(spark, totals_path)
+    if changes is None:
         raise RuntimeError(f"no totals published under {totals_path}")
-    return snap
+    return changes.groupBy("id").agg(F.sum("total").cast(TOTAL_TYPE).alias("total"))
 
 
 def start_node_totals(feed_stream: DataFrame, *, costs: DataFrame, paths: DataFrame,
@@ -106,23 +98,22 @@ def start_node_totals(feed_stream: DataFrame, *, costs: DataFrame, paths: DataFr
     """Keep every node's inclusive total current as feed deliveries stream in.
 
     ``costs`` are the bookings before the feed and ``paths`` the cost-center
-    path table.  The starting snapshot (version -1) credits ``costs``; each
-    micro-batch loads its deliveries like :func:`start_feed_ingest` and
-    publishes the previous snapshot plus the credit of the rows it appended.
+    path table.  Version -1 credits ``costs``; each micro-batch loads its
+    deliveries like :func:`start_feed_ingest` and publishes the credit of the
+    rows it appended as its own version.  :func:`latest_totals` reads the
+    current figures.
     """
     spark = feed_stream.sparkSession
     paths = paths.select("id", "hierarchy")
-    if _snapshot(spark, totals_path, None) is None:
-        credit_totals(costs, paths).write.mode("overwrite").parquet(
-            f"{totals_path}/version={BASE_VERSION}")
+    if _changes(spark, totals_path) is None:
+        credit_totals(costs, paths).write.parquet(f"{totals_path}/version={BASE_VERSION}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = _batch_load_id(batch_id)
         load_feed(batch, costs_path, rejects_path, registry_path, load_id=load_id)
-        added = read_optional(spark, costs_path, LOADED_SCHEMA).where(F.col("load_id") == load_id)
-        prev = _snapshot(spark, totals_path, batch_id)
-        merged = _merge_totals(prev, credit_totals(added, paths))
-        merged.write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
+        added = read_optional(spark, costs_path, LOADED_SCHEMA).where(F.col("load_id") == F.lit(load_id))
+        # Rewriting this batch's own partition keeps a replayed batch from counting twice.
+        credit_totals(added, paths).write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
 
     writer = feed_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
