@@ -12,6 +12,7 @@ Sums and maxima survive this re-association; a distinct count would not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -26,19 +27,19 @@ _N = "_cn_n"
 _S = "_cn_s"
 
 
-def node_sums(facts: DataFrame, *, node_col: str = "costcenterid",
-              amount_col: str = "amount") -> DataFrame:
-    """Per booked node: number of fact rows and the sum of their non-NULL amounts."""
+def node_sums(facts: DataFrame, *, node_col: str = "costcenterid", amount_col: str = "amount",
+              by: Sequence[str] = ()) -> DataFrame:
+    """Per booked node (and ``by`` values): number of fact rows and the sum of their non-NULL amounts."""
     return (
         facts.where(F.col(node_col).isNotNull())
-        .groupBy(F.col(node_col).alias(_NODE))
+        .groupBy(F.col(node_col).alias(_NODE), *by)
         .agg(F.count(F.lit(1)).alias(_N), F.sum(amount_col).alias(_S))
     )
 
 
 def _credited(facts: DataFrame, paths: DataFrame, *, node_col: str, amount_col: str,
-              id_col: str, path_col: str, how: str = "inner") -> DataFrame:
-    sums = node_sums(facts, node_col=node_col, amount_col=amount_col)
+              id_col: str, path_col: str, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
+    sums = node_sums(facts, node_col=node_col, amount_col=amount_col, by=by)
     return paths.select(F.col(id_col).alias("_cn_pid"), F.col(path_col).alias("_cn_path")).join(
         sums, F.col("_cn_pid") == F.col(_NODE), how
     )
@@ -47,15 +48,16 @@ def _credited(facts: DataFrame, paths: DataFrame, *, node_col: str, amount_col:
 def credit_totals(facts: DataFrame, paths: DataFrame, *, scope: str = "inclusive",
                   node_col: str = "costcenterid", amount_col: str = "amount",
                   id_col: str = "id", path_col: str = "hierarchy",
-                  total_col: str = "total", total_type: str = TOTAL_TYPE) -> DataFrame:
-    """Total per credited id.
+                  total_col: str = "total", total_type: str = TOTAL_TYPE,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """Total per credited id (and per value of the fact columns ``by``, e.g. a month).
 
     ``scope="inclusive"`` credits a booking to every id on its paths,
     ``"strict"`` to every id above the booked node.  Ids credited only NULL
     amounts get a NULL total; ids credited nothing do not appear.
     """
     credited = _credited(facts, paths, node_col=node_col, amount_col=amount_col,
-                         id_col=id_col, path_col=path_col)
+                         id_col=id_col, path_col=path_col, by=by)
     if scope == "inclusive":
         elements = F.col("_cn_path")
     elif scope == "strict":
@@ -63,8 +65,8 @@ def credit_totals(facts: DataFrame, paths: DataFrame, *, scope: str = "inclusive
     else:
         raise ValueError(f"unknown scope {scope!r}")
     return (
-        credited.select(F.explode(elements).alias(id_col), F.col(_S))
-        .groupBy(id_col)
+        credited.select(F.explode(elements).alias(id_col), *by, F.col(_S))
+        .groupBy(id_col, *by)
         .agg(F.sum(_S).cast(total_type).alias(total_col))
     )
 

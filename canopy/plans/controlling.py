@@ -178,6 +178,16 @@ def node_inclusive_totals(spark: SparkSession, folder: str) -> DataFrame:
     return measures.credit_totals(_costs(spark, folder), _paths(spark, folder))
 
 
+def monthly_node_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Inclusive totals per reachable cost center and booking month (first day of the month).
+
+    Bookings are summed per (cost center, month) before they meet the paths,
+    so the month split adds groups, not fact rows, to the explode.
+    """
+    costs = _costs(spark, folder).withColumn("month", F.trunc("date", "month"))
+    return measures.credit_totals(costs, _paths(spark, folder), by=["month"])
+
+
 def strict_totals_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return measures.credit_totals(_costs(spark, folder), _paths(spark, folder), scope="strict")
 
