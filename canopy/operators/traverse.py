@@ -58,6 +58,8 @@ _SALT = "_cn_salt"
 _LSALT = "_cn_lsalt"
 _BUCKETS = "_cn_buckets"
 _HEAD = "_cn_head"
+_BUCKET = "_cn_bucket"
+_LBUCKET = "_cn_lbucket"
 
 # Edge rows per parent above which a parent's children are spread over buckets.
 DEFAULT_HOT_FANOUT = 200_000
@@ -66,6 +68,9 @@ DEFAULT_STEP = 4
 # A chain table E_j larger than this multiple of the edge count is not built;
 # rounds then advance fewer levels (dense DAGs), which only costs speed.
 CHAIN_GROWTH_LIMIT = 4
+# Edge rows per key bucket of the stored run table; below this the table is not bucketed.
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
 class CycleError(RuntimeError):
@@ -89,6 +94,7 @@ def walk_chains(
     step: int = DEFAULT_STEP,
     method: str = "join",
     max_level: int = 10_000,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Return one row per chain of ``rows`` that begins at a row matching ``start``.
 
@@ -128,8 +134,8 @@ def walk_chains(
                 F.lit(0).cast("long"),
             ),
         ).drop(_BUCKETS)
-    chains, reach = _chain_table(edges, carry_cols, salted=hot is not None, step=max(1, step),
-                                 folder=f"{folder}/runs")
+    chains, reach, buckets = _chain_table(edges, carry_cols, salted=hot is not None, step=max(1, step),
+                                          folder=f"{folder}/runs", rows_per_bucket=rows_per_bucket)
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
                  F.lit(False).alias(_CYCLE), F.lit(1).cast("int").alias(_DEPTH)]
@@ -139,7 +145,7 @@ def walk_chains(
 
     id_type = rows.schema[id_col].dataType
     limit = broadcast_limit(spark)
-    advance = _Advance(chains, hot, carry_cols, prepend_start_parent)
+    advance = _Advance(chains, hot, carry_cols, prepend_start_parent, buckets)
     # The first round stores the start rows together with the paths up to ``reach`` levels below them.
     depth = 1 + reach
     rounds = f"{folder}/rounds"
@@ -209,8 +215,30 @@ def _count(name: str) -> tuple[Observation, Column]:
     return Observation(f"canopy-{name}-{uuid.uuid4().hex}"), F.count(F.lit(1)).alias("n")
 
 
+def _bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _store_runs(runs: DataFrame, path: str, *, salted: bool, edge_rows: int,
+                rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Store the run table, partitioned by a hash bucket of the parent key when it is large.
+
+    Rounds join on the bucket as well as on the key, so when the frontier is
+    small Spark's dynamic partition pruning reads only the buckets it touches
+    instead of the whole table.
+    """
+    buckets = min(MAX_BUCKETS, -(-edge_rows // max(1, rows_per_bucket))) if edge_rows else 1
+    if buckets <= 1:
+        return _store(runs, path), 1
+    spread = [F.col(_BUCKET), F.col(_SALT)] if salted else [F.col(_BUCKET)]
+    (runs.withColumn(_BUCKET, _bucket_of(F.col(_PARENT), buckets))
+         .repartition(*spread)
+         .write.partitionBy(_BUCKET).mode("errorifexists").parquet(path))
+    return runs.sparkSession.read.parquet(path), buckets
+
+
 def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
-                 step: int, folder: str) -> tuple[DataFrame, int]:
+                 step: int, folder: str, rows_per_bucket: int) -> tuple[DataFrame, int, int]:
     """All downward runs of 1..k edge rows, keyed by the parent of the run's first row.
 
     A run keeps the ids of its rows (``_cn_chain``), the carried columns of its
@@ -226,7 +254,7 @@ def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
     single = edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
                           F.array(F.col(_ID)).alias(_CHAIN))
     if step == 1:
-        return _store(single, f"{folder}/all"), 1
+        return _store(single, f"{folder}/all"), 1, 1
 
     def extend(head: DataFrame, tail: DataFrame) -> DataFrame:
         t = tail.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_tid"),
@@ -243,16 +271,18 @@ def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
     pairs = _store(extend(single.observe(seen_one, n_one), single).observe(seen_two, n_two), f"{folder}/pairs")
     edges_n = int(observed_metrics(seen_one, n=0)["n"])
     pairs_n = int(observed_metrics(seen_two, n=0)["n"])
+    store = dict(salted=salted, edge_rows=edges_n, rows_per_bucket=rows_per_bucket)
     if pairs_n == 0 or pairs_n > CHAIN_GROWTH_LIMIT * max(edges_n, 1):
-        table = _store(single, f"{folder}/all")
+        table, buckets = _store_runs(single, f"{folder}/all", **store)
         single.unpersist()
-        return table, 1
+        return table, 1, buckets
     runs = {1: single, 2: pairs}
     for j in range(3, step + 1):
         runs[j] = extend(pairs, runs[j - 2])
-    table = _store(functools.reduce(lambda a, b: a.unionByName(b), runs.values()), f"{folder}/all")
+    table, buckets = _store_runs(functools.reduce(lambda a, b: a.unionByName(b), runs.values()),
+                                 f"{folder}/all", **store)
     single.unpersist()
-    return table, step
+    return table, step, buckets
 
 
 def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int,
@@ -298,18 +328,22 @@ class _Advance:
     """
 
     def __init__(self, chains: DataFrame, hot: DataFrame | None, carry_cols: list[str],
-                 prepend_start_parent: bool) -> None:
+                 prepend_start_parent: bool, buckets: int = 1) -> None:
         self.chains = chains
         self.hot = hot
         self.keep = [F.col(_ID).alias(_KEY), F.col(_PATH).alias("_cn_prefix")]
         if prepend_start_parent:
             self.keep.append(F.col(_HEAD))
+        if buckets > 1:
+            self.keep.append(_bucket_of(F.col(_ID), buckets).alias(_LBUCKET))
         self.salt = None
         cond = F.col(_KEY) == F.col(_PARENT)
         if hot is not None:
             self.salt = F.explode(F.sequence(F.lit(0).cast("long"),
                                              F.coalesce(F.col(_BUCKETS), F.lit(1)).cast("long") - 1))
             cond = cond & (F.col(_LSALT) == F.col(_SALT))
+        if buckets > 1:
+            cond = cond & (F.col(_LBUCKET) == F.col(_BUCKET))
         self.cond = cond
         repeats = F.coalesce(F.arrays_overlap(F.col("_cn_prefix"), F.col(_CHAIN)), F.lit(False)) | (
             F.array_size(F.array_distinct(F.col(_CHAIN))) < F.array_size(F.col(_CHAIN)))

@@ -172,3 +172,14 @@ def test_recursive_sql_cycle_and_anchor_parent(spark):
     looped = nodes(spark, [("R", "r", None), ("A", "a", "R"), ("R", "r", "A")])
     with pytest.raises(Exception):
         walk(looped, method="recursive_sql").collect()
+
+
+def test_bucketed_run_table_gives_same_paths(spark):
+    data = [("R", "r", None)] + [(f"c{i}", "c", "R") for i in range(30)] + [
+        (f"g{i}", "g", f"c{i % 7}") for i in range(40)] + [(f"h{i}", "h", f"g{i % 5}") for i in range(20)]
+    rows = nodes(spark, data)
+    plain = as_paths(walk(rows))
+    assert as_paths(walk(rows, rows_per_bucket=4)) == plain
+    assert as_paths(walk(rows, rows_per_bucket=4, hot_fanout=5)) == plain
+    assert as_paths(walk(rows, start=F.col("id") == "c3", rows_per_bucket=4)) == as_paths(
+        walk(rows, start=F.col("id") == "c3"))
