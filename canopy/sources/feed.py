@@ -8,7 +8,7 @@ record of exactly five comma-separated fields with double-quote quoting.
 Parsing runs entirely in JVM expressions: one anchored regular expression with
 possessive quantifiers (linear time, no deep backtracking on long quoted
 descriptions) checks the record and captures the five fields.  Deliveries are
-judged with aggregates over ``(file_name, loaded_at)`` and the verdict is
+checked with aggregates over ``(file_name, loaded_at)`` and the status is
 joined back to the lines, so no delivery is ever gathered into one task.
 """
 
@@ -97,7 +97,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_verdicts(parsed: DataFrame) -> DataFrame:
+def delivery_status(parsed: DataFrame) -> DataFrame:
     """Per delivery ``(file_name, loaded_at)``: whether it has a failing line and whether it is its file's earliest."""
     per_delivery = parsed.groupBy("file_name", "loaded_at").agg(
         F.max(F.col("failed").cast("int")).alias("_cn_bad")
@@ -131,14 +131,14 @@ def _as_bookings(lines: DataFrame) -> DataFrame:
 def loadable_bookings(feed: DataFrame) -> DataFrame:
     """Typed records of each file name's earliest delivery, when it has no failing line."""
     parsed = parse_lines(feed)
-    good = delivery_verdicts(parsed).where(F.col("earliest") & ~F.col("rejected")).select(
+    good = delivery_status(parsed).where(F.col("earliest") & ~F.col("rejected")).select(
         "file_name", "loaded_at"
     )
     return _as_bookings(parsed.where(F.col("is_data")).join(good, ["file_name", "loaded_at"], "left_semi"))
 
 
 def _load_id_of(deliveries: DataFrame) -> str:
-    """A load id determined by the set of deliveries a run judges.
+    """A load id determined by the set of deliveries a run checks.
 
     A run that stopped after writing bookings but before registering them is
     repeated with the same deliveries, hence the same id, and finds its own
@@ -157,8 +157,8 @@ def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path
 
     A file name counts once across all runs: names in the registry are
     skipped, and among the remaining deliveries of a name only the earliest is
-    judged.  Bookings and rejected lines are appended to tables partitioned by
-    ``load_id``; the registry row of every judged delivery is written last and
+    checked.  Bookings and rejected lines are appended to tables partitioned by
+    ``load_id``; the registry row of every checked delivery is written last and
     is the commit point.  A run that stopped before registering is repeated
     under the same ``load_id`` (the streaming batch id, or one derived from the
     deliveries), finds its earlier output by partition pruning on that id, and
@@ -169,17 +169,17 @@ def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path
     registered = read_optional(spark, registry_path, REGISTRY_SCHEMA).select("file_name")
     fresh = feed.join(registered, "file_name", "left_anti")
     parsed = parse_lines(fresh).persist()
-    verdicts = delivery_verdicts(parsed).where(F.col("earliest")).persist()
+    statuses = delivery_status(parsed).where(F.col("earliest")).persist()
     try:
-        if verdicts.isEmpty():
+        if statuses.isEmpty():
             return None
-        load_id = load_id or _load_id_of(verdicts)
+        load_id = load_id or _load_id_of(statuses)
         this_load = F.col("load_id") == F.lit(load_id)
         written = (
             read_optional(spark, costs_path, LOADED_SCHEMA).where(this_load).select("file_name")
             .unionByName(read_optional(spark, rejects_path, REJECTED_SCHEMA).where(this_load).select("file_name"))
         )
-        todo = verdicts.join(written, "file_name", "left_anti")
+        todo = statuses.join(written, "file_name", "left_anti")
         good = todo.where(~F.col("rejected")).select("file_name", "loaded_at")
         bad = todo.where(F.col("rejected")).select("file_name", "loaded_at")
         records = _as_bookings(
@@ -193,13 +193,13 @@ def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path
         )
         rejects.write.partitionBy("load_id").mode("append").parquet(rejects_path)
         append_table(
-            verdicts.select("file_name", "loaded_at", (~F.col("rejected")).alias("accepted"),
+            statuses.select("file_name", "loaded_at", (~F.col("rejected")).alias("accepted"),
                             F.lit(load_id).alias("load_id")),
             registry_path,
         )
         return load_id
     finally:
-        verdicts.unpersist()
+        statuses.unpersist()
         parsed.unpersist()
 
 

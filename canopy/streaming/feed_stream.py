@@ -13,7 +13,7 @@ makes every batch idempotent:
 * the stream's offsets live in the checkpoint location, so a restart resumes
   after the last committed batch.
 
-Deliveries are judged whole, so the lines of one delivery must arrive in one
+Deliveries are checked whole, so the lines of one delivery must arrive in one
 micro-batch.  The file source guarantees it when a delivery lands as one file
 (files are never split across micro-batches).  Late bookings (old ``date``)
 are ordinary rows here: nothing is filtered by event time.
