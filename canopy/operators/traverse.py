@@ -125,17 +125,22 @@ def walk_chains(
     edges = rows.where(F.col(parent_col).isNotNull()).select(
         F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT), *carried
     )
-    hot = _hot_parents(edges, hot_fanout)
+    chains, reach, buckets, edge_rows = _chain_table(
+        edges, carry_cols, salted=False, step=max(1, step), folder=f"{folder}/runs",
+        rows_per_bucket=rows_per_bucket)
+    # No parent can have more children than there are edge rows, so small tables skip the hot-key scan.
+    hot = _hot_parents(edges, hot_fanout) if edge_rows > hot_fanout else None
     if hot is not None:
-        edges = edges.join(F.broadcast(hot.withColumnRenamed(_KEY, _PARENT)), _PARENT, "left").withColumn(
+        salted = edges.join(F.broadcast(hot.withColumnRenamed(_KEY, _PARENT)), _PARENT, "left").withColumn(
             _SALT,
             F.coalesce(
                 F.pmod(F.xxhash64(F.col(_ID), F.monotonically_increasing_id()), F.col(_BUCKETS).cast("long")),
                 F.lit(0).cast("long"),
             ),
         ).drop(_BUCKETS)
-    chains, reach, buckets = _chain_table(edges, carry_cols, salted=hot is not None, step=max(1, step),
-                                          folder=f"{folder}/runs", rows_per_bucket=rows_per_bucket)
+        chains, reach, buckets, _ = _chain_table(
+            salted, carry_cols, salted=True, step=max(1, step), folder=f"{folder}/runs-salted",
+            rows_per_bucket=rows_per_bucket)
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
                  F.lit(False).alias(_CYCLE), F.lit(1).cast("int").alias(_DEPTH)]
@@ -238,9 +243,11 @@ def _store_runs(runs: DataFrame, path: str, *, salted: bool, edge_rows: int,
 
 
 def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
-                 step: int, folder: str, rows_per_bucket: int) -> tuple[DataFrame, int, int]:
+                 step: int, folder: str, rows_per_bucket: int) -> tuple[DataFrame, int, int, int]:
     """All downward runs of 1..k edge rows, keyed by the parent of the run's first row.
 
+    Returns the stored table, ``k``, its bucket count and the number of edge rows.
+
     A run keeps the ids of its rows (``_cn_chain``), the carried columns of its
     last row and, when hot parents are salted, the salt of its first row.
     Runs of two rows are built and counted first; if they outgrow the edge
@@ -254,7 +261,9 @@ def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
     single = edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
                           F.array(F.col(_ID)).alias(_CHAIN))
     if step == 1:
-        return _store(single, f"{folder}/all"), 1, 1
+        seen_all, n_all = _count("edges")
+        table = _store(single.observe(seen_all, n_all), f"{folder}/all")
+        return table, 1, 1, int(observed_metrics(seen_all, n=0)["n"])
 
     def extend(head: DataFrame, tail: DataFrame) -> DataFrame:
         t = tail.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_tid"),
@@ -275,14 +284,14 @@ def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
     if pairs_n == 0 or pairs_n > CHAIN_GROWTH_LIMIT * max(edges_n, 1):
         table, buckets = _store_runs(single, f"{folder}/all", **store)
         single.unpersist()
-        return table, 1, buckets
+        return table, 1, buckets, edges_n
     runs = {1: single, 2: pairs}
     for j in range(3, step + 1):
         runs[j] = extend(pairs, runs[j - 2])
     table, buckets = _store_runs(functools.reduce(lambda a, b: a.unionByName(b), runs.values()),
                                  f"{folder}/all", **store)
     single.unpersist()
-    return table, step, buckets
+    return table, step, buckets, edges_n
 
 
 def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int,
