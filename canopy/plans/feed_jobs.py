@@ -73,7 +73,3 @@ def nightly_refresh(spark: SparkSession, cost_centers: DataFrame, feed: DataFram
 def feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings of the feed that a load would accept, without writing anything."""
     return feed_ops.loadable_bookings(read_table(spark, folder, "cost_feed"))
-
-
-def cost_centers_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "cost_centers")

@@ -14,7 +14,6 @@ joined back to the lines, so no delivery is ever gathered into one task.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
