@@ -29,8 +29,9 @@ per round:
   several buckets and the matching frontier rows are replicated per bucket, so
   no single task receives all children of a hot parent.
 
-The loop stops when a level adds no rows.  A chain that would hold an id twice
-raises :class:`CycleError`; nothing is truncated silently.
+The loop stops when a round finds no path at its deepest level.  A chain that
+would hold an id twice raises :class:`CycleError`; nothing is truncated
+silently.
 """
 
 from __future__ import annotations
