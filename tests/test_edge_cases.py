@@ -213,3 +213,18 @@ def test_loop_members_brute_force(spark):
     expected = {i for i, _, _ in data if reaches_itself(i)}
     got = {r["id"] for r in loop_members(rows, id_col="id", parent_col="parentid").collect()}
     assert got == expected == {"L1", "L2", "L3", "S", "P", "Q", "N", "U", "A", "C"}
+
+
+def test_anchor_with_two_parent_rows_and_unreachable_anchor(spark):
+    rows = nodes(spark, [("R", "r", None), ("P1", "p", "R"), ("P2", "p", "R"), ("X", "x", "P1"),
+                         ("X", "x", "P2"), ("Y", "y", "X"), ("Z", "z", "gone"), ("Z1", "z1", "Z")])
+    led = walk(rows, start=F.col("id") == "X", prepend_start_parent=True)
+    assert as_paths(led) == Counter({("P1", "X"): 1, ("P2", "X"): 1, ("P1", "X", "Y"): 1, ("P2", "X", "Y"): 1})
+    plain = walk(rows, start=F.col("id") == "X")
+    assert as_paths(plain) == Counter({("X",): 2, ("X", "Y"): 2})
+    # An anchor no root reaches still has its subtree.
+    assert as_paths(walk(rows, start=F.col("id") == "Z")) == Counter({("Z",): 1, ("Z", "Z1"): 1})
+    # An anchor inside a loop is an error.
+    looped = nodes(spark, [("A", "a", "B"), ("B", "b", "A")])
+    with pytest.raises(CycleError):
+        walk(looped, start=F.col("id") == "A")
