@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or store its result."""
     parser = argparse.ArgumentParser(prog="python -m canopy", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables as <name>.parquet")

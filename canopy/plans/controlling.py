@@ -73,14 +73,17 @@ def bootstrap_cost_center_paths(spark: SparkSession, folder: str, target: str |
 
 
 def paths_from_anchor(spark: SparkSession, folder: str, anchor: str = "D500") -> DataFrame:
+    """Paths of the subtree under ``anchor``, each starting at the anchor (any of its rows)."""
     return anchored_paths(_rows(spark, folder), anchor)
 
 
 def paths_with_anchor_parent(spark: SparkSession, folder: str, anchor: str = "D500") -> DataFrame:
+    """Paths under ``anchor`` led by the anchor row's parent, as interactive analyses show them."""
     return anchored_paths(_rows(spark, folder), anchor, with_parent=True)
 
 
 def paths_from_named_root(spark: SparkSession, folder: str, root: str = "G000") -> DataFrame:
+    """Paths of the tree under one root only (a NULL-parent row with id ``root``)."""
     rows = _rows(spark, folder)
     return walk_chains(rows, id_col="id", parent_col="parentid",
                        start=F.col("parentid").isNull() & (F.col("id") == F.lit(root)),
@@ -95,43 +98,53 @@ def recursive_subtree_listing(spark: SparkSession, folder: str, node: str = "D50
 # ---------------------------------------------------------------- path queries
 
 def max_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the longest root-to-node path, the root counting as 1; NULL without paths."""
     return P.max_depth(_paths(spark, folder))
 
 
 def cost_center_lookup_by_name(spark: SparkSession, folder: str, name: str = "Management") -> DataFrame:
+    """Stored paths of the cost centers whose name equals ``name`` exactly."""
     return _paths(spark, folder).where(F.col("name") == F.lit(name))
 
 
 def ancestors_of_named_node(spark: SparkSession, folder: str, name: str = "Electricity") -> DataFrame:
+    """Every element of the paths of cost centers named ``name``, with 0-based positions."""
     named = _paths(spark, folder).where(F.col("name") == F.lit(name))
     return P.path_elements(named, ["id", "name"])
 
 
 def subtree_inclusive(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """``node`` and everything below it, by path membership (no recursion)."""
     return P.subtree(_paths(spark, folder), node).select("id", "name")
 
 
 def subtree_strict(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """Everything below ``node``, without ``node`` itself, by path position."""
     return P.subtree(_paths(spark, folder), node, include_self=False).select("id", "name")
 
 
 def depth_below_node(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """For each path through ``node``: its 0-based position and how far the path's node lies below it."""
     return P.depth_below(_paths(spark, folder), node)
 
 
 def subtree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every id on some path: the number of paths through it, its own included."""
     return P.subtree_sizes(_paths(spark, folder))
 
 
 def ancestor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Closure table: each path's node with every element of its path and both depths."""
     return P.ancestor_pairs(_paths(spark, folder), id_col="id")
 
 
 def path_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths as readable text, ids from the root down joined by '/'."""
     return _paths(spark, folder).select("id", path_text("hierarchy", "/").alias("path_text"))
 
 
 def paths_as_json_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths as compact JSON array text for tools that exchange paths as text."""
     return _paths(spark, folder).select("id", "name", path_to_json("hierarchy").alias("path_json"))
 
 
@@ -142,6 +155,7 @@ def paths_from_json_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ancestor_at_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each path's depth with its depth-2 (division) and depth-3 (department) ancestors."""
     return _paths(spark, folder).select(
         "id",
         path_depth("hierarchy").alias("depth"),
@@ -151,10 +165,12 @@ def ancestor_at_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nodes_per_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of paths ending at each depth."""
     return P.depth_counts(_paths(spark, folder))
 
 
 def leaf_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths whose node is no row's parent, with their depth."""
     rows = _rows(spark, folder)
     return P.leaves(cost_center_paths(rows), rows).select(
         "id", "name", path_depth("hierarchy").alias("depth")
@@ -168,6 +184,7 @@ def export_level_table(spark: SparkSession, folder: str, target: str | None = No
 
 
 def flatten_levels_fixed_depth(spark: SparkSession, folder: str, depth: int = 24) -> DataFrame:
+    """Level table with exactly ``depth`` level columns; a longer path fails the job."""
     return flatten_levels(_paths(spark, folder), depth=depth)
 
 
@@ -189,26 +206,32 @@ def monthly_node_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_totals_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id, the total booked strictly below it (its own bookings left out)."""
     return measures.credit_totals(_costs(spark, folder), _paths(spark, folder), scope="strict")
 
 
 def node_total_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Own, strict and inclusive totals side by side for every id on some path."""
     return measures.node_total_breakdown(_costs(spark, folder), _paths(spark, folder))
 
 
 def facts_under(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """Bookings made strictly below ``node``, once per path that reaches them."""
     return measures.facts_under(_costs(spark, folder), _paths(spark, folder), node)
 
 
 def sum_under(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """One row: the total booked strictly below ``node``; NULL when nothing is."""
     return measures.sum_under(_costs(spark, folder), _paths(spark, folder), node)
 
 
 def rollup_for_node(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """The inclusive total of ``node``; no row when nothing is credited to it."""
     return measures.rollup_for_node(_costs(spark, folder), _paths(spark, folder), node)
 
 
 def subtree_cost_summary(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+    """One row for ``node``: paths through it, bookings below it, strict and inclusive totals."""
     return measures.subtree_summary(_costs(spark, folder), _paths(spark, folder), node)
 
 
@@ -224,6 +247,7 @@ def division_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_for_named_nodes(spark: SparkSession, folder: str, name: str = "Management") -> DataFrame:
+    """Inclusive totals of the distinct ids whose paths carry ``name``."""
     paths = _paths(spark, folder)
     named = paths.where(F.col("name") == F.lit(name)).select("id").distinct()
     totals = measures.credit_totals(_costs(spark, folder), paths)
@@ -241,6 +265,7 @@ def costs_with_paths(spark: SparkSession, folder: str, target: str | None = None
 
 
 def totals_by_division_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and totals per (division, department) ancestor pair."""
     return measures.totals_by_levels(_costs(spark, folder), _paths(spark, folder))
 
 
@@ -256,6 +281,7 @@ def levels_with_totals(spark: SparkSession, folder: str, target: str | None = No
 # ---------------------------------------------------------------- data checks
 
 def unreachable_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost-center rows no chain from a root reaches; path reports leave them out."""
     rows = _rows(spark, folder)
     return validation.unreachable_rows(rows, cost_center_paths(rows), id_col="id",
                                        parent_col="parentid", path_col="hierarchy")
@@ -269,17 +295,21 @@ def bookings_on_unknown_cost_centers(spark: SparkSession, folder: str) -> DataFr
 
 
 def cost_center_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id: repeated rows, several parents, self parent, dangling parent, loop membership."""
     return validation.adjacency_defects(_rows(spark, folder), id_col="id", parent_col="parentid")
 
 
 def cost_center_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose rows carry different names, NULL counting as a name."""
     return validation.name_conflicts(_rows(spark, folder))
 
 
 def duplicate_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rows that occur more than once in every column: likely double postings."""
     return validation.repeated_rows(_costs(spark, folder))
 
 
 def reused_booking_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking ids carrying more than one distinct row."""
     return validation.reused_keys(_costs(spark, folder), key_col="id")
 

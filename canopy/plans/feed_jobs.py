@@ -40,10 +40,12 @@ def load_cost_feed(spark: SparkSession, folder: str, target: str | None = None)
 
 
 def feed_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failing data line of every delivery, as stored."""
     return feed_ops.malformed_lines(read_table(spark, folder, "cost_feed"))
 
 
 def feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """File names delivered more than once, first and last arrival, and whether all copies agree."""
     return feed_ops.redeliveries(read_table(spark, folder, "cost_feed"))
 
 

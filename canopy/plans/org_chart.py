@@ -46,18 +46,22 @@ def org_reporting_paths(spark: SparkSession, folder: str, target: str | None = N
 
 def org_reporting_paths_from_executive(spark: SparkSession, folder: str,
                                        anchor: int = EXECUTIVE) -> DataFrame:
+    """Reporting chains inside ``anchor``'s organization, starting at ``anchor``."""
     return reporting_chains(_rows(spark, folder), anchor=anchor)
 
 
 def org_max_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the number of management levels (longest chain, the top counting as 1)."""
     return P.max_depth(_chains(spark, folder), path_col="chain")
 
 
 def org_team_inclusive(spark: SparkSession, folder: str, manager: int = EXECUTIVE) -> DataFrame:
+    """``manager`` and everyone reporting to them directly or indirectly, through stored chains."""
     return P.subtree(_chains(spark, folder), manager, path_col="chain").select("emp_id", "name")
 
 
 def org_team_strict(spark: SparkSession, folder: str, manager: int = EXECUTIVE) -> DataFrame:
+    """Everyone below ``manager`` in the stored chains, without ``manager``."""
     return P.subtree(_chains(spark, folder), manager, path_col="chain",
                      include_self=False).select("emp_id", "name")
 
@@ -87,6 +91,7 @@ def org_levels(spark: SparkSession, folder: str, target: str | None = None) -> D
 
 
 def org_unreachable_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee rows whose manager links never reach the top."""
     rows = _rows(spark, folder)
     return validation.unreachable_rows(rows, reporting_chains(rows), id_col="emp_id",
                                        parent_col="manager_id", path_col="chain")
@@ -103,6 +108,7 @@ def org_manager_loops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def org_chain_of_command(spark: SparkSession, folder: str) -> DataFrame:
+    """Closure table: each employee with every manager above them and themself, with levels."""
     return P.ancestor_pairs(_chains(spark, folder), id_col="emp_id", path_col="chain",
                             ancestor_col="manager", ancestor_depth_col="manager_depth",
                             depth_col="depth")

@@ -45,15 +45,18 @@ def bom_paths(spark: SparkSession, folder: str, target: str | None = None) -> Da
 
 
 def bom_max_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the deepest product structure or lot genealogy."""
     return P.max_depth(_paths(spark, folder))
 
 
 def bom_explosion(spark: SparkSession, folder: str, product: str = PRODUCT) -> DataFrame:
+    """Every use of every part within ``product``, the product included, with its depth."""
     return P.subtree(_paths(spark, folder), product).select(
         "part_id", "part_name", path_depth("hierarchy").alias("depth"))
 
 
 def bom_components_strict(spark: SparkSession, folder: str, product: str = PRODUCT) -> DataFrame:
+    """Every use of a part strictly inside ``product``."""
     return P.subtree(_paths(spark, folder), product, include_self=False).select("part_id", "part_name")
 
 
@@ -83,15 +86,18 @@ def bom_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bom_levels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Level table of the parts structure; replaces the target table."""
     target = target or f"{fresh_folder(spark, 'bom')}/part_levels"
     return replace_table(flatten_levels(_paths(spark, folder), id_col="part_id"), target)
 
 
 def bom_unreachable_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Link rows no product structure reaches (unknown assemblies, loops and below)."""
     rows = _rows(spark, folder)
     return validation.unreachable_rows(rows, structure_paths(rows), id_col="part_id",
                                        parent_col="assembly_id", path_col="hierarchy")
 
 
 def bom_ancestor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Closure table: each use of a part with every assembly above it and itself."""
     return P.ancestor_pairs(_paths(spark, folder), id_col="part_id", depth_col="depth")

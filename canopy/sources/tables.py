@@ -54,6 +54,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
