@@ -136,8 +136,8 @@ def loadable_bookings(feed: DataFrame) -> DataFrame:
     return _as_bookings(parsed.where(F.col("is_data")).join(good, ["file_name", "loaded_at"], "left_semi"))
 
 
-def _load_id_of(deliveries: DataFrame) -> str:
-    """A load id determined by the set of deliveries a run checks.
+def _load_id_of(deliveries: DataFrame) -> tuple[int, str]:
+    """The number of deliveries a run checks and a load id determined by them.
 
     A run that stopped after writing bookings but before registering them is
     repeated with the same deliveries, hence the same id, and finds its own
@@ -147,7 +147,8 @@ def _load_id_of(deliveries: DataFrame) -> str:
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64("file_name", "loaded_at")).alias("h"),
     ).first()
-    return f"r{int(row['n'])}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+    count = int(row["n"])
+    return count, f"r{count}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path: str,
@@ -170,9 +171,10 @@ def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path
     parsed = parse_lines(fresh).persist()
     statuses = delivery_status(parsed).where(F.col("earliest")).persist()
     try:
-        if statuses.isEmpty():
+        count, derived = _load_id_of(statuses)
+        if count == 0:
             return None
-        load_id = load_id or _load_id_of(statuses)
+        load_id = load_id or derived
         this_load = F.col("load_id") == F.lit(load_id)
         written = (
             read_optional(spark, costs_path, LOADED_SCHEMA).where(this_load).select("file_name")
