@@ -70,3 +70,19 @@ def test_streaming_totals_equal_batch_totals(spark, scratch):
     batch = {r["id"]: r["total"] for r in credit_totals(bookings, paths).collect()}
     assert streamed == batch
     assert batch["R"] == decimal.Decimal("100.00") + decimal.Decimal("10.50") - 3 + decimal.Decimal("2.25")
+
+
+def test_streaming_job_restarted_on_same_target(spark, data_root, scratch):
+    from collections import Counter
+
+    from canopy.plans import streaming_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    target = os.path.join(scratch, "restart-target")
+    first = Counter(tuple(r) for r in streaming_jobs.stream_cost_feed_to_costs(spark, folder, target).collect())
+    again = Counter(tuple(r) for r in streaming_jobs.stream_cost_feed_to_costs(spark, folder, target).collect())
+    assert first == again and sum(first.values()) > 0
+    totals_target = os.path.join(scratch, "restart-totals")
+    once = {r["id"]: r["total"] for r in streaming_jobs.stream_node_totals(spark, folder, totals_target).collect()}
+    twice = {r["id"]: r["total"] for r in streaming_jobs.stream_node_totals(spark, folder, totals_target).collect()}
+    assert once == twice
