@@ -152,11 +152,11 @@ def walk_chains(
     id_type = rows.schema[id_col].dataType
     limit = broadcast_limit(spark)
     advance = _Advance(chains, hot, carry_cols, prepend_start_parent, buckets)
-    # The first round stores the start rows together with the paths up to ``reach`` levels below them.
-    depth = 1 + reach
+    # The start rows are stored first, so the first join, like every later one, is planned
+    # from a measured frontier size (a few roots are broadcast instead of shuffling the runs).
+    depth = 1
     rounds = f"{folder}/rounds"
-    level, stats = _materialize(seed.unionByName(advance(seed, broadcast=False)), id_type, deepest=depth,
-                                path=f"{rounds}/round=0")
+    level, stats = _materialize(seed, id_type, deepest=depth, path=f"{rounds}/round=0")
     while True:
         _raise_on_cycle(level, stats)
         if stats["deep"] == 0:
