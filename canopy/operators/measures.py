@@ -139,13 +139,36 @@ def subtree_summary(facts: DataFrame, paths: DataFrame, node: Any, *,
     )
 
 
+# Fact rows per node above which a node's facts are spread over several join tasks.
+DEFAULT_HOT_FACT_ROWS = 5_000_000
+
+
+def _hot_nodes(facts: DataFrame, node_col: str, hot_rows: int) -> DataFrame | None:
+    """Nodes booked more than ``hot_rows`` times, with a bucket count each.
+
+    At most ``facts / hot_rows`` nodes qualify, so the list is bounded by
+    construction; the scan reads only the node column and combines map-side.
+    """
+    counts = (facts.where(F.col(node_col).isNotNull()).groupBy(F.col(node_col).alias("_cn_hot"))
+              .count().where(F.col("count") > hot_rows).collect())
+    if not counts:
+        return None
+    spark = facts.sparkSession
+    schema = f"_cn_hot {facts.schema[node_col].dataType.simpleString()}, _cn_b int"
+    return spark.createDataFrame([(r["_cn_hot"], -(-r["count"] // hot_rows)) for r in counts], schema)
+
+
 def facts_with_paths(facts: DataFrame, paths: DataFrame, *, node_col: str = "costcenterid",
-                     id_col: str = "id", path_col: str = "hierarchy") -> DataFrame:
+                     id_col: str = "id", path_col: str = "hierarchy",
+                     hot_rows: int = DEFAULT_HOT_FACT_ROWS) -> DataFrame:
     """Each fact joined to every path ending at its node, with depth, division and department.
 
-    This is the one place whole fact rows meet the path table.  The join is a
-    plain equi-join: adaptive execution broadcasts the path side when it is
-    small and otherwise splits the partitions of hot nodes.
+    This is the one place whole fact rows meet the path table.  The path side
+    is usually small enough to broadcast (its Parquet size is known).  When it
+    is not, a node booked more than ``hot_rows`` times would put all of its
+    facts into one join task: such nodes get their facts spread over several
+    salt values and their path rows repeated once per salt, so each task gets
+    a slice.  Other nodes join unsalted.
     """
     p = paths.select(
         F.col(id_col).alias("_cn_pid"),
@@ -154,9 +177,20 @@ def facts_with_paths(facts: DataFrame, paths: DataFrame, *, node_col: str = "cos
         F.get(path_col, 1).alias("division"),
         F.get(path_col, 2).alias("department"),
     )
-    return facts.join(p, facts[node_col] == p["_cn_pid"], "inner").select(
-        *[facts[c] for c in facts.columns], "hierarchy", "depth", "division", "department"
-    )
+    out = [*[facts[c] for c in facts.columns], "hierarchy", "depth", "division", "department"]
+    hot = _hot_nodes(facts, node_col, hot_rows)
+    if hot is None:
+        return facts.join(p, facts[node_col] == p["_cn_pid"], "inner").select(*out)
+    salted_facts = facts.join(F.broadcast(hot), facts[node_col] == F.col("_cn_hot"), "left").withColumn(
+        "_cn_fs", F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns],
+                                               F.monotonically_increasing_id()), F.col("_cn_b")),
+                             F.lit(0).cast("long"))).drop("_cn_hot", "_cn_b")
+    salted_paths = p.join(F.broadcast(hot), p["_cn_pid"] == F.col("_cn_hot"), "left").withColumn(
+        "_cn_ps", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_cn_b"), F.lit(1)).cast("long") - 1))
+    ).drop("_cn_hot", "_cn_b")
+    cond = (salted_facts[node_col] == salted_paths["_cn_pid"]) & (F.col("_cn_fs") == F.col("_cn_ps"))
+    return salted_facts.join(salted_paths, cond, "inner").select(
+        *[salted_facts[c] for c in facts.columns], "hierarchy", "depth", "division", "department")
 
 
 def totals_by_levels(facts: DataFrame, paths: DataFrame, *, node_col: str = "costcenterid",

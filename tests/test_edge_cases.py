@@ -228,3 +228,17 @@ def test_anchor_with_two_parent_rows_and_unreachable_anchor(spark):
     looped = nodes(spark, [("A", "a", "B"), ("B", "b", "A")])
     with pytest.raises(CycleError):
         walk(looped, start=F.col("id") == "A")
+
+
+def test_salted_fact_join_gives_same_rows(spark):
+    rows = nodes(spark, [("R", "r", None), ("A", "a", "R"), ("B", "b", "R"), ("B", "b", "A")])
+    facts = spark.createDataFrame(
+        [(f"f{i}", None, decimal.Decimal(i), "A" if i % 4 else "B", None) for i in range(40)]
+        + [("n", None, None, None, None), ("u", None, decimal.Decimal(1), "unknown", None)], COSTS)
+    paths = walk(rows)
+    def bag(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    plain = bag(measures.facts_with_paths(facts, paths))
+    salted = bag(measures.facts_with_paths(facts, paths, hot_rows=3))
+    assert salted == plain and sum(plain.values()) == 30 + 10 * 2
