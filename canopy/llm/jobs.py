@@ -6,10 +6,13 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import html_text, toxicity
+from canopy.llm import decontaminate, html_text, packing, repeats, toxicity
+from canopy.llm.staging import staged
 from canopy.sources.tables import read_table
 
 
@@ -30,3 +33,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs verbatim in the benchmark, and in which items."""
+    found = decontaminate.find_matches(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.col("matches.item_id")))
+    return found.select(
+        "doc_id", "n_words", decontaminate.hit_words().alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("hit_spans") > 0).alias("contaminated"), "matches")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences; ``tokenizer`` defaults to one in ``TOKENIZER_DIR``."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack(staged(packing.cut_pieces(documents, tokenizer), "pieces"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur twice."""
+    left = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
