@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import decontaminate, html_text, packing, repeats, toxicity
+from canopy.llm import decontaminate, html_text, language_model, packing, repeats, similarity_join, toxicity
 from canopy.llm.staging import staged
 from canopy.sources.tables import read_table
 
@@ -55,3 +55,14 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 35 words that occur twice."""
     left = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of all but slice 1 of 5."""
+    documents = read_table(spark, folder, "documents").select("doc_id", (hash_slice(5) == 1).alias("held_out"), "text")
+    return language_model.score_texts(documents, ~F.col("held_out"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, directly or through others."""
+    return similarity_join.join_similar(read_table(spark, folder, "documents"))
