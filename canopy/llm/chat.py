@@ -75,6 +75,10 @@ LAYOUTS = (
 )
 
 
+def _holds(name: str) -> Callable[[Column], Column]:
+    return lambda item: item[name].isNotNull()
+
+
 def present_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, Column]]:
     """Every nested field path of ``schema`` with a test of whether a record holds a value there."""
     found = []
@@ -83,8 +87,7 @@ def present_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, Col
         if isinstance(field.dataType, T.StructType):
             found += present_paths(field.dataType, f"{path}.")
         elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
-            found += [(f"{path}.{inner}", F.coalesce(F.exists(column, lambda x, n=inner: x[n].isNotNull()), F.lit(False)))
-                      for inner in field.dataType.elementType.names]
+            found += [(f"{path}.{inner}", F.coalesce(F.exists(column, _holds(inner)), F.lit(False))) for inner in field.dataType.elementType.names]
         else:
             found.append((path, column.isNotNull()))
     return sorted(found, key=lambda item: item[0])
@@ -98,7 +101,8 @@ def fingerprint(schema: T.StructType) -> Column:
 def to_turns(records: DataFrame, fields: list[str], layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add ``layout`` and ``turns``, an array of (role, text), to records of any known layout.
 
-    ``fields`` names the columns that carry the conversation; others are kept but not looked at.
+    ``fields`` names the columns that carry the conversation; others are kept but not looked
+    at, and ones named like the result are replaced.
     """
     schema = T.StructType([records.schema[name] for name in fields])
     held = {path for path, _ in present_paths(schema)}
@@ -113,7 +117,8 @@ def to_turns(records: DataFrame, fields: list[str], layouts: tuple[Layout, ...]
         hit = F.col("_fingerprint").isin(item.fingerprints())
         layout = F.when(hit, F.lit(item.name)).otherwise(layout)
         turns = F.when(hit, item.turns().cast(f"array<{TURN}>")).otherwise(turns)
-    return marked.select(*records.columns, layout.alias("layout"), turns.alias("turns"))
+    kept = [c for c in records.columns if c not in ("layout", "turns")]
+    return marked.select(*kept, layout.alias("layout"), turns.alias("turns"))
 
 
 def escape(text: Column) -> Column:
