@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -71,23 +71,33 @@ def path_to_json(path: str | Column) -> Column:
     return F.to_json(_col(path))
 
 
-def path_from_json(text: str | Column, element_type: str = "string") -> Column:
-    """Parse JSON array text into a typed path; malformed text raises at execution.
+#: A JSON array of strings or of whole numbers, from the first to the last character.
+JSON_PATHS = {
+    "string": r"""^\s*+\[\s*+(?:"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\s*+(?:,\s*+(?=")|(?=\])))*+\]\s*+\z""",
+    "bigint": r"""^\s*+\[\s*+(?:-?(?:0|[1-9][0-9]*+)\s*+(?:,\s*+(?=[-0-9])|(?=\])))*+\]\s*+\z""",
+}
+
+
+def is_json_path(text: str | Column, element_type: str = "string") -> Column:
+    """Whether the whole text is one JSON array of ``element_type``; false for NULL.
 
-    Accepts only a JSON array whose elements are all of ``element_type`` (no
-    NULL elements).  Anything else fails the job through ``raise_error`` instead
-    of yielding a NULL or a coerced value.
+    The JSON parser itself stops at the end of the first value and ignores what follows.
     """
-    text = _col(text)
-    variant = F.try_parse_json(text)
-    shape = F.schema_of_variant(variant)
-    wanted = {"string": "ARRAY<STRING>", "bigint": "ARRAY<BIGINT>"}[element_type]
-    parsed = F.try_variant_get(variant, "$", f"array<{element_type}>")
-    ok = (
-        variant.isNotNull()
-        & shape.isin(wanted, "ARRAY<VOID>")
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda x: x.isNull())
-    )
-    message = F.concat(F.lit("malformed JSON path: "), F.coalesce(text, F.lit("NULL")))
-    return F.when(ok, parsed).otherwise(F.raise_error(message).cast(f"array<{element_type}>"))
+    return F.coalesce(_col(text).rlike(JSON_PATHS[element_type]), F.lit(False))
+
+
+def path_from_json(text: str | Column, element_type: str = "string") -> Column:
+    """Parse JSON array text into a typed path; malformed text raises when the column is read."""
+    parsed = F.from_json(_col(text), f"array<{element_type}>", {"mode": "FAILFAST"})
+    return F.when(is_json_path(text, element_type), parsed).otherwise(
+        F.raise_error(_malformed(text)).cast(f"array<{element_type}>"))
+
+
+def require_json_paths(rows: DataFrame, text: str, element_type: str = "string") -> DataFrame:
+    """The same rows; the job fails on malformed text whichever columns it reads."""
+    fail = F.raise_error(_malformed(text)).cast("boolean")
+    return rows.where(F.when(is_json_path(text, element_type), F.lit(True)).otherwise(fail))
+
+
+def _malformed(text: str | Column) -> Column:
+    return F.concat(F.lit("malformed JSON path: "), F.coalesce(_col(text), F.lit("NULL")))

@@ -22,21 +22,10 @@ def flatten_levels(paths: DataFrame, *, id_col: str = "id", path_col: str = "hie
     element_type = paths.schema[path_col].dataType.elementType
     if depth is None:
         longest = paths.agg(F.max(path_depth(path_col))).first()[0]
-        width = int(longest) if longest else 1
-        guard = None
+        depth = int(longest) if longest else 1
     else:
-        width = depth
-        guard = F.when(
-            path_depth(path_col) > depth,
-            F.raise_error(F.concat(F.lit(f"path longer than {depth} levels at id "),
-                                   F.col(id_col).cast("string"))),
-        )
-    levels = [path_element(path_col, i).cast(element_type).alias(f"{prefix}{i}")
-              for i in range(1, width + 1)]
-    out = paths
-    if guard is not None:
-        # The guard is folded into level1 so it is evaluated for every row without
-        # adding a column; it yields NULL (and is dropped by coalesce) when the path fits.
-        levels[0] = F.coalesce(guard.cast(element_type), path_element(path_col, 1)).cast(
-            element_type).alias(f"{prefix}1")
-    return out.select(F.col(id_col), *levels)
+        # A filter, because Spark keeps filters whichever columns are read later.
+        message = F.concat(F.lit(f"path longer than {depth} levels at id "), F.coalesce(F.col(id_col).cast("string"), F.lit("NULL")))
+        paths = paths.where(F.when(path_depth(path_col) > depth, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    levels = [path_element(path_col, i).cast(element_type).alias(f"{prefix}{i}") for i in range(1, depth + 1)]
+    return paths.select(F.col(id_col), *levels)

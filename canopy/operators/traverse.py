@@ -7,71 +7,55 @@ the id and carried columns of its last row, and the list of ids from the first
 row down to the last.  Repeated rows and nodes with several parents therefore
 yield one path per route, exactly like ``WITH RECURSIVE ... UNION ALL``.
 
-Execution is a breadth-first loop of equi-joins that advances several levels
-per round:
-
-* once, the edge rows are chained into a run table: every downward run of
-  1..k rows, keyed by the parent of its first row (``k`` is ``step``);
-* each round joins the frontier (the deepest paths found so far) with the run
-  table on ``frontier.last_id == run.parent`` and emits the paths ``1..k``
-  levels deeper in one job, so a tree of depth ``D`` takes about ``D / k``
-  rounds instead of ``D``;
+Execution is a breadth-first loop: each round joins the frontier (the paths
+found last) with the adjacency rows and finds the paths one level deeper.
+
 * each round's output is written as Parquet under the session's checkpoint
   folder (``spark.checkpoint.dir``) and read back, so lineage stays one round
   deep, a lost executor costs one round, and the finished path table is one
   file scan with real size statistics for the joins that consume it;
-* the write job also observes the round's row counts, an estimate of the new
+* the write job also observes the round's row count, an estimate of the new
   frontier's size and whether any row closed a cycle;
 * the frontier is broadcast only when that measured size is under the session's
   broadcast threshold; otherwise both sides shuffle on the join key and
   adaptive execution splits skewed partitions;
-* parents with a very large fan-out are salted: their edge rows are spread over
+* parents with a very large fan-out are salted: their rows are spread over
   several buckets and the matching frontier rows are replicated per bucket, so
   no single task receives all children of a hot parent.
 
-The loop stops when a round finds no path at its deepest level.  A chain that
+The loop stops when a round finds no path.  A chain that
 would hold an id twice raises :class:`CycleError`; nothing is truncated
 silently.
 """
 
 from __future__ import annotations
 
-import functools
+import contextlib
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
 
 from canopy.config import broadcast_limit, ensure_checkpoint_dir
+from canopy.sources.store import discard
 
 _ID = "_cn_id"
 _PARENT = "_cn_parent"
 _KEY = "_cn_key"
 _PATH = "_cn_path"
-_CHAIN = "_cn_chain"
 _CYCLE = "_cn_cycle"
 _DEPTH = "_cn_depth"
 _SALT = "_cn_salt"
 _LSALT = "_cn_lsalt"
 _BUCKETS = "_cn_buckets"
 _HEAD = "_cn_head"
-_BUCKET = "_cn_bucket"
-_LBUCKET = "_cn_lbucket"
 
-# Edge rows per parent above which a parent's children are spread over buckets.
+# Rows per parent above which a parent's children are spread over buckets.
 DEFAULT_HOT_FANOUT = 200_000
-# Levels a round advances.
-DEFAULT_STEP = 4
-# A chain table E_j larger than this multiple of the edge count is not built;
-# rounds then advance fewer levels (dense DAGs), which only costs speed.
-CHAIN_GROWTH_LIMIT = 4
-# Edge rows per key bucket of the stored run table; below this the table is not bucketed.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 class CycleError(RuntimeError):
@@ -92,10 +76,9 @@ def walk_chains(
     path_col: str = "hierarchy",
     prepend_start_parent: bool = False,
     hot_fanout: int = DEFAULT_HOT_FANOUT,
-    step: int = DEFAULT_STEP,
     method: str = "join",
     max_level: int = 10_000,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    folder: str | None = None,
 ) -> DataFrame:
     """Return one row per chain of ``rows`` that begins at a row matching ``start``.
 
@@ -106,7 +89,7 @@ def walk_chains(
 
     ``method="join"`` (the default) runs the round loop described above; its
     jobs run while it is called and the returned DataFrame reads the stored
-    rounds.  ``method="recursive_sql"`` returns a lazy Spark SQL
+    rounds, from a new folder under the checkpoint folder or from ``folder``.  ``method="recursive_sql"`` returns a lazy Spark SQL
     ``WITH RECURSIVE`` query instead (planned as ``UnionLoop``, one level per
     iteration): it needs no checkpoint folder but is bound by the session's
     ``spark.sql.cteRecursionRowLimit`` and by ``max_level`` levels, and a cycle
@@ -118,7 +101,7 @@ def walk_chains(
     if method != "join":
         raise ValueError(f"unknown method {method!r}")
     spark = rows.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/canopy-walk-{uuid.uuid4().hex}"
+    folder = folder or walk_folder(spark)
     carry = [c for c in carry if c != id_col]
     carried = [F.col(c).alias(_carry_name(i)) for i, c in enumerate(carry)]
     carry_cols = [_carry_name(i) for i in range(len(carry))]
@@ -126,48 +109,36 @@ def walk_chains(
     edges = rows.where(F.col(parent_col).isNotNull()).select(
         F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT), *carried
     )
-    chains, reach, buckets, edge_rows = _chain_table(
-        edges, carry_cols, salted=False, step=max(1, step), folder=f"{folder}/runs",
-        rows_per_bucket=rows_per_bucket)
-    # No parent can have more children than there are edge rows, so small tables skip the hot-key scan.
-    hot = _hot_parents(edges, hot_fanout) if edge_rows > hot_fanout else None
+    hot = _hot_parents(edges, hot_fanout)
     if hot is not None:
-        salted = edges.join(F.broadcast(hot.withColumnRenamed(_KEY, _PARENT)), _PARENT, "left").withColumn(
+        edges = edges.join(F.broadcast(hot.withColumnRenamed(_KEY, _PARENT)), _PARENT, "left").withColumn(
             _SALT,
             F.coalesce(
                 F.pmod(F.xxhash64(F.col(_ID), F.monotonically_increasing_id()), F.col(_BUCKETS).cast("long")),
                 F.lit(0).cast("long"),
             ),
         ).drop(_BUCKETS)
-        chains, reach, buckets, _ = _chain_table(
-            salted, carry_cols, salted=True, step=max(1, step), folder=f"{folder}/runs-salted",
-            rows_per_bucket=rows_per_bucket)
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
-                 F.lit(False).alias(_CYCLE), F.lit(1).cast("int").alias(_DEPTH)]
+                 F.lit(False).alias(_CYCLE)]
     if prepend_start_parent:
         seed_cols.append(F.col(parent_col).alias(_HEAD))
-    seed = rows.where(start).select(*seed_cols)
 
     id_type = rows.schema[id_col].dataType
     limit = broadcast_limit(spark)
-    advance = _Advance(chains, hot, carry_cols, prepend_start_parent, buckets)
+    advance = _Advance(edges, hot, carry_cols, prepend_start_parent)
     # The start rows are stored first, so the first join, like every later one, is planned
-    # from a measured frontier size (a few roots are broadcast instead of shuffling the runs).
+    # from a measured frontier size.
     depth = 1
-    rounds = f"{folder}/rounds"
-    level, stats = _materialize(seed, id_type, deepest=depth, path=f"{rounds}/round=0")
-    while True:
+    level, stats = _materialize(rows.where(start).select(*seed_cols), id_type, depth=depth, path=f"{folder}/round={depth}")
+    while stats["rows"]:
+        depth += 1
+        level, stats = _materialize(advance(level, broadcast=0 <= stats["bytes"] <= limit), id_type,
+                                    depth=depth, path=f"{folder}/round={depth}")
         _raise_on_cycle(level, stats)
-        if stats["deep"] == 0:
-            break
-        frontier = level.where(F.col(_DEPTH) == depth)
-        nxt = advance(frontier, broadcast=0 <= stats["bytes"] <= limit)
-        depth += reach
-        level, stats = _materialize(nxt, id_type, deepest=depth, path=f"{rounds}/round={depth}")
 
     # All rounds read as one Parquet table: one scan, with real size statistics.
-    paths = spark.read.parquet(rounds)
+    paths = spark.read.schema(level.schema).parquet(folder)
     path = F.col(_PATH)
     if prepend_start_parent:
         path = F.when(F.col(_HEAD).isNull(), path).otherwise(F.concat(F.array(F.col(_HEAD)), path))
@@ -178,6 +149,24 @@ def walk_chains(
     )
 
 
+def walk_folder(spark: SparkSession) -> str:
+    """A new folder for the rounds of one walk."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/canopy-walk-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def walked(rows: DataFrame, **options) -> Iterator[DataFrame]:
+    """The result of :func:`walk_chains`, whose stored rounds are deleted at the end.
+
+    For jobs that store a copy of the paths of their own.
+    """
+    folder = walk_folder(rows.sparkSession)
+    try:
+        yield walk_chains(rows, folder=folder, **options)
+    finally:
+        discard(rows.sparkSession, folder)
+
+
 def _hot_parents(edges: DataFrame, hot_fanout: int) -> DataFrame | None:
     """Parents whose edge count exceeds ``hot_fanout``, with a bucket count each.
 
@@ -202,7 +191,7 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     pushed-down filters.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def observed_metrics(seen: Observation, **empty: int) -> dict:
@@ -217,92 +206,12 @@ def observed_metrics(seen: Observation, **empty: int) -> dict:
         return dict(empty)
 
 
-def _count(name: str) -> tuple[Observation, Column]:
-    return Observation(f"canopy-{name}-{uuid.uuid4().hex}"), F.count(F.lit(1)).alias("n")
-
-
-def _bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _store_runs(runs: DataFrame, path: str, *, salted: bool, edge_rows: int,
-                rows_per_bucket: int) -> tuple[DataFrame, int]:
-    """Store the run table, partitioned by a hash bucket of the parent key when it is large.
-
-    Rounds join on the bucket as well as on the key, so when the frontier is
-    small Spark's dynamic partition pruning reads only the buckets it touches
-    instead of the whole table.
-    """
-    buckets = min(MAX_BUCKETS, -(-edge_rows // max(1, rows_per_bucket))) if edge_rows else 1
-    if buckets <= 1:
-        return _store(runs, path), 1
-    spread = [F.col(_BUCKET), F.col(_SALT)] if salted else [F.col(_BUCKET)]
-    (runs.withColumn(_BUCKET, _bucket_of(F.col(_PARENT), buckets))
-         .repartition(*spread)
-         .write.partitionBy(_BUCKET).mode("errorifexists").parquet(path))
-    return runs.sparkSession.read.parquet(path), buckets
-
-
-def _chain_table(edges: DataFrame, carry_cols: list[str], *, salted: bool,
-                 step: int, folder: str, rows_per_bucket: int) -> tuple[DataFrame, int, int, int]:
-    """All downward runs of 1..k edge rows, keyed by the parent of the run's first row.
-
-    Returns the stored table, ``k``, its bucket count and the number of edge rows.
-
-    A run keeps the ids of its rows (``_cn_chain``), the carried columns of its
-    last row and, when hot parents are salted, the salt of its first row.
-    Runs of two rows are built and counted first; if they outgrow the edge
-    table by more than ``CHAIN_GROWTH_LIMIT`` (dense DAGs) rounds advance one
-    level only.  Otherwise runs up to ``step`` rows are stored together in one
-    checkpointed table that every round joins once.  Runs inside loops away
-    from the start rows may repeat ids; they only matter, and are reported as a
-    cycle, if a walk reaches them.
-    """
-    salt = [F.col(_SALT)] if salted else []
-    single = edges.select(F.col(_PARENT), F.col(_ID), *[F.col(c) for c in carry_cols], *salt,
-                          F.array(F.col(_ID)).alias(_CHAIN))
-    if step == 1:
-        seen_all, n_all = _count("edges")
-        table = _store(single.observe(seen_all, n_all), f"{folder}/all")
-        return table, 1, 1, int(observed_metrics(seen_all, n=0)["n"])
-
-    def extend(head: DataFrame, tail: DataFrame) -> DataFrame:
-        t = tail.select(F.col(_PARENT).alias(_KEY), F.col(_ID).alias("_cn_tid"),
-                        *[F.col(c).alias(f"{c}_t") for c in carry_cols], F.col(_CHAIN).alias("_cn_tail"))
-        h = head.select(F.col(_PARENT), F.col(_ID).alias("_cn_last"), *salt, F.col(_CHAIN))
-        return h.join(t, F.col("_cn_last") == F.col(_KEY), "inner").select(
-            F.col(_PARENT), F.col("_cn_tid").alias(_ID), *[F.col(f"{c}_t").alias(c) for c in carry_cols],
-            *salt, F.concat(F.col(_CHAIN), F.col("_cn_tail")).alias(_CHAIN),
-        )
-
-    single = single.persist()
-    seen_one, n_one = _count("edges")
-    seen_two, n_two = _count("runs")
-    pairs = _store(extend(single.observe(seen_one, n_one), single).observe(seen_two, n_two), f"{folder}/pairs")
-    edges_n = int(observed_metrics(seen_one, n=0)["n"])
-    pairs_n = int(observed_metrics(seen_two, n=0)["n"])
-    store = dict(salted=salted, edge_rows=edges_n, rows_per_bucket=rows_per_bucket)
-    if pairs_n == 0 or pairs_n > CHAIN_GROWTH_LIMIT * max(edges_n, 1):
-        table, buckets = _store_runs(single, f"{folder}/all", **store)
-        single.unpersist()
-        return table, 1, buckets, edges_n
-    runs = {1: single, 2: pairs}
-    for j in range(3, step + 1):
-        runs[j] = extend(pairs, runs[j - 2])
-    table, buckets = _store_runs(functools.reduce(lambda a, b: a.unionByName(b), runs.values()),
-                                 f"{folder}/all", **store)
-    single.unpersist()
-    return table, step, buckets, edges_n
-
-
-def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int,
-                 path: str) -> tuple[DataFrame, dict]:
-    """Store one round and observe its counts, cycle flag and frontier size.
+def _materialize(level: DataFrame, id_type: T.DataType, *, depth: int, path: str) -> tuple[DataFrame, dict]:
+    """Store one round and observe its row count, cycle flag and size.
 
     The figures are gathered by an ``Observation`` during the write job
     itself, so a round costs one job.
     """
-    deep = F.col(_DEPTH) == deepest
     if isinstance(id_type, T.StringType):
         payload = F.aggregate(F.col(_PATH), F.lit(0).cast("long"), lambda acc, x: acc + F.octet_length(x))
     else:
@@ -310,18 +219,13 @@ def _materialize(level: DataFrame, id_type: T.DataType, *, deepest: int,
     seen = Observation(f"canopy-round-{uuid.uuid4().hex}")
     stored = _store(level.observe(
         seen,
-        F.count(F.when(deep, 1)).alias("deep"),
+        F.count(F.lit(1)).alias("rows"),
         F.max(F.col(_CYCLE).cast("int")).alias("cyc"),
-        F.sum(F.when(deep, payload)).alias("payload"),
+        F.sum(payload).alias("payload"),
     ), path)
-    row = observed_metrics(seen, deep=0, cyc=0, payload=0)
-    count = int(row["deep"])
-    stats = {
-        "deep": count,
-        "cycle": bool(row["cyc"]),
-        "bytes": int(row["payload"] or 0) + count * (16 * deepest + 64),
-    }
-    return stored, stats
+    row = observed_metrics(seen, rows=0, cyc=0, payload=0)
+    count = int(row["rows"])
+    return stored, {"rows": count, "cycle": bool(row["cyc"]), "bytes": int(row["payload"] or 0) + count * (16 * depth + 64)}
 
 
 def _raise_on_cycle(level: DataFrame, stats: dict) -> None:
@@ -331,35 +235,27 @@ def _raise_on_cycle(level: DataFrame, stats: dict) -> None:
 
 
 class _Advance:
-    """Builds each round's plan: the frontier joined once with the run table.
+    """Builds each round's plan: the frontier joined with the adjacency rows.
 
     Column expressions are created once per walk and reused by every round,
     which keeps the per-round Python work to a handful of DataFrame calls.
     """
 
-    def __init__(self, chains: DataFrame, hot: DataFrame | None, carry_cols: list[str],
-                 prepend_start_parent: bool, buckets: int = 1) -> None:
-        self.chains = chains
+    def __init__(self, edges: DataFrame, hot: DataFrame | None, carry_cols: list[str],
+                 prepend_start_parent: bool) -> None:
+        self.edges = edges
         self.hot = hot
         self.keep = [F.col(_ID).alias(_KEY), F.col(_PATH).alias("_cn_prefix")]
         if prepend_start_parent:
             self.keep.append(F.col(_HEAD))
-        if buckets > 1:
-            self.keep.append(_bucket_of(F.col(_ID), buckets).alias(_LBUCKET))
-        self.salt = None
-        cond = F.col(_KEY) == F.col(_PARENT)
+        self.cond = F.col(_KEY) == F.col(_PARENT)
         if hot is not None:
             self.salt = F.explode(F.sequence(F.lit(0).cast("long"),
                                              F.coalesce(F.col(_BUCKETS), F.lit(1)).cast("long") - 1))
-            cond = cond & (F.col(_LSALT) == F.col(_SALT))
-        if buckets > 1:
-            cond = cond & (F.col(_LBUCKET) == F.col(_BUCKET))
-        self.cond = cond
-        repeats = F.coalesce(F.arrays_overlap(F.col("_cn_prefix"), F.col(_CHAIN)), F.lit(False)) | (
-            F.array_size(F.array_distinct(F.col(_CHAIN))) < F.array_size(F.col(_CHAIN)))
-        path = F.concat(F.col("_cn_prefix"), F.col(_CHAIN))
-        self.out = [F.col(_ID), *[F.col(c) for c in carry_cols], path.alias(_PATH), repeats.alias(_CYCLE),
-                    F.array_size(path).alias(_DEPTH)]
+            self.cond = self.cond & (F.col(_LSALT) == F.col(_SALT))
+        repeats = F.coalesce(F.array_contains(F.col("_cn_prefix"), F.col(_ID)), F.lit(False))
+        self.out = [F.col(_ID), *[F.col(c) for c in carry_cols],
+                    F.array_append(F.col("_cn_prefix"), F.col(_ID)).alias(_PATH), repeats.alias(_CYCLE)]
         if prepend_start_parent:
             self.out.append(F.col(_HEAD))
 
@@ -369,7 +265,7 @@ class _Advance:
             left = left.join(F.broadcast(self.hot), _KEY, "left").withColumn(_LSALT, self.salt).drop(_BUCKETS)
         if broadcast:
             left = F.broadcast(left)
-        return left.join(self.chains, self.cond, "inner").select(*self.out)
+        return left.join(self.edges, self.cond, "inner").select(*self.out)
 
 
 def _walk_sql(rows: DataFrame, *, id_col: str, parent_col: str, start: Column, carry: Sequence[str],

@@ -23,6 +23,7 @@ from canopy.functions.paths import (
     path_from_json,
     path_text,
     path_to_json,
+    require_json_paths,
 )
 from canopy.operators import measures, paths as P, validation
 from canopy.operators.levels import flatten_levels
@@ -150,7 +151,7 @@ def paths_as_json_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def paths_from_json_text(spark: SparkSession, folder: str) -> DataFrame:
     """Parse JSON path text back into arrays; the input is the JSON export of the path table."""
-    text = paths_as_json_text(spark, folder)
+    text = require_json_paths(paths_as_json_text(spark, folder), "path_json")
     return text.select("id", "name", path_from_json("path_json").alias("hierarchy"))
 
 

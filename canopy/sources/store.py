@@ -1,22 +1,55 @@
 """Writing result tables.
 
 ``replace_table`` swaps a table's rows and schema for a new result, the way a
-set-up job rebuilds its derived tables; ``append_table`` adds rows.  Both are
-single Spark write jobs whose output is committed at job end, so a failed job
-leaves the previous content in place.
+set-up job rebuilds its derived tables; ``append_table`` adds rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql import types as T
 
 
+def _located(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, place = _located(spark, path)
+    return files.exists(place)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made for itself."""
+    files, place = _located(spark, path)
+    files.delete(place, True)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` in place of the table's old rows; return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Store ``df`` at ``path`` in place of the table's old rows; return the stored table.
+
+    Where a table exists, the new rows are first written beside it, so a job
+    that fails while computing them leaves the old table readable.  ``df`` may
+    read the table that it replaces.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, path):
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    beside = f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(beside)
+        spark.read.schema(df.schema).parquet(beside).write.mode("overwrite").parquet(path)
+    except BaseException:
+        if not table_exists(spark, f"{beside}/_SUCCESS"):
+            discard(spark, beside)  # otherwise it is the one full copy of the new rows
+        raise
+    discard(spark, beside)
+    return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -26,9 +59,6 @@ def append_table(df: DataFrame, path: str) -> None:
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import os
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from canopy.functions.paths import path_from_json, path_to_json
 from canopy.operators import measures, paths as P
 from canopy.operators.levels import flatten_levels
-from canopy.operators.traverse import CycleError, walk_chains
+from canopy.operators.traverse import CycleError, walk_chains, walked
 from canopy.sources.tables import COST_CENTERS, COSTS
 
 
@@ -83,13 +84,12 @@ def test_repeated_rows_and_two_parents_multiply_paths(spark):
     assert totals["A"] == decimal.Decimal("10.00")
 
 
-def test_chain_longer_than_one_round(spark):
+def test_long_chain(spark):
     chain = [("n0", "n0", None)] + [(f"n{i}", f"n{i}", f"n{i - 1}") for i in range(1, 23)]
     rows = nodes(spark, chain)
-    for step in (1, 3, 4):
-        paths = walk(rows, step=step)
-        assert paths.count() == 23
-        assert P.max_depth(paths).first()["max_depth"] == 23
+    paths = walk(rows)
+    assert paths.count() == 23
+    assert P.max_depth(paths).first()["max_depth"] == 23
 
 
 def test_salted_hot_parent_gives_same_paths(spark):
@@ -174,15 +174,27 @@ def test_recursive_sql_cycle_and_anchor_parent(spark):
         walk(looped, method="recursive_sql").collect()
 
 
-def test_bucketed_run_table_gives_same_paths(spark):
-    data = [("R", "r", None)] + [(f"c{i}", "c", "R") for i in range(30)] + [
-        (f"g{i}", "g", f"c{i % 7}") for i in range(40)] + [(f"h{i}", "h", f"g{i % 5}") for i in range(20)]
-    rows = nodes(spark, data)
-    plain = as_paths(walk(rows))
-    assert as_paths(walk(rows, rows_per_bucket=4)) == plain
-    assert as_paths(walk(rows, rows_per_bucket=4, hot_fanout=5)) == plain
-    assert as_paths(walk(rows, start=F.col("id") == "c3", rows_per_bucket=4)) == as_paths(
-        walk(rows, start=F.col("id") == "c3"))
+def stored_rows(spark, folder):
+    return spark.read.parquet(folder).count()
+
+
+def test_walk_stores_no_more_than_its_answer(spark, scratch):
+    bushy = nodes(spark, [("R", "r", None)] + [(f"{k}", "n", "R" if k < 8 else f"{k // 8 - 1}") for k in range(1000)])
+    folder = os.path.join(scratch, "bushy-walk")
+    assert walk(bushy, folder=folder).count() == stored_rows(spark, folder) == 1001
+    # Parts that sit in every assembly of the next layer up: many routes, few of them below one start.
+    layers = nodes(spark, [(f"L{d}-{i}", "p", f"L{d - 1}-{j}") for d in range(1, 5) for i in range(12) for j in range(12)]
+                   + [("L0-0", "p", None), ("tiny", "t", "one"), ("leaf", "l", "tiny")])
+    folder = os.path.join(scratch, "tiny-walk")
+    assert walk(layers, start=F.col("id") == "tiny", folder=folder).count() == stored_rows(spark, folder) == 2
+
+
+def test_walked_deletes_its_rounds(spark):
+    rows = nodes(spark, [("R", "r", None), ("A", "a", "R")])
+    with walked(rows, id_col="id", parent_col="parentid", start=F.col("parentid").isNull()) as paths:
+        files = paths.inputFiles()
+        assert paths.count() == 2
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
 
 
 def test_loop_members_brute_force(spark):
