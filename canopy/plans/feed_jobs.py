@@ -33,10 +33,10 @@ def load_cost_feed(spark: SparkSession, folder: str, target: str | None = None)
     """
     target = target or fresh_folder(spark, "feed")
     t = feed_tables(target)
-    load_id = feed_ops.load_feed(read_table(spark, folder, "cost_feed"), t["costs"], t["rejects"],
-                                 t["registry"])
+    loads = feed_ops.load_feed(read_table(spark, folder, "cost_feed"), t["costs"], t["rejects"],
+                               t["registry"])
     return read_optional(spark, t["costs"], feed_ops.LOADED_SCHEMA).where(
-        F.col("load_id") == F.lit(load_id)).select(*LOADED_COLUMNS)
+        F.col("load_id").isin(loads)).select(*LOADED_COLUMNS)
 
 
 def feed_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

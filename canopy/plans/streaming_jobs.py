@@ -27,8 +27,8 @@ from canopy.streaming.feed_stream import (
 
 
 def _feed_pattern(folder: str) -> str:
-    # A glob, so the file source watches the feed table's files rather than one fixed path.
-    return table_path(folder, "cost_feed").replace(".parquet", "*.parquet")
+    # A pattern, as the file source asks for one, that matches the feed table and no neighbour.
+    return table_path(folder, "cost_feed").replace(".parquet", ".parque[t]")
 
 
 def _ingest(spark: SparkSession, folder: str, target: str) -> dict[str, str]:

@@ -14,16 +14,16 @@ joined back to the lines, so no delivery is ever gathered into one task.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canopy.sources.store import append_table, read_optional
+from canopy.sources.tables import COST_FEED
 
 # One CSV field: a quoted run ("" escapes a quote) or an unquoted run without commas or quotes.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-RECORD_PATTERN = rf"^({_FIELD}),({_FIELD}),({_FIELD}),({_FIELD}),({_FIELD})\z"
+RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{4}}\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
@@ -74,18 +74,17 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     is_data = F.col("line_no") != 1
-    raw = {name: F.regexp_extract(text, RECORD_PATTERN, i + 1)
-           for i, name in enumerate(BOOKING_COLUMNS)}
-    fields = {name: _unquote(col) for name, col in raw.items()}
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    fields = {name: _unquote(F.get("_cn_raw", i)) for i, name in enumerate(BOOKING_COLUMNS)}
     date = F.try_to_date(fields["date"], "yyyy-MM-dd")
     amount = F.when(fields["amount"].rlike(AMOUNT_PATTERN),
                     fields["amount"].try_cast(T.DecimalType(18, 2)))
-    record_ok = text.rlike(RECORD_PATTERN)
+    record_ok = F.col("_cn_raw").isNotNull()
     date_ok = fields["date"].isNull() | (fields["date"].rlike(DATE_PATTERN) & date.isNotNull())
     amount_ok = fields["amount"].isNull() | amount.isNotNull()
     failed = is_data & ~(record_ok & date_ok & amount_ok)
-    return feed.select(
-        "*",
+    return feed.withColumn("_cn_raw", F.when(text.rlike(RECORD_PATTERN), raw)).select(
+        *feed.columns,
         is_data.alias("is_data"),
         failed.alias("failed"),
         fields["id"].alias("b_id"),
@@ -139,9 +138,7 @@ def loadable_bookings(feed: DataFrame) -> DataFrame:
 def _load_id_of(deliveries: DataFrame) -> tuple[int, str]:
     """The number of deliveries a run checks and a load id determined by them.
 
-    A run that stopped after writing bookings but before registering them is
-    repeated with the same deliveries, hence the same id, and finds its own
-    output in that id's partition.
+    No later load can have the same deliveries, so it gets another id.
     """
     row = deliveries.agg(
         F.count(F.lit(1)).alias("n"),
@@ -151,57 +148,92 @@ def _load_id_of(deliveries: DataFrame) -> tuple[int, str]:
     return count, f"r{count}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path: str,
-              *, load_id: str | None = None) -> str | None:
+def _write_load(feed: DataFrame, deliveries: DataFrame, load_id: str, costs_path: str, rejects_path: str) -> None:
+    """Write the bookings and rejected lines of some deliveries as the partition of one load.
+
+    The partition is written whole, so doing it again after a stop adds nothing.
+    """
+    keys = ["file_name", "loaded_at"]
+    parsed = parse_lines(feed)
+    records = parsed.where("is_data").join(deliveries.where("accepted").select(keys), keys, "left_semi")
+    rejects = parsed.where("failed").join(deliveries.where("not accepted").select(keys), keys, "left_semi")
+    _as_bookings(records).write.mode("overwrite").parquet(f"{costs_path}/load_id={load_id}")
+    rejects.select("file_name", "loaded_at", "line_no", "line").write.mode("overwrite").parquet(f"{rejects_path}/load_id={load_id}")
+
+
+def load_feed(feed: DataFrame, costs_path: str, rejects_path: str, registry_path: str) -> list[str]:
     """Append new valid deliveries to the costs table; record rejected ones.
 
-    A file name counts once across all runs: names in the registry are
-    skipped, and among the remaining deliveries of a name only the earliest is
-    checked.  Bookings and rejected lines are appended to tables partitioned by
-    ``load_id``; the registry row of every checked delivery is written last and
-    is the commit point.  A run that stopped before registering is repeated
-    under the same ``load_id`` (the streaming batch id, or one derived from the
-    deliveries), finds its earlier output by partition pruning on that id, and
-    only registers it.  Earlier loads are never scanned.  Returns the load id,
-    or None when there was nothing new.
+    A file name counts once across all runs: names in the registry are skipped,
+    and among the remaining deliveries of a name only the earliest is checked.
+    A load first notes down which deliveries it is about to load, then writes
+    their bookings and rejected lines as partitions of its own, and registers them
+    last.  A later run completes every load that was stopped in between, with the
+    same deliveries, before it starts one for what has arrived since; for that
+    ``feed`` must still hold them.  Returns the ids of the loads that this run
+    finished.
     """
     spark = feed.sparkSession
+    notes_path, finished = f"{registry_path}-started", []
+
+    def finish(load_id: str, deliveries: DataFrame) -> None:
+        _write_load(feed.join(deliveries.select("file_name", "loaded_at"), ["file_name", "loaded_at"], "left_semi"),
+                    deliveries, load_id, costs_path, rejects_path)
+        append_table(deliveries.repartition(1), registry_path)  # one file, so it appears whole or not at all
+        finished.append(load_id)
+
+    started = read_optional(spark, notes_path, REGISTRY_SCHEMA)
+    registered = read_optional(spark, registry_path, REGISTRY_SCHEMA)
+    stopped = started.select("load_id").distinct().join(registered.select("load_id"), "load_id", "left_anti").collect()
+    for row in stopped:
+        deliveries = started.where(F.col("load_id") == row["load_id"])
+        if not deliveries.join(feed, ["file_name", "loaded_at"], "left_anti").isEmpty():
+            raise ValueError(f"load {row['load_id']} was stopped and can only be completed from a feed that holds its deliveries")
+        finish(row["load_id"], deliveries)
+
     registered = read_optional(spark, registry_path, REGISTRY_SCHEMA).select("file_name")
-    fresh = feed.join(registered, "file_name", "left_anti")
-    parsed = parse_lines(fresh).persist()
-    statuses = delivery_status(parsed).where(F.col("earliest")).persist()
+    statuses = delivery_status(parse_lines(feed.join(registered, "file_name", "left_anti"))).where("earliest").persist()
     try:
-        count, derived = _load_id_of(statuses)
-        if count == 0:
-            return None
-        load_id = load_id or derived
-        this_load = F.col("load_id") == F.lit(load_id)
-        written = (
-            read_optional(spark, costs_path, LOADED_SCHEMA).where(this_load).select("file_name")
-            .unionByName(read_optional(spark, rejects_path, REJECTED_SCHEMA).where(this_load).select("file_name"))
-        )
-        todo = statuses.join(written, "file_name", "left_anti")
-        good = todo.where(~F.col("rejected")).select("file_name", "loaded_at")
-        bad = todo.where(F.col("rejected")).select("file_name", "loaded_at")
-        records = _as_bookings(
-            parsed.where(F.col("is_data")).join(good, ["file_name", "loaded_at"], "left_semi")
-        ).withColumn("load_id", F.lit(load_id))
-        records.write.partitionBy("load_id").mode("append").parquet(costs_path)
-        rejects = (
-            parsed.where(F.col("failed"))
-            .join(bad, ["file_name", "loaded_at"], "left_semi")
-            .select("file_name", "loaded_at", "line_no", "line", F.lit(load_id).alias("load_id"))
-        )
-        rejects.write.partitionBy("load_id").mode("append").parquet(rejects_path)
-        append_table(
-            statuses.select("file_name", "loaded_at", (~F.col("rejected")).alias("accepted"),
-                            F.lit(load_id).alias("load_id")),
-            registry_path,
-        )
-        return load_id
+        count, load_id = _load_id_of(statuses)
+        if count:
+            deliveries = statuses.select("file_name", "loaded_at", (~F.col("rejected")).alias("accepted"), F.lit(load_id).alias("load_id"))
+            append_table(deliveries.repartition(1), notes_path)
+            finish(load_id, deliveries)
     finally:
         statuses.unpersist()
-        parsed.unpersist()
+    return finished
+
+
+LINES_SCHEMA = T.StructType([*COST_FEED, T.StructField("batch", T.LongType())])
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("batch", T.LongType())])
+
+
+def load_feed_batch(batch: DataFrame, batch_id: int, costs_path: str, rejects_path: str, registry_path: str) -> list[int]:
+    """Take one micro-batch of feed lines into the costs table, however deliveries are spread over batches.
+
+    All lines are stored by batch.  A file belongs to the batch that brought its
+    first line, and its bookings lie in that batch's partition of the costs table.
+    That partition is written again, from all lines stored by then, whenever further
+    lines of one of its files arrive; as a rule that is only the new batch's own.  A
+    batch that is repeated after a stop writes the same rows.  Returns the batches
+    whose partitions were written.
+    """
+    spark = batch.sparkSession
+    lines_path, files_path = f"{registry_path}-lines", f"{registry_path}-files"
+    batch.select(COST_FEED.names).write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id}")
+    stored = read_optional(spark, lines_path, LINES_SCHEMA)
+    new = stored.where(F.col("batch") == batch_id).select("file_name").distinct()
+    new.write.mode("overwrite").parquet(f"{files_path}/batch={batch_id}")
+    files = read_optional(spark, files_path, FILES_SCHEMA)
+    homes = files.groupBy("file_name").agg(F.min("batch").alias("home"))
+    written = sorted(r["home"] for r in homes.join(new, "file_name", "left_semi").select("home").distinct().collect())
+    for home in written:
+        members = homes.where(F.col("home") == home).select("file_name")
+        batches = [r["batch"] for r in files.join(members, "file_name", "left_semi").select("batch").distinct().collect()]
+        lines = stored.where(F.col("batch").isin(batches)).drop("batch").join(members, "file_name", "left_semi")
+        deliveries = delivery_status(parse_lines(lines)).where("earliest").withColumn("accepted", ~F.col("rejected"))
+        _write_load(lines, deliveries, f"b{home}", costs_path, rejects_path)
+    return written
 
 
 def redeliveries(feed: DataFrame) -> DataFrame:

@@ -1,30 +1,22 @@
 """Structured Streaming jobs for the cost feed.
 
 The feed arrives as files of line rows (``file_name, line_no, line,
-loaded_at``).  Each micro-batch is handled with ``foreachBatch`` by the same
-batch logic as the nightly load (:func:`canopy.sources.feed.load_feed`), which
-makes every batch idempotent:
-
-* a file name already in the delivery registry is skipped, so a batch
-  replayed after a stop or crash loads nothing twice;
-* every row a batch appends lands in the partition ``load_id = "b<batch id>"``,
-  so a replayed batch that stopped before registering finds its own earlier
-  output there instead of producing new rows;
+loaded_at``).  Each micro-batch is handled with ``foreachBatch`` by
+:func:`canopy.sources.feed.load_feed_batch`:
+
+* the lines of a delivery may arrive in any number of batches, with stops and
+  restarts between them; a delivery is judged over all its lines that have arrived;
+* every partition of the tables is written whole, from stored lines, so a batch
+  repeated after a stop adds nothing;
 * the stream's offsets live in the checkpoint location, so a restart resumes
   after the last committed batch.
 
-Deliveries are checked whole, so the lines of one delivery must arrive in one
-micro-batch.  The file source guarantees it when a delivery lands as one file
-(files are never split across micro-batches).  Late bookings (old ``date``)
-are ordinary rows here: nothing is filtered by event time.
+Late bookings (old ``date``) are ordinary rows here: nothing is filtered by event time.
 
 The rollup job keeps a table of inclusive-total changes partitioned by
 ``version``: version -1 holds the totals of the bookings before the stream,
-and version ``n`` the credit of the bookings micro-batch ``n`` appended, for
-the ids above them only.  A batch writes nothing but its own change, so its
-cost follows the new bookings, not the size of the tree; replaying batch ``n``
-rewrites version ``n`` with the same rows.  Current totals are the per-id sum
-over all versions.
+and version ``n`` the credit of the bookings in batch ``n``'s partition of the costs
+table, for the ids above them only.  Current totals are the per-id sum over all versions.
 """
 
 from __future__ import annotations
@@ -32,11 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from canopy.operators.measures import TOTAL_TYPE, credit_totals
-from canopy.sources.feed import LOADED_SCHEMA, load_feed
-from canopy.sources.store import read_optional
+from canopy.sources.feed import LOADED_SCHEMA, load_feed_batch
+from canopy.sources.store import read_optional, table_exists
 from canopy.sources.tables import COST_FEED
 
 BASE_VERSION = -1
@@ -50,10 +41,6 @@ def read_feed_stream(spark: SparkSession, pattern: str, *, files_per_batch: int
     return reader.parquet(pattern)
 
 
-def _batch_load_id(batch_id: int) -> str:
-    return f"b{batch_id}"
-
-
 def start_feed_ingest(feed_stream: DataFrame, *, costs_path: str, rejects_path: str,
                       registry_path: str, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
@@ -64,7 +51,7 @@ def start_feed_ingest(feed_stream: DataFrame, *, costs_path: str, rejects_path:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_feed(batch, costs_path, rejects_path, registry_path, load_id=_batch_load_id(batch_id))
+        load_feed_batch(batch, batch_id, costs_path, rejects_path, registry_path)
 
     writer = feed_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
@@ -72,22 +59,15 @@ def start_feed_ingest(feed_stream: DataFrame, *, costs_path: str, rejects_path:
     return writer.start()
 
 
-def _changes(spark: SparkSession, totals_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("id string, total decimal(28,2), version int").parquet(totals_path)
-    except AnalysisException:
-        return None
-
-
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """Current inclusive totals ``(id, total)``: the per-id sum of all published changes.
 
     NULL changes (only NULL amounts credited) keep a total NULL until a real
     amount arrives, exactly as one sum over all bookings would.
     """
-    changes = _changes(spark, totals_path)
-    if changes is None:
+    if not table_exists(spark, totals_path):
         raise RuntimeError(f"no totals published under {totals_path}")
+    changes = spark.read.schema("id string, total decimal(28,2), version int").parquet(totals_path)
     return changes.groupBy("id").agg(F.sum("total").cast(TOTAL_TYPE).alias("total"))
 
 
@@ -99,21 +79,20 @@ def start_node_totals(feed_stream: DataFrame, *, costs: DataFrame, paths: DataFr
 
     ``costs`` are the bookings before the feed and ``paths`` the cost-center
     path table.  Version -1 credits ``costs``; each micro-batch loads its
-    deliveries like :func:`start_feed_ingest` and publishes the credit of the
-    rows it appended as its own version.  :func:`latest_totals` reads the
+    lines like :func:`start_feed_ingest` and publishes the credit of the
+    partitions it wrote, each as a version.  :func:`latest_totals` reads the
     current figures.
     """
     spark = feed_stream.sparkSession
     paths = paths.select("id", "hierarchy")
-    if _changes(spark, totals_path) is None:
-        credit_totals(costs, paths).write.parquet(f"{totals_path}/version={BASE_VERSION}")
+    base = f"{totals_path}/version={BASE_VERSION}"
+    if not table_exists(spark, f"{base}/_SUCCESS"):  # Spark adds this file when all rows are written
+        credit_totals(costs, paths).write.mode("overwrite").parquet(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = _batch_load_id(batch_id)
-        load_feed(batch, costs_path, rejects_path, registry_path, load_id=load_id)
-        added = read_optional(spark, costs_path, LOADED_SCHEMA).where(F.col("load_id") == F.lit(load_id))
-        # Rewriting this batch's own partition keeps a replayed batch from counting twice.
-        credit_totals(added, paths).write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
+        for home in load_feed_batch(batch, batch_id, costs_path, rejects_path, registry_path):
+            held = read_optional(spark, costs_path, LOADED_SCHEMA).where(F.col("load_id") == f"b{home}")
+            credit_totals(held, paths).write.mode("overwrite").parquet(f"{totals_path}/version={home}")
 
     writer = feed_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(

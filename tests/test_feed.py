@@ -6,6 +6,7 @@ import datetime
 import decimal
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from canopy.sources import feed
@@ -45,8 +46,8 @@ def test_rerun_loads_nothing_twice(spark, scratch):
     second = feed.load_feed(frame, costs, rejects, registry)
     table = read_optional(spark, costs, feed.LOADED_SCHEMA)
     assert {(r["file_name"], r["line_no"]) for r in table.collect()} == feed_rows.EXPECTED_LOADED
-    assert second is None
-    assert table.where(F.col("load_id") == first).count() == len(feed_rows.EXPECTED_LOADED)
+    assert second == []
+    assert table.where(F.col("load_id").isin(first)).count() == len(feed_rows.EXPECTED_LOADED)
     rejected = read_optional(spark, rejects, feed.REJECTED_SCHEMA).collect()
     assert {(r["file_name"], r["line_no"]) for r in rejected} == feed_rows.EXPECTED_FAILING
 
@@ -62,17 +63,47 @@ def test_later_copy_of_loaded_file_is_ignored(spark, scratch):
     assert "N99" not in ids
 
 
-def test_stopped_run_is_completed_not_repeated(spark, scratch):
-    """A run that wrote its bookings but not its registry rows is finished by the next run."""
-    target = os.path.join(scratch, "feed-stopped")
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+def stop_at(monkeypatch, call: int):
+    """Let the loader's ``call``-th append to its registry tables fail."""
+    append, calls = feed.append_table, []
+
+    def failing(df, path):
+        calls.append(path)
+        if len(calls) == call:
+            raise Stopped
+        append(df, path)
+
+    monkeypatch.setattr(feed, "append_table", failing)
+
+
+@pytest.mark.parametrize("call", [1, 2])
+def test_stopped_load_is_completed_when_more_has_arrived(spark, scratch, monkeypatch, call):
+    target = os.path.join(scratch, f"feed-stopped-{call}")
     costs, rejects, registry = (os.path.join(target, n) for n in ("costs", "rejects", "registry"))
-    frame = feed_rows.feed_frame(spark)
-    first = feed.load_feed(frame, costs, rejects, os.path.join(target, "registry-lost"))
-    again = feed.load_feed(frame, costs, rejects, registry)
-    assert again == first
-    table = read_optional(spark, costs, feed.LOADED_SCHEMA)
-    assert table.count() == len(feed_rows.EXPECTED_LOADED)
-    assert read_optional(spark, registry, feed.REGISTRY_SCHEMA).count() == 7
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, call)
+        feed.load_feed(feed_rows.feed_frame(spark), costs, rejects, registry)
+    later = [*feed_rows.DELIVERIES, ("f9.csv", feed_rows.at(21), [feed_rows.HEADER, "N90,2025-07-20,1,A,new"])]
+    feed.load_feed(feed_rows.feed_frame(spark, later), costs, rejects, registry)
+    loaded = sorted((r["file_name"], r["line_no"]) for r in read_optional(spark, costs, feed.LOADED_SCHEMA).collect())
+    assert loaded == sorted([*feed_rows.EXPECTED_LOADED, ("f9.csv", 2)])
+    rejected = sorted((r["file_name"], r["line_no"]) for r in read_optional(spark, rejects, feed.REJECTED_SCHEMA).collect())
+    assert rejected == sorted(feed_rows.EXPECTED_FAILING)
+    assert read_optional(spark, registry, feed.REGISTRY_SCHEMA).count() == 8
+
+
+def test_stopped_load_needs_its_deliveries(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "feed-moved")
+    costs, rejects, registry = (os.path.join(target, n) for n in ("costs", "rejects", "registry"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, 2)
+        feed.load_feed(feed_rows.feed_frame(spark), costs, rejects, registry)
+    with pytest.raises(ValueError, match="stopped"):
+        feed.load_feed(feed_rows.feed_frame(spark, feed_rows.DELIVERIES[3:]), costs, rejects, registry)
 
 
 def test_nightly_refresh_rerun_changes_nothing(spark, scratch):

@@ -9,7 +9,7 @@ from canopy.operators.measures import credit_totals
 from canopy.plans.controlling import cost_center_paths
 from canopy.sources import feed
 from canopy.sources.store import read_optional
-from canopy.sources.tables import COSTS, COST_CENTERS
+from canopy.sources.tables import COSTS, COST_CENTERS, COST_FEED
 from canopy.streaming import latest_totals, read_feed_stream, start_feed_ingest, start_node_totals
 
 import feed_rows
@@ -47,10 +47,47 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     t = _tables(os.path.join(scratch, "replay"))
     frame = feed_rows.feed_frame(spark)
     for _ in range(2):
-        feed.load_feed(frame, t["costs"], t["rejects"], t["registry"], load_id="b0")
+        feed.load_feed_batch(frame, 0, t["costs"], t["rejects"], t["registry"])
     assert read_optional(spark, t["costs"], feed.LOADED_SCHEMA).count() == len(feed_rows.EXPECTED_LOADED)
 
 
+def test_deliveries_spread_over_batches(spark, scratch):
+    """Lines arrive one file row at a time in any order; later lines can still reject a delivery."""
+    t = _tables(os.path.join(scratch, "spread"))
+    rows = feed_rows.feed_rows()
+    for batch_id, part in enumerate((rows[1::3], rows[0::3], rows[2::3])):
+        frame = spark.createDataFrame(part, COST_FEED)
+        feed.load_feed_batch(frame, batch_id, t["costs"], t["rejects"], t["registry"])
+    loaded = [(r["file_name"], r["line_no"]) for r in read_optional(spark, t["costs"], feed.LOADED_SCHEMA).collect()]
+    assert sorted(loaded) == sorted(feed_rows.EXPECTED_LOADED)
+    rejected = [(r["file_name"], r["line_no"]) for r in read_optional(spark, t["rejects"], feed.REJECTED_SCHEMA).collect()]
+    assert sorted(rejected) == sorted(feed_rows.EXPECTED_FAILING)
+
+
+def test_starting_totals_are_completed_after_a_stop(spark, scratch):
+    src = os.path.join(scratch, "base-src")
+    t = _tables(os.path.join(scratch, "base-out"))
+    _write_deliveries(spark, src, feed_rows.DELIVERIES[:1])
+    rows = spark.createDataFrame([("R", "r", None), ("A", "a", "R"), ("B", "b", "R")], COST_CENTERS)
+    costs = spark.createDataFrame([("old", None, decimal.Decimal("100.00"), "A", None)], COSTS)
+    os.makedirs(os.path.join(t["totals"], "version=-1"))  # what a stop while writing leaves behind
+    start_node_totals(read_feed_stream(spark, os.path.join(src, "cost_feed*.parquet")), costs=costs, paths=cost_center_paths(rows),
+                      costs_path=t["costs"], rejects_path=t["rejects"], registry_path=t["registry"],
+                      totals_path=t["totals"], checkpoint=t["progress"]).awaitTermination()
+    assert {r["id"]: r["total"] for r in latest_totals(spark, t["totals"]).collect()}["R"] == decimal.Decimal("107.50")
+
+
+def test_neighbouring_tables_are_not_streamed(spark, scratch):
+    from canopy.plans import streaming_jobs
+
+    folder = os.path.join(scratch, "neighbours")
+    feed_rows.feed_frame(spark).write.parquet(os.path.join(folder, "cost_feed.parquet"))
+    old = [("old.csv", feed_rows.at(1), [feed_rows.HEADER, "N1,2025-06-30,1,A,old"])]
+    feed_rows.feed_frame(spark, old).write.parquet(os.path.join(folder, "cost_feed_old.parquet"))
+    found = streaming_jobs.stream_cost_feed_to_costs(spark, folder, os.path.join(scratch, "neighbours-out")).collect()
+    assert {(r["file_name"], r["line_no"]) for r in found} == feed_rows.EXPECTED_LOADED
+
+
 def test_streaming_totals_equal_batch_totals(spark, scratch):
     src = os.path.join(scratch, "totals-src")
     t = _tables(os.path.join(scratch, "totals-out"))
