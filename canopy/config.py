@@ -21,19 +21,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, wiring ``spark.checkpoint.dir`` in if needed.
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which needs a
-    folder every executor can reach.  The folder is taken from the session; the
-    library never invents a machine-local one.
+    folder every executor can reach.  The folder is taken from the session;
+    without one it lies in the folder for job output.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = _conf(spark, CHECKPOINT_CONF)
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(_conf(spark, CHECKPOINT_CONF) or f"{warehouse_root(spark)}/checkpoints")
     return sc.getCheckpointDir()
 
 

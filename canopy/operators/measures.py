@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canopy.config import broadcast_limit
 from canopy.functions.paths import path_contains, path_depth, path_last, strictly_below
 
 TOTAL_TYPE = "decimal(28,2)"
@@ -164,7 +165,7 @@ def facts_with_paths(facts: DataFrame, paths: DataFrame, *, node_col: str = "cos
     """Each fact joined to every path ending at its node, with depth, division and department.
 
     This is the one place whole fact rows meet the path table.  The path side
-    is usually small enough to broadcast (its Parquet size is known).  When it
+    is usually small enough to broadcast, judged by its measured size.  When it
     is not, a node booked more than ``hot_rows`` times would put all of its
     facts into one join task: such nodes get their facts spread over several
     salt values and their path rows repeated once per salt, so each task gets
@@ -178,6 +179,9 @@ def facts_with_paths(facts: DataFrame, paths: DataFrame, *, node_col: str = "cos
         F.get(path_col, 2).alias("department"),
     )
     out = [*[facts[c] for c in facts.columns], "hierarchy", "depth", "division", "department"]
+    size = p.agg(F.sum(F.aggregate("hierarchy", F.lit(64), lambda total, x: total + 16 + F.octet_length(x.cast("string"))))).first()[0] or 0
+    if size <= broadcast_limit(facts.sparkSession):
+        return facts.join(F.broadcast(p), facts[node_col] == p["_cn_pid"], "inner").select(*out)
     hot = _hot_nodes(facts, node_col, hot_rows)
     if hot is None:
         return facts.join(p, facts[node_col] == p["_cn_pid"], "inner").select(*out)

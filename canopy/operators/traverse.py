@@ -53,6 +53,8 @@ _SALT = "_cn_salt"
 _LSALT = "_cn_lsalt"
 _BUCKETS = "_cn_buckets"
 _HEAD = "_cn_head"
+_FROM = "_cn_from"
+_TO = "_cn_to"
 
 # Rows per parent above which a parent's children are spread over buckets.
 DEFAULT_HOT_FANOUT = 200_000
@@ -71,7 +73,7 @@ def walk_chains(
     *,
     id_col: str,
     parent_col: str,
-    start: Column,
+    start: Column | str,
     carry: Sequence[str] = (),
     path_col: str = "hierarchy",
     prepend_start_parent: bool = False,
@@ -79,6 +81,7 @@ def walk_chains(
     method: str = "join",
     max_level: int = 10_000,
     folder: str | None = None,
+    period: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Return one row per chain of ``rows`` that begins at a row matching ``start``.
 
@@ -87,6 +90,10 @@ def walk_chains(
     With ``prepend_start_parent`` the first row's parent (when not NULL) is put
     in front of the path, which shows a subtree one level above its anchor.
 
+    ``period`` names the columns with the first and the last day on which a row is
+    valid.  Then only rows that are all valid on some common day form a chain, and the
+    output gets the first and last such day in columns of the same names.
+
     ``method="join"`` (the default) runs the round loop described above; its
     jobs run while it is called and the returned DataFrame reads the stored
     rounds, from a new folder under the checkpoint folder or from ``folder``.  ``method="recursive_sql"`` returns a lazy Spark SQL
@@ -95,7 +102,7 @@ def walk_chains(
     ``spark.sql.cteRecursionRowLimit`` and by ``max_level`` levels, and a cycle
     fails the query through ``raise_error`` when it runs.
     """
-    if method == "recursive_sql":
+    if method == "recursive_sql" and period is None:
         return _walk_sql(rows, id_col=id_col, parent_col=parent_col, start=start, carry=carry,
                          path_col=path_col, prepend_start_parent=prepend_start_parent, max_level=max_level)
     if method != "join":
@@ -106,8 +113,9 @@ def walk_chains(
     carried = [F.col(c).alias(_carry_name(i)) for i, c in enumerate(carry)]
     carry_cols = [_carry_name(i) for i in range(len(carry))]
 
+    span = [F.col(c).alias(n) for c, n in zip(period or (), (_FROM, _TO))]
     edges = rows.where(F.col(parent_col).isNotNull()).select(
-        F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT), *carried
+        F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT), *carried, *span
     )
     hot = _hot_parents(edges, hot_fanout)
     if hot is not None:
@@ -120,17 +128,20 @@ def walk_chains(
         ).drop(_BUCKETS)
 
     seed_cols = [F.col(id_col).alias(_ID), *carried, F.array(F.col(id_col)).alias(_PATH),
-                 F.lit(False).alias(_CYCLE)]
+                 F.lit(False).alias(_CYCLE), *span]
     if prepend_start_parent:
         seed_cols.append(F.col(parent_col).alias(_HEAD))
 
     id_type = rows.schema[id_col].dataType
     limit = broadcast_limit(spark)
-    advance = _Advance(edges, hot, carry_cols, prepend_start_parent)
+    advance = _Advance(edges, hot, carry_cols, prepend_start_parent, dated=period is not None)
+    seed = rows.where(start).select(*seed_cols)
+    if period is not None:
+        seed = seed.where(F.col(_FROM) <= F.col(_TO))
     # The start rows are stored first, so the first join, like every later one, is planned
     # from a measured frontier size.
     depth = 1
-    level, stats = _materialize(rows.where(start).select(*seed_cols), id_type, depth=depth, path=f"{folder}/round={depth}")
+    level, stats = _materialize(seed, id_type, depth=depth, path=f"{folder}/round={depth}")
     while stats["rows"]:
         depth += 1
         level, stats = _materialize(advance(level, broadcast=0 <= stats["bytes"] <= limit), id_type,
@@ -146,6 +157,7 @@ def walk_chains(
         F.col(_ID).alias(id_col),
         *[F.col(_carry_name(i)).alias(c) for i, c in enumerate(carry)],
         path.alias(path_col),
+        *[F.col(n).alias(c) for c, n in zip(period or (), (_FROM, _TO))],
     )
 
 
@@ -242,13 +254,16 @@ class _Advance:
     """
 
     def __init__(self, edges: DataFrame, hot: DataFrame | None, carry_cols: list[str],
-                 prepend_start_parent: bool) -> None:
+                 prepend_start_parent: bool, dated: bool = False) -> None:
         self.edges = edges
         self.hot = hot
         self.keep = [F.col(_ID).alias(_KEY), F.col(_PATH).alias("_cn_prefix")]
         if prepend_start_parent:
             self.keep.append(F.col(_HEAD))
         self.cond = F.col(_KEY) == F.col(_PARENT)
+        if dated:
+            self.keep += [F.col(_FROM).alias("_cn_above_from"), F.col(_TO).alias("_cn_above_to")]
+            self.cond = self.cond & (F.greatest("_cn_above_from", _FROM) <= F.least("_cn_above_to", _TO))
         if hot is not None:
             self.salt = F.explode(F.sequence(F.lit(0).cast("long"),
                                              F.coalesce(F.col(_BUCKETS), F.lit(1)).cast("long") - 1))
@@ -256,6 +271,8 @@ class _Advance:
         repeats = F.coalesce(F.array_contains(F.col("_cn_prefix"), F.col(_ID)), F.lit(False))
         self.out = [F.col(_ID), *[F.col(c) for c in carry_cols],
                     F.array_append(F.col("_cn_prefix"), F.col(_ID)).alias(_PATH), repeats.alias(_CYCLE)]
+        if dated:
+            self.out += [F.greatest("_cn_above_from", _FROM).alias(_FROM), F.least("_cn_above_to", _TO).alias(_TO)]
         if prepend_start_parent:
             self.out.append(F.col(_HEAD))
 

@@ -14,18 +14,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from canopy.config import ensure_checkpoint_dir
-from canopy.operators.paths import reachable_ids
 from canopy.operators.traverse import observed_metrics
 
 
-def unreachable_rows(rows: DataFrame, paths: DataFrame, *, id_col: str, parent_col: str,
-                     path_col: str) -> DataFrame:
-    """Rows that end no chain from a root: their parent is set but ends no path.
+def unreachable_rows(rows: DataFrame, reached: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
+    """Rows that end no chain from a root: their parent is set but ends no chain itself.
 
-    A row extends a chain exactly when its parent ends one, so an anti-join
-    against the distinct reachable ids decides every row; repeats are kept.
+    ``reached`` has the column ``id``: every id that ends a chain, repeats allowed.  A
+    row extends a chain exactly when its parent ends one, so an anti-join decides
+    every row; repeated rows are kept.
     """
-    reach = reachable_ids(paths, path_col=path_col, out_col="_cn_rid")
+    reach = reached.select(F.col("id").alias("_cn_rid")).distinct()
     return rows.where(F.col(parent_col).isNotNull()).join(
         reach, F.col(parent_col) == F.col("_cn_rid"), "left_anti"
     )

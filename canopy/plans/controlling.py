@@ -1,7 +1,8 @@
 """Cost-center jobs: paths, subtree reports, rollups, exports and data checks.
 
 Each job takes a SparkSession and the folder holding the ``cost_centers`` and
-``costs`` tables and returns a DataFrame.  Jobs that store tables also take
+``costs`` tables and returns a DataFrame.  Reports on paths also take ``paths``, the
+table that ``bootstrap_cost_center_paths`` stored, and then follow no parent links again.  Jobs that store tables also take
 the target folder; when it is not given they write to a fresh folder under the
 session's warehouse root.
 
@@ -26,8 +27,9 @@ from canopy.functions.paths import (
     require_json_paths,
 )
 from canopy.operators import measures, paths as P, validation
+from canopy.operators.descend import carry_down
 from canopy.operators.levels import flatten_levels
-from canopy.operators.traverse import walk_chains
+from canopy.operators.traverse import walk_chains, walked
 from canopy.sources.store import replace_table
 from canopy.sources.tables import read_table
 
@@ -37,10 +39,12 @@ DEPARTMENT_DEPTH = 3
 
 # ---------------------------------------------------------------- path building
 
+COST_CENTER_TREE = {"id_col": "id", "parent_col": "parentid", "start": "parentid is null", "carry": ["name"], "path_col": "hierarchy"}
+
+
 def cost_center_paths(rows: DataFrame) -> DataFrame:
     """Root-to-node paths of every chain from a NULL-parent row; fails on a cycle."""
-    return walk_chains(rows, id_col="id", parent_col="parentid", start=F.col("parentid").isNull(),
-                       carry=["name"], path_col="hierarchy")
+    return walk_chains(rows, **COST_CENTER_TREE)
 
 
 def anchored_paths(rows: DataFrame, anchor: str, *, with_parent: bool = False) -> DataFrame:
@@ -57,8 +61,8 @@ def _costs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "costs")
 
 
-def _paths(spark: SparkSession, folder: str) -> DataFrame:
-    return cost_center_paths(_rows(spark, folder))
+def _paths(spark: SparkSession, folder: str, stored: DataFrame | None) -> DataFrame:
+    return cost_center_paths(_rows(spark, folder)) if stored is None else stored
 
 
 def bootstrap_cost_center_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -67,8 +71,13 @@ def bootstrap_cost_center_paths(spark: SparkSession, folder: str, target: str |
     Both tables are replaced under ``target``; the stored path table is returned.
     A cycle reached from a root fails the walk before anything is written.
     """
-    target = target or fresh_folder(spark, "bootstrap")
-    stored = replace_table(_paths(spark, folder), f"{target}/cost_center_paths")
+    return store_paths(_rows(spark, folder), target or fresh_folder(spark, "bootstrap"))
+
+
+def store_paths(rows: DataFrame, target: str) -> DataFrame:
+    """Store the path table of cost-center rows and the level table built from it; return the paths."""
+    with walked(rows, **COST_CENTER_TREE) as paths:
+        stored = replace_table(paths, f"{target}/cost_center_paths")
     replace_table(flatten_levels(stored), f"{target}/cost_center_levels")
     return stored
 
@@ -98,66 +107,66 @@ def recursive_subtree_listing(spark: SparkSession, folder: str, node: str = "D50
 
 # ---------------------------------------------------------------- path queries
 
-def max_depth(spark: SparkSession, folder: str) -> DataFrame:
+def max_depth(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """One row: the longest root-to-node path, the root counting as 1; NULL without paths."""
-    return P.max_depth(_paths(spark, folder))
+    return P.max_depth(_paths(spark, folder, paths))
 
 
-def cost_center_lookup_by_name(spark: SparkSession, folder: str, name: str = "Management") -> DataFrame:
+def cost_center_lookup_by_name(spark: SparkSession, folder: str, name: str = "Management", paths: DataFrame | None = None) -> DataFrame:
     """Stored paths of the cost centers whose name equals ``name`` exactly."""
-    return _paths(spark, folder).where(F.col("name") == F.lit(name))
+    return _paths(spark, folder, paths).where(F.col("name") == F.lit(name))
 
 
-def ancestors_of_named_node(spark: SparkSession, folder: str, name: str = "Electricity") -> DataFrame:
+def ancestors_of_named_node(spark: SparkSession, folder: str, name: str = "Electricity", paths: DataFrame | None = None) -> DataFrame:
     """Every element of the paths of cost centers named ``name``, with 0-based positions."""
-    named = _paths(spark, folder).where(F.col("name") == F.lit(name))
+    named = _paths(spark, folder, paths).where(F.col("name") == F.lit(name))
     return P.path_elements(named, ["id", "name"])
 
 
-def subtree_inclusive(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def subtree_inclusive(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """``node`` and everything below it, by path membership (no recursion)."""
-    return P.subtree(_paths(spark, folder), node).select("id", "name")
+    return P.subtree(_paths(spark, folder, paths), node).select("id", "name")
 
 
-def subtree_strict(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def subtree_strict(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """Everything below ``node``, without ``node`` itself, by path position."""
-    return P.subtree(_paths(spark, folder), node, include_self=False).select("id", "name")
+    return P.subtree(_paths(spark, folder, paths), node, include_self=False).select("id", "name")
 
 
-def depth_below_node(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def depth_below_node(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """For each path through ``node``: its 0-based position and how far the path's node lies below it."""
-    return P.depth_below(_paths(spark, folder), node)
+    return P.depth_below(_paths(spark, folder, paths), node)
 
 
-def subtree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def subtree_sizes(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """For every id on some path: the number of paths through it, its own included."""
-    return P.subtree_sizes(_paths(spark, folder))
+    return P.subtree_sizes(_paths(spark, folder, paths))
 
 
-def ancestor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def ancestor_pairs(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Closure table: each path's node with every element of its path and both depths."""
-    return P.ancestor_pairs(_paths(spark, folder), id_col="id")
+    return P.ancestor_pairs(_paths(spark, folder, paths), id_col="id")
 
 
-def path_strings(spark: SparkSession, folder: str) -> DataFrame:
+def path_strings(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Paths as readable text, ids from the root down joined by '/'."""
-    return _paths(spark, folder).select("id", path_text("hierarchy", "/").alias("path_text"))
+    return _paths(spark, folder, paths).select("id", path_text("hierarchy", "/").alias("path_text"))
 
 
-def paths_as_json_text(spark: SparkSession, folder: str) -> DataFrame:
+def paths_as_json_text(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Paths as compact JSON array text for tools that exchange paths as text."""
-    return _paths(spark, folder).select("id", "name", path_to_json("hierarchy").alias("path_json"))
+    return _paths(spark, folder, paths).select("id", "name", path_to_json("hierarchy").alias("path_json"))
 
 
-def paths_from_json_text(spark: SparkSession, folder: str) -> DataFrame:
+def paths_from_json_text(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Parse JSON path text back into arrays; the input is the JSON export of the path table."""
-    text = require_json_paths(paths_as_json_text(spark, folder), "path_json")
+    text = require_json_paths(paths_as_json_text(spark, folder, paths), "path_json")
     return text.select("id", "name", path_from_json("path_json").alias("hierarchy"))
 
 
-def ancestor_at_levels(spark: SparkSession, folder: str) -> DataFrame:
+def ancestor_at_levels(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Each path's depth with its depth-2 (division) and depth-3 (department) ancestors."""
-    return _paths(spark, folder).select(
+    return _paths(spark, folder, paths).select(
         "id",
         path_depth("hierarchy").alias("depth"),
         path_element("hierarchy", DIVISION_DEPTH).alias("division"),
@@ -165,80 +174,80 @@ def ancestor_at_levels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nodes_per_depth(spark: SparkSession, folder: str) -> DataFrame:
+def nodes_per_depth(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Number of paths ending at each depth."""
-    return P.depth_counts(_paths(spark, folder))
+    return P.depth_counts(_paths(spark, folder, paths))
 
 
-def leaf_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
+def leaf_cost_centers(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Paths whose node is no row's parent, with their depth."""
     rows = _rows(spark, folder)
-    return P.leaves(cost_center_paths(rows), rows).select(
+    return P.leaves(_paths(spark, folder, paths), rows).select(
         "id", "name", path_depth("hierarchy").alias("depth")
     )
 
 
-def export_level_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def export_level_table(spark: SparkSession, folder: str, target: str | None = None, paths: DataFrame | None = None) -> DataFrame:
     """Flatten the paths into level columns and replace the target table with them."""
     target = target or f"{fresh_folder(spark, 'levels')}/cost_center_levels"
-    return replace_table(flatten_levels(_paths(spark, folder)), target)
+    return replace_table(flatten_levels(_paths(spark, folder, paths)), target)
 
 
-def flatten_levels_fixed_depth(spark: SparkSession, folder: str, depth: int = 24) -> DataFrame:
+def flatten_levels_fixed_depth(spark: SparkSession, folder: str, depth: int = 24, paths: DataFrame | None = None) -> DataFrame:
     """Level table with exactly ``depth`` level columns; a longer path fails the job."""
-    return flatten_levels(_paths(spark, folder), depth=depth)
+    return flatten_levels(_paths(spark, folder, paths), depth=depth)
 
 
 # ---------------------------------------------------------------- measures
 
-def node_inclusive_totals(spark: SparkSession, folder: str) -> DataFrame:
+def node_inclusive_totals(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Entry query: the total booked on each reachable cost center and everything below it."""
-    return measures.credit_totals(_costs(spark, folder), _paths(spark, folder))
+    return measures.credit_totals(_costs(spark, folder), _paths(spark, folder, paths))
 
 
-def monthly_node_totals(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_node_totals(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Inclusive totals per reachable cost center and booking month (first day of the month).
 
     Bookings are summed per (cost center, month) before they meet the paths,
     so the month split adds groups, not fact rows, to the explode.
     """
     costs = _costs(spark, folder).withColumn("month", F.trunc("date", "month"))
-    return measures.credit_totals(costs, _paths(spark, folder), by=["month"])
+    return measures.credit_totals(costs, _paths(spark, folder, paths), by=["month"])
 
 
-def strict_totals_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
+def strict_totals_all_nodes(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Per id, the total booked strictly below it (its own bookings left out)."""
-    return measures.credit_totals(_costs(spark, folder), _paths(spark, folder), scope="strict")
+    return measures.credit_totals(_costs(spark, folder), _paths(spark, folder, paths), scope="strict")
 
 
-def node_total_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def node_total_breakdown(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Own, strict and inclusive totals side by side for every id on some path."""
-    return measures.node_total_breakdown(_costs(spark, folder), _paths(spark, folder))
+    return measures.node_total_breakdown(_costs(spark, folder), _paths(spark, folder, paths))
 
 
-def facts_under(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def facts_under(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """Bookings made strictly below ``node``, once per path that reaches them."""
-    return measures.facts_under(_costs(spark, folder), _paths(spark, folder), node)
+    return measures.facts_under(_costs(spark, folder), _paths(spark, folder, paths), node)
 
 
-def sum_under(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def sum_under(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """One row: the total booked strictly below ``node``; NULL when nothing is."""
-    return measures.sum_under(_costs(spark, folder), _paths(spark, folder), node)
+    return measures.sum_under(_costs(spark, folder), _paths(spark, folder, paths), node)
 
 
-def rollup_for_node(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def rollup_for_node(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """The inclusive total of ``node``; no row when nothing is credited to it."""
-    return measures.rollup_for_node(_costs(spark, folder), _paths(spark, folder), node)
+    return measures.rollup_for_node(_costs(spark, folder), _paths(spark, folder, paths), node)
 
 
-def subtree_cost_summary(spark: SparkSession, folder: str, node: str = "D500") -> DataFrame:
+def subtree_cost_summary(spark: SparkSession, folder: str, node: str = "D500", paths: DataFrame | None = None) -> DataFrame:
     """One row for ``node``: paths through it, bookings below it, strict and inclusive totals."""
-    return measures.subtree_summary(_costs(spark, folder), _paths(spark, folder), node)
+    return measures.subtree_summary(_costs(spark, folder), _paths(spark, folder, paths), node)
 
 
-def division_totals(spark: SparkSession, folder: str) -> DataFrame:
+def division_totals(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Inclusive totals of every depth-2 node, named after its depth-2 path."""
-    paths = _paths(spark, folder)
+    paths = _paths(spark, folder, paths)
     divisions = paths.select(path_element("hierarchy", DIVISION_DEPTH).alias("id")).where(
         F.col("id").isNotNull()).distinct()
     names = paths.where(path_depth("hierarchy") == DIVISION_DEPTH).groupBy("id").agg(
@@ -247,33 +256,33 @@ def division_totals(spark: SparkSession, folder: str) -> DataFrame:
     return divisions.join(names, "id", "left").join(totals, "id", "left").select("id", "name", "total")
 
 
-def totals_for_named_nodes(spark: SparkSession, folder: str, name: str = "Management") -> DataFrame:
+def totals_for_named_nodes(spark: SparkSession, folder: str, name: str = "Management", paths: DataFrame | None = None) -> DataFrame:
     """Inclusive totals of the distinct ids whose paths carry ``name``."""
-    paths = _paths(spark, folder)
+    paths = _paths(spark, folder, paths)
     named = paths.where(F.col("name") == F.lit(name)).select("id").distinct()
     totals = measures.credit_totals(_costs(spark, folder), paths)
     return named.join(totals, "id", "left").select("id", "total")
 
 
-def costs_with_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def costs_with_paths(spark: SparkSession, folder: str, target: str | None = None, paths: DataFrame | None = None) -> DataFrame:
     """BI fact table: bookings with their cost center's path, depth, division and department.
 
     The enriched table is written to ``target`` and returned as stored.
     """
     target = target or f"{fresh_folder(spark, 'facts')}/costs_with_paths"
-    enriched = measures.facts_with_paths(_costs(spark, folder), _paths(spark, folder))
+    enriched = measures.facts_with_paths(_costs(spark, folder), _paths(spark, folder, paths))
     return replace_table(enriched, target)
 
 
-def totals_by_division_department(spark: SparkSession, folder: str) -> DataFrame:
+def totals_by_division_department(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Bookings and totals per (division, department) ancestor pair."""
-    return measures.totals_by_levels(_costs(spark, folder), _paths(spark, folder))
+    return measures.totals_by_levels(_costs(spark, folder), _paths(spark, folder, paths))
 
 
-def levels_with_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def levels_with_totals(spark: SparkSession, folder: str, target: str | None = None, paths: DataFrame | None = None) -> DataFrame:
     """Level table with each node's inclusive total; replaces the target table."""
     target = target or f"{fresh_folder(spark, 'levels')}/cost_center_levels_with_totals"
-    paths = _paths(spark, folder)
+    paths = _paths(spark, folder, paths)
     totals = measures.credit_totals(_costs(spark, folder), paths)
     levels = flatten_levels(paths)
     return replace_table(levels.join(totals, "id", "left"), target)
@@ -284,13 +293,13 @@ def levels_with_totals(spark: SparkSession, folder: str, target: str | None = No
 def unreachable_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Cost-center rows no chain from a root reaches; path reports leave them out."""
     rows = _rows(spark, folder)
-    return validation.unreachable_rows(rows, cost_center_paths(rows), id_col="id",
-                                       parent_col="parentid", path_col="hierarchy")
+    reached = carry_down(rows, id_col="id", parent_col="parentid", start=F.col("parentid").isNull(), per_top=False)
+    return validation.unreachable_rows(rows, reached, id_col="id", parent_col="parentid")
 
 
-def bookings_on_unknown_cost_centers(spark: SparkSession, folder: str) -> DataFrame:
+def bookings_on_unknown_cost_centers(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Bookings whose cost center is NULL or ends no path (compared exactly)."""
-    known = P.reachable_ids(_paths(spark, folder), out_col="_cn_known")
+    known = P.reachable_ids(_paths(spark, folder, paths), out_col="_cn_known")
     costs = _costs(spark, folder)
     return costs.join(known, costs["costcenterid"] == known["_cn_known"], "left_anti")
 

@@ -72,6 +72,12 @@ def nightly_refresh(spark: SparkSession, cost_centers: DataFrame, feed: DataFram
     return replace_table(credit_totals(bookings, paths), f"{target}/node_totals")
 
 
+def nightly(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The nightly refresh on the tables that a set-up job stored under ``target``, by default ``folder``."""
+    target = target or folder
+    return nightly_refresh(spark, read_table(spark, folder, "cost_centers"), read_table(spark, folder, "cost_feed"), f"{target}/costs", target)
+
+
 def feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings of the feed that a load would accept, without writing anything."""
     return feed_ops.loadable_bookings(read_table(spark, folder, "cost_feed"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from canopy.config import fresh_folder
 from canopy.operators import paths as P, validation
+from canopy.operators.descend import carry_down
 from canopy.operators.levels import flatten_levels
 from canopy.operators.traverse import walk_chains
 from canopy.sources.store import replace_table
@@ -93,8 +94,8 @@ def org_levels(spark: SparkSession, folder: str, target: str | None = None) -> D
 def org_unreachable_employees(spark: SparkSession, folder: str) -> DataFrame:
     """Employee rows whose manager links never reach the top."""
     rows = _rows(spark, folder)
-    return validation.unreachable_rows(rows, reporting_chains(rows), id_col="emp_id",
-                                       parent_col="manager_id", path_col="chain")
+    reached = carry_down(rows, id_col="emp_id", parent_col="manager_id", start=F.col("manager_id").isNull(), per_top=False)
+    return validation.unreachable_rows(rows, reached, id_col="emp_id", parent_col="manager_id")
 
 
 def org_manager_loops(spark: SparkSession, folder: str) -> DataFrame:

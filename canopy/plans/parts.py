@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from canopy.config import fresh_folder
 from canopy.functions.paths import path_depth, path_text
 from canopy.operators import paths as P, validation
+from canopy.operators.descend import carry_down
 from canopy.operators.levels import flatten_levels
 from canopy.operators.traverse import walk_chains
 from canopy.sources.store import replace_table
@@ -44,9 +45,13 @@ def bom_paths(spark: SparkSession, folder: str, target: str | None = None) -> Da
     return replace_table(_paths(spark, folder), target)
 
 
+def _reached(rows: DataFrame) -> DataFrame:
+    return carry_down(rows, id_col="part_id", parent_col="assembly_id", start=F.col("assembly_id").isNull(), per_top=False)
+
+
 def bom_max_depth(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the deepest product structure or lot genealogy."""
-    return P.max_depth(_paths(spark, folder))
+    return _reached(_rows(spark, folder)).agg(F.max("level").alias("max_depth"))
 
 
 def bom_explosion(spark: SparkSession, folder: str, product: str = PRODUCT) -> DataFrame:
@@ -74,17 +79,28 @@ def bom_where_used(spark: SparkSession, folder: str, part: str = STANDARD_PART)
 
 
 def bom_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Uses and distinct products per part ending at least one path.
+    """Uses and distinct products per part of some product structure.
 
-    Distinct products are counted after a (part, product) aggregation, so a
-    part used everywhere is combined map-side instead of in one task.
+    Uses are counted per (product, part) from level to level, so the work follows
+    the number of parts, not that of paths.
     """
-    per_product = _paths(spark, folder).groupBy(
-        "part_id", F.col("hierarchy")[0].alias("_cn_product")).agg(F.count(F.lit(1)).alias("_cn_uses"))
+    counted = carry_down(_rows(spark, folder), id_col="part_id", parent_col="assembly_id", start=F.col("assembly_id").isNull())
+    per_product = counted.groupBy(F.col("id").alias("part_id"), "top").agg(F.sum("amount").alias("_cn_uses"))
     return per_product.groupBy("part_id").agg(
         F.sum("_cn_uses").cast("long").alias("uses"), F.count(F.lit(1)).alias("products"))
 
 
+def bom_quantity_explosion(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each part one unit of each product takes, over all its uses.
+
+    A product's own rows only name it, and a part that is listed twice in an assembly adds up.
+    """
+    taken = carry_down(read_table(spark, folder, "bom_items"), id_col="part_id", parent_col="assembly_id",
+                       start=F.col("assembly_id").isNull(), factor=F.col("quantity").cast("double"))
+    return taken.where("level > 1").groupBy(F.col("top").alias("product_id"), F.col("id").alias("part_id")).agg(
+        F.sum("amount").alias("quantity"))
+
+
 def bom_levels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Level table of the parts structure; replaces the target table."""
     target = target or f"{fresh_folder(spark, 'bom')}/part_levels"
@@ -94,8 +110,7 @@ def bom_levels(spark: SparkSession, folder: str, target: str | None = None) -> D
 def bom_unreachable_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Link rows no product structure reaches (unknown assemblies, loops and below)."""
     rows = _rows(spark, folder)
-    return validation.unreachable_rows(rows, structure_paths(rows), id_col="part_id",
-                                       parent_col="assembly_id", path_col="hierarchy")
+    return validation.unreachable_rows(rows, _reached(rows), id_col="part_id", parent_col="assembly_id")
 
 
 def bom_ancestor_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,12 +44,27 @@ PART_LINKS = T.StructType([
     T.StructField("assembly_id", T.StringType()),
 ])
 
+COST_CENTER_PERIODS = T.StructType([
+    *COST_CENTERS,
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
+
+BOM_ITEMS = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("assembly_id", T.StringType()),
+    T.StructField("part_id", T.StringType()),
+    T.StructField("quantity", T.DecimalType(12, 3)),
+])
+
 SCHEMAS = {
     "cost_centers": COST_CENTERS,
     "costs": COSTS,
     "cost_feed": COST_FEED,
     "employees": EMPLOYEES,
     "part_links": PART_LINKS,
+    "cost_center_periods": COST_CENTER_PERIODS,
+    "bom_items": BOM_ITEMS,
 }
 
 
@@ -68,8 +83,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load comma-separated text with one header line into a typed table.
 
-    The schema is explicit (never inferred), an empty field is NULL, and a
-    malformed value fails the read instead of turning into NULL.
+    Columns count by position, and the schema is explicit (never inferred).  An empty
+    field is NULL, a pair of double quotes an empty text.  Quoted text may hold commas,
+    line breaks and doubled quotes.  Nothing is trimmed, and a malformed record fails
+    the read instead of turning into NULL.
     """
-    return spark.read.csv(path, schema=schema, sep=",", header=True, mode="FAILFAST",
-                          encoding="UTF-8", multiLine=False)
+    # The null value is one that no field holds: Spark would otherwise read "" as NULL too.
+    return spark.read.csv(path, schema=schema, sep=",", header=True, mode="FAILFAST", encoding="UTF-8", multiLine=True,
+                          quote='"', escape='"', nullValue="\x00NULL", dateFormat="yyyy-MM-dd",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -252,5 +252,9 @@ def test_salted_fact_join_gives_same_rows(spark):
         return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
     plain = bag(measures.facts_with_paths(facts, paths))
-    salted = bag(measures.facts_with_paths(facts, paths, hot_rows=3))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a path table too large to broadcast
+    try:
+        salted = bag(measures.facts_with_paths(facts, paths, hot_rows=3))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert salted == plain and sum(plain.values()) == 30 + 10 * 2
