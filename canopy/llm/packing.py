@@ -14,8 +14,11 @@ result column are left out.
 
 from __future__ import annotations
 
+import functools
+import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECES = T.StructType([T.StructField(n, T.LongType()) for n in ("start", "length", "ids_crc32", "doc_tokens")])
+#: Texts whose new stretches are tokenised together.
+GROUP = 500
 #: A space that belongs to the white space before it rather than to a word after it.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -33,27 +38,48 @@ class Tokens(dict):
     """Token ids, as little-endian 32-bit bytes, per stretch of text from one space to the next.
 
     Byte-level BPE never joins a word to the space after it, so texts can be
-    tokenised stretch by stretch, and frequent stretches are tokenised once.
+    tokenised stretch by stretch, and each different stretch once.  New stretches are
+    tokenised together; the tokens that open with a space tell them apart again.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
 
-    def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= self.limit:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, stretches: set[str]) -> None:
+        """Remember the tokens of ``stretches``; forget the others when there are too many."""
+        if len(self) > self.limit:
             self.clear()
-        ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
-        value = self[stretch] = np.array(ids, "<u4").tobytes()
-        return value
+        new = [s for s in stretches if s not in self]
+        spaced, others = [s for s in new if s[:1] == " "], [s for s in new if s[:1] != " "]
+        self.update(zip(others, (ids.tobytes() for ids in self.encode(others))))
+        groups = [spaced[k: k + 500] for k in range(0, len(spaced), 500)]
+        for group, ids in zip(groups, self.encode(["".join(group) for group in groups])):
+            data, starts = ids.tobytes(), [*(4 * np.flatnonzero(self.opens[ids])).tolist(), None]
+            self.update(zip(group, (data[a:b] for a, b in zip(starts, starts[1:]))))
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The tokens of each text."""
+        cut = [None if "\0" in text or LOOSE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
+        self.learn(set().union(*(stretches for stretches in cut if stretches)))
+        for text, stretches in zip(texts, cut):
+            yield b"".join(map(self.__getitem__, stretches)) if stretches else self.encode([text])[0].tobytes()
+
 
-    def ids(self, text: str) -> bytes:
-        if LOOSE_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]))
+@functools.lru_cache(maxsize=1)
+def tokens_of(path: str) -> Tokens:
+    """The tokens known to this worker process, shared by all tasks that it runs."""
+    return Tokens(path)
 
 
 def cut_pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -62,11 +88,13 @@ def cut_pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens(tokenizer)
+        tokens = tokens_of(tokenizer)
         for batch in batches:
             owner, rows = [], []
-            for k, text in enumerate(batch.column("text").to_pylist()):
-                ids = tokens.ids(text or "") + end
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            groups = (tokens.ids(texts[k: k + GROUP]) for k in range(0, len(texts), GROUP))
+            for k, ids in enumerate(chain.from_iterable(groups)):
+                ids += end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at: at + 4 * length]
                     owner.append(k)
