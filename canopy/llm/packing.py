@@ -42,7 +42,7 @@ class Tokens(dict):
     tokenised together; the tokens that open with a space tell them apart again.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
@@ -57,10 +57,12 @@ class Tokens(dict):
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, stretches: set[str]) -> None:
-        """Remember the tokens of ``stretches``; forget the others when there are too many."""
+        """Remember the tokens of ``stretches``; forget all others when there are too many."""
+        new = [s for s in stretches if s not in self]
         if len(self) > self.limit:
+            again = {s: self[s] for s in stretches if s in self}  # the frequent ones, as a rule
             self.clear()
-        new = [s for s in stretches if s not in self]
+            self.update(again)
         spaced, others = [s for s in new if s[:1] == " "], [s for s in new if s[:1] != " "]
         self.update(zip(others, (ids.tobytes() for ids in self.encode(others))))
         groups = [spaced[k: k + 500] for k in range(0, len(spaced), 500)]
