@@ -6,8 +6,8 @@ the slot sees what all chunks hold and answers in the order in which it was aske
 A hash that is frequent anywhere is thus sent once per chunk, so no slot is hot, and
 what is sent grows with the corpus.
 
-Chunks and slots number twice ``spark.sql.shuffle.partitions`` each; set that so that
-a partition of the documents fits a task's memory with room to spare.
+There are as many slots as ``spark.sql.shuffle.partitions`` and twice as many chunks; set
+that so that a partition of the documents fits a task's memory with room to spare.
 """
 
 from __future__ import annotations
@@ -27,18 +27,18 @@ MESSAGE = T.StructType([T.StructField("slot", T.IntegerType()), T.StructField("c
 ANSWER = T.StructType([T.StructField("chunk", T.IntegerType()), T.StructField("slot", T.IntegerType()), T.StructField("notes", T.BinaryType())])
 
 
-def parts_of(rows: DataFrame) -> int:
-    return 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def slots_of(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_chunks(documents: DataFrame, key: str) -> DataFrame:
     """Add ``_chunk``, by the hash of ``key``, which decides where a document is worked on."""
-    return documents.withColumn("_chunk", F.pmod(F.xxhash64(F.col(key)), F.lit(parts_of(documents))).cast("int"))
+    return documents.withColumn("_chunk", F.pmod(F.xxhash64(F.col(key)), F.lit(2 * slots_of(documents))).cast("int"))
 
 
-def enough_bits(base: int, parts: int) -> int:
+def enough_bits(base: int, slots: int) -> int:
     """Hash bits to send, in whole bytes: ``base`` and more the larger the corpus is."""
-    return min(64, -(-(base + parts.bit_length()) // 8) * 8)
+    return min(64, -(-(base + slots.bit_length()) // 8) * 8)
 
 
 class Chunk:

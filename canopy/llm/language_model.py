@@ -100,8 +100,8 @@ def score_texts(documents: DataFrame, trains: Column, key: str = "doc_id", text:
     names = [f.name for f in kept]
     rows = documents.select(*(f"`{n}`" for n in names), F.col(text).alias("_text"), F.coalesce(trains, F.lit(False)).alias("_trains"))
     rows = X.in_chunks(rows, key)
-    parts = X.parts_of(documents)
-    bits = [X.enough_bits(48 if size == 1 else 40, parts) for size in range(1, order + 1)]
+    slots = X.slots_of(documents)
+    bits = [X.enough_bits(48 if size == 1 else 40, slots) for size in range(1, order + 1)]
     lead = order - 1
 
     def load(table: pa.Table) -> tuple[X.Chunk, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
@@ -119,18 +119,18 @@ def score_texts(documents: DataFrame, trains: Column, key: str = "doc_id", text:
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
         _, _, found = load(table)
-        return X.to_table([(size * parts + slot, group[0].as_py(), X.pack_keys(codes[own], bits[size]), planes(counts[own]))
-                           for size, (_, codes, _, counts) in enumerate(found) for slot, own in X.by_slot(codes, parts)], X.MESSAGE)
+        return X.to_table([(size * slots + slot, group[0].as_py(), X.pack_keys(codes[own], bits[size]), planes(counts[own]))
+                           for size, (_, codes, _, counts) in enumerate(found) for slot, own in X.by_slot(codes, slots)], X.MESSAGE)
 
     def tell(group: tuple, table: pa.Table) -> pa.Table:
-        size, asked = group[0].as_py() // parts, table.to_pylist()
+        size, asked = group[0].as_py() // slots, table.to_pylist()
         keys = [X.unpack_keys(m["keys"], bits[size]) for m in asked]
         codes, which = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(which, weights=np.concatenate([from_planes(m["notes"]) for m in asked])).astype(np.int64)
         answers = np.split(totals[which], np.cumsum([len(k) for k in keys])[:-1])
         told = [(m["chunk"], m["slot"], planes(a)) for m, a in zip(asked, answers)]
         if size == 0:
-            markers = X.cut(HashCache().hashes([START % k for k in range(lead)]), bits[0])
+            markers = X.cut(window_hashes(HashCache().hashes([START % k for k in range(lead)]), 1), bits[0])
             told.append((asked[0]["chunk"], -1, planes(np.array([(totals[~np.isin(codes, markers)] > 0).sum()]))))
         return X.to_table(told, X.ANSWER)
 

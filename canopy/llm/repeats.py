@@ -38,8 +38,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     kept = [f for f in documents.schema if f.name not in RESULT.names]
     names = [f.name for f in kept]
     rows = X.in_chunks(documents.select(*(f"`{n}`" for n in names)), key)
-    parts = X.parts_of(documents)
-    short = X.enough_bits(32, parts)
+    slots = X.slots_of(documents)
+    short = X.enough_bits(32, slots)
 
     def load(table: pa.Table) -> X.Chunk:
         return X.Chunk(table, key, utf8(table.column(text)), spaced_words, HashCache())
@@ -56,7 +56,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         often = np.bincount(which, minlength=len(codes)) > 1
         indexed = np.bincount(which, weights=is_block, minlength=len(codes)) > 0
         return X.to_table([(slot, group[0].as_py(), X.pack_keys(codes[own], short), np.packbits(np.concatenate([often[own], indexed[own]])).tobytes())
-                           for slot, own in X.by_slot(codes, parts)], X.MESSAGE)
+                           for slot, own in X.by_slot(codes, slots)], X.MESSAGE)
 
     def match(bits: int, needs_block: bool):
         def run(group: tuple, table: pa.Table) -> pa.Table:
@@ -75,7 +75,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         return run
 
     def spread(codes: np.ndarray, answers: list[bytes]) -> np.ndarray:
-        counts = [own.stop - own.start for _, own in X.by_slot(codes, parts)]
+        counts = [own.stop - own.start for _, own in X.by_slot(codes, slots)]
         return np.concatenate([X.bits_of(a, n) for a, n in zip(answers, counts)]) if counts else np.zeros(0, bool)
 
     def extend(group: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -88,7 +88,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         tried = anchored[first - (first - at) // block * block]
         codes, counts = np.unique(hashes[tried], return_counts=True)
         rows = [(slot, group[0].as_py(), X.pack_keys(codes[own], 64), np.packbits(np.concatenate([counts[own] > 1, np.zeros(own.stop - own.start, bool)])).tobytes())
-                for slot, own in X.by_slot(codes, parts)]
+                for slot, own in X.by_slot(codes, slots)]
         return X.to_table([*rows, (OWN - group[0].as_py(), group[0].as_py(), None, np.packbits(tried).tobytes())], X.MESSAGE)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
