@@ -16,7 +16,8 @@ the group is named after, and those without a link to it are then taken to every
 Defined results for odd input: a null or empty text has no n-grams and links with
 nothing; a text shorter than an n-gram is one n-gram; very long texts are read whole; an
 empty table gives an empty table; extra columns are ignored.  ``key`` must be a whole
-number, unique and not null.
+number.  Rows that share a key link as one; a row without a key belongs to the component
+of equal texts that have one, else to none.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ CANDIDATES = T.StructType([T.StructField("id", T.LongType()), T.StructField("siz
 LINKS = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 #: Most n-grams that a prefix is lengthened by, and what comparing two sets costs against looking one n-gram up.
 MOST_EXTRA, COMPARE_COST = 7, 50
+#: Tasks that a class of equal texts is spread over when its texts look up their class.
+SPREAD = 16
 
 
 def shingles(text: bytes | None, size: int, cache: HashCache) -> np.ndarray:
@@ -117,8 +120,8 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Two documents link when their n-grams overlap by ``percent`` or more.
     """
     rows = X.in_chunks(documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("_text")), "id")
-    parts = X.parts_of(documents)
-    bits = X.enough_bits(40, parts)
+    slots = X.slots_of(documents)
+    bits = X.enough_bits(40, slots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = HashCache()
@@ -129,12 +132,13 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())], names=SETS.names)
 
     sets = staged(rows.select("id", "_text").mapInArrow(describe, SETS), "sets")
-    classes = sets.where("digest is not null").groupBy("digest", "n_shingles").agg(F.min("id").alias("first"))
-    firsts = X.in_chunks(classes.select(F.col("first").alias("id")), "id")
+    classes = sets.where("digest is not null").groupBy("digest", "n_shingles").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = X.in_chunks(classes.where("first is not null").select(F.col("first").alias("id")), "id")
 
     def load(table: pa.Table, chosen: set[int]) -> tuple[list[int], list[np.ndarray], np.ndarray, np.ndarray]:
         cache = HashCache()
-        found = [(i, shingles(data, size, cache)) for i, data in sorted(zip(table.column("id").to_pylist(), utf8(table.column("_text")))) if i in chosen]
+        held = [(i, data or b"") for i, data in zip(table.column("id").to_pylist(), utf8(table.column("_text"))) if i in chosen]
+        found = [(i, shingles(data, size, cache)) for i, data in sorted(held)]
         codes, which = np.unique(X.cut(np.concatenate([s for _, s in found] or [np.empty(0, np.uint64)]), bits), return_inverse=True)
         return [i for i, _ in found], [s for _, s in found], codes, which
 
@@ -143,7 +147,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
         _, _, codes, which = load(table, set(chosen))
         often = np.bincount(which, minlength=len(codes)).astype(">u4")
         chunk = group[0].as_py()
-        return X.to_table([(slot, chunk, X.pack_keys(codes[own], bits), often[own].tobytes()) for slot, own in X.by_slot(codes, parts)]
+        return X.to_table([(slot, chunk, X.pack_keys(codes[own], bits), often[own].tobytes()) for slot, own in X.by_slot(codes, slots)]
                           + [(-1 - chunk, chunk, None, np.array(chosen, np.int64).tobytes())], X.MESSAGE)
 
     def tell(group: tuple, table: pa.Table) -> pa.Table:
@@ -180,8 +184,12 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     candidates = staged(grouped().cogroup(answers.groupBy("chunk")).applyInArrow(choose, CANDIDATES), "candidates")
     linked = smallest_reachable(_links(candidates, percent, group_rows)).withColumnRenamed("node", "first")
 
-    named = sets.join(classes, ["digest", "n_shingles"], "left").join(linked, "first", "left")
-    return named.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
+    # Only classes of several texts need looking up; a common one is spread over several tasks.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    shared = classes.where("n > 1").select("digest", "n_shingles", "first", spread.alias("_part"))
+    named = sets.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")).join(shared, ["digest", "n_shingles", "_part"], "left")
+    named = named.withColumn("first", F.coalesce("first", "id")).join(linked, "first", "left")
+    return named.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
 def _links(candidates: DataFrame, percent: int, group_rows: int) -> DataFrame:
