@@ -9,8 +9,8 @@ record's turns.  Everything is DataFrame expressions, so it runs inside the JVM.
 Defined results for odd input: a null text is an empty text, a null role an empty
 role; a record whose fingerprint no layout declares has a null ``layout`` and no
 turns; fields outside ``fields`` are ignored, whatever their names; an empty
-table gives an empty table.  Turns that share a turn number are ordered by role,
-then text, and repeated rows count each time.
+table gives an empty table.  Turns without a turn number come first; turns that share
+one, or have none, are ordered by role, then text, and repeated rows count each time.
 """
 
 from __future__ import annotations
@@ -32,17 +32,21 @@ CONTROL = r"([<\[])({slashes})(/?(?:s>|INST\]))"
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: the field paths it must and may hold, and how its turns are read."""
+    """A record layout: the field paths it must and may hold, and how its turns are read.
+
+    The table must have the fields of ``nullable``, but a record may leave them null.
+    """
 
     name: str
     required: tuple[str, ...]
     optional: tuple[str, ...]
     turns: Callable[[], Column]
+    nullable: tuple[str, ...] = ()
 
     def fingerprints(self) -> list[str]:
-        """One fingerprint per set of optional fields that may be present."""
-        return [_digest(self.required + extra)
-                for n in range(len(self.optional) + 1) for extra in combinations(self.optional, n)]
+        """One fingerprint per set of fields that may be present."""
+        free = self.optional + self.nullable
+        return [_digest(self.required + extra) for n in range(len(free) + 1) for extra in combinations(free, n)]
 
 
 def _digest(paths: tuple[str, ...]) -> str:
@@ -71,7 +75,7 @@ LAYOUTS = (
         "messages", lambda m: _turn(m["role"], m["content"]))),
     Layout("conversations", ("conversations.from",), ("conversations.value",), lambda: F.transform(
         "conversations", lambda m: _turn(_shared_names(m["from"]), m["value"]))),
-    Layout("turn rows", ("turn",), ("role", "text"), lambda: F.array(_turn(F.col("role"), F.col("text")))),
+    Layout("turn rows", (), ("role", "text"), lambda: F.array(_turn(F.col("role"), F.col("text"))), nullable=("turn",)),
 )
 
 
@@ -106,7 +110,7 @@ def to_turns(records: DataFrame, fields: list[str], layouts: tuple[Layout, ...]
     """
     schema = T.StructType([records.schema[name] for name in fields])
     held = {path for path, _ in present_paths(schema)}
-    known = [layout for layout in layouts if set(layout.required) <= held]
+    known = [layout for layout in layouts if {*layout.required, *layout.nullable} <= held]
     source = records
     for name in {path.partition(".")[0] for layout in known for path in layout.optional}:
         if name not in records.columns:
@@ -146,7 +150,7 @@ def format_chats(turns: DataFrame, key: str, order: str, trained_role: str = "as
     text = escape(F.col("_turn.text"))
     rows = rows.select(key, order, "_at", F.col("_turn.role").alias("_role"), F.concat(F.lit("<s>"), role, F.lit("\n")).alias("_head"), text.alias("_text"))
     rows = rows.withColumn("_chars", F.length("_head") + F.length("_text") + F.lit(4))
-    within = Window.partitionBy(key).orderBy(order, "_at", "_head", "_text").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_first(), "_at", "_head", "_text").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_end", F.sum("_chars").over(within)).withColumn("_no", F.count(F.lit(1)).over(within))
     parts = F.sort_array(F.collect_list(F.struct(
         "_no", F.concat("_head", "_text", F.lit("</s>")).alias("piece"),

@@ -23,6 +23,15 @@ def test_round_trip_of_hostile_texts(spark):
         assert found[c].formatted.count("</s>") == len(own) and "[INST]" not in found[c].formatted
 
 
+def test_turns_without_a_number_come_first(spark):
+    rows = [(1, 0, "user", "b"), (1, None, "user", "a"), (1, None, "assistant", None), (1, None, None, "c"), (2, None, None, None), (3, None, "user", None)]
+    frame = spark.createDataFrame(rows, "conv long, turn long, role string, text string")
+    chats = chat.format_chats(chat.to_turns(frame, ["turn", "role", "text"]), "conv", "turn")
+    found = as_dict(chats.withColumn("turns", chat.read_turns(F.col("formatted"))), "conv")
+    assert {k: [tuple(t) for t in r.turns] for k, r in found.items()} == {
+        1: [("", "c"), ("assistant", ""), ("user", "a"), ("user", "b")], 2: [("", "")], 3: [("user", "")]}
+
+
 def test_layouts_are_recognised_per_record(spark):
     records = [
         '{"id":1,"prompt":"p","completion":"c"}', '{"id":2,"instruction":"i","input":"x","output":"o"}', '{"id":3,"instruction":"i","output":"o"}',
