@@ -6,12 +6,16 @@ compared.  Where a text's prefix holds frequent n-grams, the estimated number of
 candidates is high; its prefix is then lengthened by one n-gram at a time, and candidates
 must share one more n-gram for each before the whole sets are compared.
 
-Texts with equal sets are one class, joined through its smallest key.  Texts that have an
-n-gram of their prefixes in common meet in the group of the smallest key that has it; a
-group only looks for links between texts that nothing links yet, so a large group
-of near copies costs about one comparison per text and never lists its pairs.
+Texts with equal sets are one class, joined through its smallest key.  Texts meet where
+they have an n-gram of their prefixes in common.  The smaller text of a similar pair has
+the first common n-gram so early that it can lead there; without such a leader no pair is
+similar, so pages that only share a template do not meet.  The group is named after the
+leader with the smallest key.  It only looks for links between texts that nothing links
+yet, so a large group of near copies costs about one comparison per text and never lists
+its pairs.
 A group larger than ``group_rows`` is split: its texts are first compared with the text
-the group is named after, and those without a link to it are then taken to every part.
+the group is named after.  Those without a link to it then meet all others in blocks of
+half that size, each pair of blocks by itself.
 
 Defined results for odd input: a null or empty text has no n-grams and links with
 nothing; a text shorter than an n-gram is one n-gram; very long texts are read whole; an
@@ -42,6 +46,8 @@ CANDIDATES = T.StructType([T.StructField("id", T.LongType()), T.StructField("siz
 LINKS = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 #: Most n-grams that a prefix is lengthened by, and what comparing two sets costs against looking one n-gram up.
 MOST_EXTRA, COMPARE_COST = 7, 50
+#: Most texts that one text is compared with at once.
+MOST_AT_ONCE = 64
 #: Tasks that a class of equal texts is spread over when its texts look up their class.
 SPREAD = 16
 
@@ -68,28 +74,28 @@ def extra_matches(costs: np.ndarray, prefix: int, most: int) -> int:
 
 
 class Group:
-    """Texts whose prefixes meet; finds links that join them into components."""
+    """Texts whose prefixes meet; finds links that join them into components.
+
+    Where the rows are of two blocks, only texts of different blocks are compared.
+    """
 
     def __init__(self, rows: list[dict], percent: int):
         rows.sort(key=lambda row: row["id"])
         self.rows, self.percent = rows, percent
         self.codes = [np.frombuffer(row["codes"], np.uint64) for row in rows]
-        self.sorted = [np.sort(codes) for codes in self.codes]
-        self.parent = list(range(len(rows)))
-        self.holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
-
-    def root(self, k: int) -> int:
-        while self.parent[k] != k:
-            self.parent[k] = self.parent[self.parent[k]]
-            k = self.parent[k]
-        return k
-
-    def similar(self, a: int, b: int) -> bool:
-        short, long = sorted((self.sorted[a], self.sorted[b]), key=len)
-        at = np.minimum(np.searchsorted(long, short), len(long) - 1)
-        shared = int((long[at] == short).sum()) if len(long) else 0
-        total = self.rows[a]["size"] + self.rows[b]["size"]
-        return (100 + self.percent) * shared >= self.percent * total
+        self.lengths = np.array([len(codes) for codes in self.codes])
+        self.sizes = np.array([row["size"] for row in rows])
+        self.blocks = np.array([row.get("block", 0) for row in rows])
+
+    def enough(self, shared: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
+        """Whether so many common n-grams make text ``k`` similar to each of the others."""
+        return (100 + self.percent) * shared >= self.percent * (self.sizes[k] + self.sizes[others])
+
+    def similar(self, k: int, others: np.ndarray) -> np.ndarray:
+        own, codes = np.sort(self.codes[k]), np.concatenate([self.codes[other] for other in others])
+        same = own[np.minimum(np.searchsorted(own, codes), len(own) - 1)] == codes
+        lengths = self.lengths[others]
+        return self.enough(np.add.reduceat(same, np.cumsum(lengths) - lengths, dtype=np.int64), k, others)
 
     def links(self) -> Iterator[tuple[int, int]]:
         prefixes = [codes[: row["prefix"] + MOST_EXTRA] for codes, row in zip(self.codes, self.rows)]
@@ -102,16 +108,22 @@ class Group:
         starts = np.searchsorted(which[order], np.arange(len(codes) + 1))
         holders, needs = owner[order], extra[order]
         own = np.split(which, np.cumsum(lengths)[:-1])
+        component, one_block = np.arange(len(self.rows)), len(set(self.blocks.tolist())) == 1
         for k, row in enumerate(self.rows):
             more = row["matches"] - 1
             lists = [slice(starts[c], starts[c + 1]) for c in own[k][: row["prefix"] + more]]
             met = np.concatenate([holders[s][needs[s] <= more] for s in lists]) if lists else np.empty(0, np.int64)
-            shared = np.bincount(met[met != k], minlength=len(self.rows))
-            near = np.flatnonzero(shared > more)
-            for other in near[np.argsort(-shared[near], kind="stable")]:
-                if self.root(k) != self.root(other) and self.similar(k, int(other)):
-                    self.parent[self.root(k)] = self.root(other)
-                    yield self.rows[k]["id"], self.rows[other]["id"]
+            shared = np.bincount(met, minlength=len(self.rows))
+            near = np.flatnonzero((shared > more) & (component != component[k]) & (one_block | (self.blocks != self.blocks[k])))
+            near = near[self.enough(np.minimum(self.lengths[k], self.lengths[near]), k, near)]
+            near, step = near[np.argsort(-shared[near], kind="stable")], 1
+            while len(near):
+                tried, near = near[:step], near[step:]
+                for other in tried[self.similar(k, tried)]:
+                    if component[other] != component[k]:
+                        component[component == component[other]] = component[k]
+                        yield row["id"], self.rows[other]["id"]
+                near, step = near[component[near] != component[k]], min(4 * step, MOST_AT_ONCE)
 
 
 def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85, group_rows: int = 5000) -> DataFrame:
@@ -171,7 +183,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
             overlap = least_overlap(len(codes), percent)
             shared = np.flatnonzero(holders > 1)
             prefix = len(codes) - overlap + 1 - (len(codes) - len(shared))  # n-grams of a single text come first and meet nothing
-            if prefix > 0:
+            if len(shared) and prefix > 0:
                 order = shared[np.lexsort((codes[shared], holders[shared]))]
                 more = extra_matches(holders[order] - 1, prefix, min(MOST_EXTRA, overlap - 1))
                 out.append((i, len(codes), prefix, 1 + more, codes[order].tobytes()))
@@ -194,16 +206,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
 def _links(candidates: DataFrame, percent: int, group_rows: int) -> DataFrame:
     """Links that join all similar candidates into components."""
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.frombuffer(c, np.int64)[:n] for c, n in zip(batch.column("codes").to_pylist(), batch.column("prefix").to_pylist())]
-            owner = np.repeat(batch.column("id").to_numpy(), [len(h) for h in held])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(held or [np.empty(0, np.int64)])), pa.array(owner, pa.int64())], names=["code", "id"])
-
-    met = candidates.select("id", "prefix", "codes").mapInArrow(prefixes, "code long, id long")
-    names = met.groupBy("code").agg(F.min("id").alias("name"), F.count(F.lit(1)).alias("n")).where("n > 1").select("code", "name")
-    members = staged(met.join(names, "code").select("name", "id").distinct(), "groups")
+    members = staged(_members(candidates, percent), "groups")
     sizes = members.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     large = sizes.where(F.col("n") > group_rows).select("name", F.ceil(F.col("n") / group_rows).alias("parts"))
     filled = members.join(candidates, "id")
@@ -218,15 +221,50 @@ def _links(candidates: DataFrame, percent: int, group_rows: int) -> DataFrame:
     def with_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
-            near = [r["id"] != r["name"] and Group([dict(r), {"id": r["name"], "size": r["named_size"], "codes": r["named_codes"]}], percent).similar(0, 1) for r in rows]
+            near = [bool(Group([{"id": 0, "size": r["size"], "codes": r["codes"]}, {"id": 1, "size": r["named_size"], "codes": r["named_codes"]}], percent).similar(0, np.array([1]))[0]) for r in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(batch.columns) - 2], pa.array(near, pa.bool_())], names=[*batch.schema.names[:-2], "near"])
 
     named = large.join(candidates.select(F.col("id").alias("name"), F.col("size").alias("named_size"), F.col("codes").alias("named_codes")), "name")
-    spread = filled.join(large, "name").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    spread = filled.where("id <> name").join(large, "name").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     named = named.select("name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "named_size", "named_codes")
-    compared = spread.join(named, ["name", "part"])
+    compared = spread.join(named, ["name", "part"]).select("name", *CANDIDATES.names, "named_size", "named_codes")
     kept = T.StructType([f for f in compared.schema if not f.name.startswith("named_")])
-    compared = staged(compared.select(*kept.names, "named_size", "named_codes").mapInArrow(with_name, T.StructType([*kept, T.StructField("near", T.BooleanType())])), "compared")
-    alone = compared.where("not near").select("name", "id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *CANDIDATES.names[1:])
-    met = compared.where("near").select(alone.columns).unionByName(alone).groupBy("name", "part").applyInArrow(within, LINKS)
+    compared = staged(compared.mapInArrow(with_name, T.StructType([*kept, T.StructField("near", T.BooleanType())])), "compared")
+    met = in_blocks(compared, max(1, group_rows // 2)).groupBy("name", "low", "high").applyInArrow(within, LINKS)
     return small.unionByName(met).unionByName(compared.where("near").select(F.col("id").alias("a"), F.col("name").alias("b")))
+
+
+def _members(candidates: DataFrame, percent: int) -> DataFrame:
+    """Groups of at least two texts as (name, id); every similar pair has one in common."""
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, sizes = batch.column("prefix").to_numpy(), batch.column("size").to_numpy()
+            codes = [np.frombuffer(c, np.int64) for c in batch.column("codes").to_pylist()]
+            left = np.concatenate([len(c) - np.arange(n) for c, n in zip(codes, lengths)] or [np.empty(0, np.int64)])
+            size = np.repeat(sizes, lengths)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([c[:n] for c, n in zip(codes, lengths)] or [np.empty(0, np.int64)])), pa.array(np.repeat(batch.column("id").to_numpy(), lengths), pa.int64()),
+                pa.array(size), pa.array((100 + percent) * left // percent - size)], names=["code", "id", "size", "largest"])
+
+    # ``largest``: the size up to which a text can be similar if this is the first common n-gram.
+    met = candidates.select("id", "size", "prefix", "codes").mapInArrow(prefixes, "code long, id long, size long, largest long")
+    leads = F.col("largest") >= F.col("size")
+    names = met.groupBy("code").agg(F.min(F.when(leads, F.col("id"))).alias("name"), F.min(F.when(leads, F.col("size"))).alias("least"), F.count(F.lit(1)).alias("n"))
+    names = names.where("n > 1 and name is not null").select("code", "name", "least")
+    others = met.select("code", "id", "largest").join(names, "code").where("id <> name and largest >= least").select("name", "id").distinct()
+    return others.withColumn("id", F.explode(F.array("id", "name"))).distinct()
+
+
+def in_blocks(compared: DataFrame, block_rows: int) -> DataFrame:
+    """Deal texts into blocks and repeat them for each pair of blocks, ``low`` and ``high``, that must meet.
+
+    ``near`` texts of a ``name`` are linked already and only need to meet the others.
+    """
+    blocks = [F.ceil(F.count_if(which) / block_rows).alias(name) for name, which in (("apart", ~F.col("near")), ("linked", F.col("near")))]
+    counts = compared.groupBy("name").agg(*blocks).where("apart > 0")
+    dealt = compared.join(F.broadcast(counts), "name").withColumn("block", F.when(
+        F.col("near"), F.col("apart") + F.pmod(F.xxhash64("id"), F.greatest("linked", F.lit(1)))).otherwise(F.pmod(F.xxhash64("id"), "apart")))
+    last = F.when(F.col("near"), F.col("apart") - 1).otherwise(F.col("apart") + F.col("linked") - 1)
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return dealt.select(*compared.columns, "block", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"))

@@ -1,10 +1,15 @@
 """Components of near copies against a comparison of all pairs."""
 
+import random
+from collections import Counter
+from itertools import combinations
+from threading import Timer
+
 import pytest
 from rows import as_dict, documents, made_up_texts
 
 from canopy.llm.components import smallest_reachable
-from canopy.llm.similarity_join import join_similar
+from canopy.llm.similarity_join import in_blocks, join_similar
 
 
 def sets(text, size):
@@ -23,13 +28,48 @@ def expected(texts, size, percent):
     return [(len(s), c) for s, c in zip(found, least)]
 
 
-@pytest.mark.parametrize("seed, size, percent, group_rows", [(1, 4, 85, 5000), (2, 2, 60, 5000), (3, 1, 50, 4)])
+@pytest.mark.parametrize("seed, size, percent, group_rows", [(1, 4, 85, 5000), (2, 2, 60, 5000), (3, 1, 50, 4), (4, 2, 60, 3), (5, 1, 70, 2)])
 def test_components_equal_brute_force(spark, seed, size, percent, group_rows):
     texts = made_up_texts(seed, 60, "abcd" if size == 1 else "abcdefgh", 25)
     found = as_dict(join_similar(documents(spark, texts, id="x", component="y"), size=size, percent=percent, group_rows=group_rows))
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == expected(texts, size, percent)
 
 
+def filled_in(template, words):
+    """The template with these words spread over it."""
+    step = len(template) // (len(words) + 1)
+    return " ".join(words[i // step - 1] if i % step == 0 and 0 < i // step <= len(words) else word for i, word in enumerate(template))
+
+
+def test_pages_of_one_template_end_in_time(spark):
+    template = [f"t{i}" for i in range(103)]
+    pages = [filled_in(template, [f"a{k}", f"b{k}", f"c{k}"]) for k in range(2000)]
+    stop = Timer(60, spark.sparkContext.cancelAllJobs)
+    stop.start()
+    try:
+        found = as_dict(join_similar(documents(spark, pages), group_rows=50))
+    finally:
+        stop.cancel()
+    assert all((row.n_shingles, row.component_id) == (100, k) for k, row in found.items()) and len(found) == len(pages)
+
+
+def test_pages_that_share_some_words(spark):
+    rng, template = random.Random(6), [f"t{i}" for i in range(43)]
+    pages = [filled_in(template, [f"{slot}{rng.randrange(6)}" for slot in "abc"]) for _ in range(90)]
+    found = as_dict(join_similar(documents(spark, pages), percent=75, group_rows=8))
+    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(pages))] == expected(pages, 4, 75)
+
+
+def test_texts_meet_once_and_in_two_blocks_at_most(spark):
+    texts = spark.range(60).selectExpr("id % 2 as name", "id", "id % 6 < 2 as near")
+    tasks = {}
+    for row in in_blocks(texts, 5).collect():
+        tasks.setdefault((row.name, row.low, row.high), []).append(row)
+    assert all({row.block for row in rows} <= {low, high} for (_, low, high), rows in tasks.items())
+    met = Counter(tuple(sorted((a.id, b.id))) for (_, low, high), rows in tasks.items() for a, b in combinations(rows, 2) if low == high or a.block != b.block)
+    assert met == {(a, b): 1 for a, b in combinations(range(60), 2) if a % 2 == b % 2 and not (a % 6 < 2 and b % 6 < 2)}
+
+
 def test_null_and_repeated_keys(spark):
     rows = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, None), (9, "x y z x y"), (None, None)], "doc_id long, text string")
     found = sorted(map(tuple, join_similar(rows).collect()), key=str)
