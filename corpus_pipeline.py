@@ -44,7 +44,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that share 10 or more consecutive words with a benchmark item."""
+    """Leave out documents that share 10 or more consecutive words with a benchmark item.
+
+    Items of fewer than 10 words remove nothing, since clean documents hold such short texts too.
+    """
     found = decontaminate.find_matches(docs, read_table(spark, folder, "benchmark"), window=10)
     return found.where(~F.exists("matches", lambda m: m["words"] >= 10)).select(docs.columns)
 
