@@ -4,8 +4,8 @@ Each stage is a function of ``(spark, docs, folder)`` and returns a DataFrame; `
 stores every stage's result before the next one reads it.  All but the last keep the
 columns of ``documents``.  ``folder`` also holds the tables ``labels`` and ``benchmark``.
 
-Rows without a doc_id stay unless their text is toxic or holds benchmark text; rows that
-share a doc_id stay or go together; null and empty texts pass through every filter.
+Of near copies exactly one row stays, also among rows that share a doc_id or have none;
+null and empty texts pass through every filter.
 """
 
 from __future__ import annotations
@@ -27,10 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by 80 % common 5-word shingles, keep the one with the smallest id."""
-    groups = similarity_join.join_similar(docs, size=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of rows linked by 80 % common 5-word shingles, keep one with the smallest doc_id."""
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")  # stored, so that the numbers stay
+    groups = similarity_join.join_similar(rows, key="_row", size=5, percent=80)
+    linked = staged(groups.join(rows.select("_row", "doc_id"), "_row").select("_row", "doc_id", "component_id"), "linked")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = linked.groupBy("component_id").agg(first.alias("_kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = linked.join(kept, "component_id").where("_row <> _kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_stages(spark, corpus):
     assert all(len(found[i].text.split()) < 10 and found[i].n_chars == len(found[i].text) for i in (142, 143))
 
 
+def test_one_copy_stays_of_rows_with_equal_or_no_ids(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (6, three), (6, four), (7, four), (None, None), (None, None), (8, ""), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, one), (None, two), (6, three), (6, four), *rows[-4:]], key=str)
+
+
 def test_run_packs_what_is_left(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus[0])
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {*corpus[1], 142, 143, 145, 146}
