@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import decontaminate, html_text, language_model, packing, repeats, similarity_join, toxicity
+from canopy.llm import alignment, decontaminate, html_text, importance, language_id, language_model, packing, repeats, similarity_join, toxicity
 from canopy.llm.staging import staged
 from canopy.sources.tables import read_table
 
@@ -66,3 +66,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, directly or through others."""
     return similarity_join.join_similar(read_table(spark, folder, "documents"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the documents of 20 words and more, those that resemble the benchmark first."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    gain = importance.gains(importance.feature_counts(documents), importance.feature_counts(read_table(spark, folder, "benchmark")))
+    return importance.draw(importance.score_texts(documents, gain)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the labels of all but slice 0 of 5."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(language_id.labelled_sample(documents.where(hash_slice(5) != 0)))
+    return language_id.identify(documents.select("doc_id", (hash_slice(5) == 0).alias("held_out"), "text"), model).drop("text")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer group in every document; both lie in ``TOKENIZER_DIR`` by default."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(read_table(spark, folder, "documents").select("doc_id", "text"), *paths)
