@@ -12,7 +12,7 @@ from canopy.llm import importance
 
 
 def buckets(text):
-    words = [w.lower() for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = words + [f"{a} {b}" for a, b in zip(words, words[1:])]
     return len(words), [crc32(run.encode()) % 10000 for run in runs]
 
