@@ -12,16 +12,18 @@ from canopy.sources.store import replace_table
 from canopy.sources.tables import COST_CENTERS, COSTS, read_csv, read_table
 
 
-def bootstrap_from_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def bootstrap_from_csv(spark: SparkSession, folder: str, target: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Set up all tables from ``cost_centers.csv`` and ``costs.csv``; return the inclusive totals.
 
     Paths, levels and bookings are stored under ``target``, where the nightly refresh
-    can keep them current.
+    can keep them current.  State with ``line_breaks`` off that no text holds line breaks; many tasks then
+    share a file.  A set-up that was stopped is run again.
     """
     target = target or fresh_folder(spark, "bootstrap-csv")
-    paths = store_paths(read_csv(spark, f"{folder}/cost_centers.csv", COST_CENTERS), target)
-    costs = replace_table(read_csv(spark, f"{folder}/costs.csv", COSTS), f"{target}/costs/load_id=booked")
-    return credit_totals(costs, paths)
+    paths = store_paths(read_csv(spark, f"{folder}/cost_centers.csv", COST_CENTERS, line_breaks), target)
+    booked = f"{target}/costs/load_id=booked"  # one partition of the table that feed loads add to
+    read_csv(spark, f"{folder}/costs.csv", COSTS, line_breaks).write.mode("overwrite").parquet(booked)
+    return credit_totals(spark.read.schema(COSTS).parquet(booked), paths)
 
 
 def cost_drilldown(paths: DataFrame, costs: DataFrame) -> DataFrame:

@@ -1,7 +1,14 @@
-"""Writing result tables.
+"""Writing and reading result tables.
 
 ``replace_table`` swaps a table's rows and schema for a new result, the way a
-set-up job rebuilds its derived tables; ``append_table`` adds rows.
+set-up job rebuilds its derived tables; ``append_table`` adds rows; ``read_stored`` reads
+what is current.
+
+A table that is replaced keeps each version in a folder of its own.  An empty file in
+``_current``, created once all rows are stored, makes a version the current one.  A job
+that stops at any point thus leaves the table as it was, readers that have begun keep
+their files, and rows are written once.  Old versions stay until the storage's
+own retention removes them.
 """
 
 from __future__ import annotations
@@ -11,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+MARKS = "_current"
+
 
 def _located(spark: SparkSession, path: str):
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,36 +38,51 @@ def discard(spark: SparkSession, path: str) -> None:
     files.delete(place, True)
 
 
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a replaced table, the current one last."""
+    files, marks = _located(spark, f"{path.rstrip('/')}/{MARKS}")
+    if not files.exists(marks):
+        return []
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(status.getPath().getName() for status in files.listStatus(marks))]
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's current files: its last version, or ``path`` where it was never replaced."""
+    return (table_versions(spark, path) or [path])[-1]
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` in place of the table's old rows; return the stored table.
+    """Store ``df`` as the current version of the table at ``path``; return the stored table.
 
-    Where a table exists, the new rows are first written beside it, so a job
-    that fails while computing them leaves the old table readable.  ``df`` may
-    read the table that it replaces.
+    ``df`` may read the table that it replaces.  Of two jobs that replace a table at the same
+    time, one wins whole.
     """
-    spark = df.sparkSession
-    if not table_exists(spark, path):
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    beside = f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
+    spark, versions = df.sparkSession, table_versions(df.sparkSession, path)
+    number = int(versions[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if versions else 1
+    name = f"{number:08d}-{uuid.uuid4().hex}"
+    folder = f"{path.rstrip('/')}/{name}"
     try:
-        df.write.parquet(beside)
-        spark.read.schema(df.schema).parquet(beside).write.mode("overwrite").parquet(path)
+        df.write.parquet(folder)
     except BaseException:
-        if not table_exists(spark, f"{beside}/_SUCCESS"):
-            discard(spark, beside)  # otherwise it is the one full copy of the new rows
+        discard(spark, folder)
         raise
-    discard(spark, beside)
-    return spark.read.parquet(path)
+    files, mark = _located(spark, f"{path.rstrip('/')}/{MARKS}/{name}")
+    files.create(mark, False).close()
+    return spark.read.parquet(folder)
 
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append the rows of ``df`` to the table at ``path``, creating it if needed."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(current_folder(df.sparkSession, path))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``."""
+    return spark.read.parquet(current_folder(spark, path))
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when it does not exist yet."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(current_folder(spark, path))

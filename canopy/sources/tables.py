@@ -8,6 +8,7 @@ later reach the scan (``PushedFilters`` / ``ReadSchema`` in the plan).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COST_CENTERS = T.StructType([
@@ -80,15 +81,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Load comma-separated text with one header line into a typed table.
 
     Columns count by position, and the schema is explicit (never inferred).  An empty
     field is NULL, a pair of double quotes an empty text.  Quoted text may hold commas,
     line breaks and doubled quotes.  Nothing is trimmed, and a malformed record fails
     the read instead of turning into NULL.
+
+    Text with line breaks forces one task to read a whole file.  With ``line_breaks`` off, every
+    line is a record and many tasks share a file; a quote that is still open at the end of a line then fails the read.
     """
     # The null value is one that no field holds: Spark would otherwise read "" as NULL too.
-    return spark.read.csv(path, schema=schema, sep=",", header=True, mode="FAILFAST", encoding="UTF-8", multiLine=True,
+    rows = spark.read.csv(path, schema=schema, sep=",", header=True, mode="FAILFAST", encoding="UTF-8", multiLine=line_breaks,
                           quote='"', escape='"', nullValue="\x00NULL", dateFormat="yyyy-MM-dd",
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    if line_breaks:
+        return rows
+    # Spark would take the text up to the line's end, so the lines are checked beside the read; none is kept.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = F.when(quotes % 2 != 0, F.raise_error(F.concat(F.lit("quote left open in line: "), F.substring("value", 1, 200))).cast("boolean"))
+    checked = spark.read.text(path).where(F.coalesce(broken, F.lit(False)))
+    return rows.unionByName(checked.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from canopy.functions.paths import path_from_json, require_json_paths
 from canopy.operators.levels import flatten_levels
-from canopy.sources.store import read_optional, replace_table
+from canopy.sources import store
+from canopy.sources.store import append_table, read_optional, read_stored, replace_table
 
 
 def test_path_longer_than_the_level_table(spark):
@@ -41,14 +42,29 @@ def test_well_formed_json_paths(spark):
     assert numbers.select(path_from_json("t", "bigint")).first()[0] == [1, -20]
 
 
-def test_failed_replace_keeps_the_old_table(spark, scratch):
+def test_failed_replace_keeps_the_old_table(spark, scratch, monkeypatch):
     path = os.path.join(scratch, "kept-table")
     replace_table(spark.range(3), path)
     with pytest.raises(Exception, match="stop"):
         replace_table(spark.range(5).where(F.when(F.col("id") > 3, F.raise_error("stop").cast("boolean")).otherwise(True)), path)
-    old = spark.read.parquet(path)
+    assert read_stored(spark, path).count() == 3 and len(os.listdir(path)) == 2
+    located = store._located
+    with monkeypatch.context() as patch:  # stopped after the last row, before the new version counts
+        patch.setattr(store, "_located", lambda spark, place: located(spark, place) if place.endswith(store.MARKS) else (None, None))
+        with pytest.raises(AttributeError):
+            replace_table(spark.range(7), path)
+    old = read_stored(spark, path)
     assert old.count() == 3
     assert replace_table(old.where("id > 0").withColumn("more", F.lit(1)), path).columns == ["id", "more"]
-    assert spark.read.parquet(path).count() == 2
-    assert [f for f in os.listdir(scratch) if f.startswith("kept-table-new")] == []
+    assert read_stored(spark, path).count() == 2 and old.count() == 3  # readers of the old version are not disturbed
+    assert len(store.table_versions(spark, path)) == 2
     assert read_optional(spark, path + "-none", old.schema).count() == 0
+
+
+def test_a_plain_table_can_be_replaced(spark, scratch):
+    path = os.path.join(scratch, "plain-table")
+    spark.range(3).write.parquet(path)
+    assert read_stored(spark, path).count() == 3
+    replace_table(read_stored(spark, path).where("id = 1"), path)
+    append_table(spark.range(5, 7), path)
+    assert sorted(r.id for r in read_stored(spark, path).collect()) == [1, 5, 6]

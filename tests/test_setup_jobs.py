@@ -10,6 +10,7 @@ import pytest
 import sample_tree
 from canopy.operators import traverse
 from canopy.plans import controlling, feed_jobs, setup_jobs
+from canopy.sources.store import read_stored
 from canopy.sources.tables import COST_CENTERS, COSTS, read_csv
 
 import feed_rows
@@ -61,4 +62,4 @@ def test_drilldown_and_repair(spark, scratch):
     spark.createDataFrame(booked, COSTS).write.parquet(f"{folder}/costs.parquet")
     repairs = {tuple(r) for r in setup_jobs.cost_center_reference_repair(spark, folder, target).collect()}
     assert repairs == {("cost_centers", "r ", "R", 1, None), ("costs", " b ", "B", 1, Decimal(5))}
-    assert {r.id: r.costcenterid for r in spark.read.parquet(f"{target}/costs").collect()} == {"1": "R", "2": "B", "3": "B", "4": "?"}
+    assert {r.id: r.costcenterid for r in read_stored(spark, f"{target}/costs").collect()} == {"1": "R", "2": "B", "3": "B", "4": "?"}

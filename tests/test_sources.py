@@ -55,6 +55,26 @@ def test_csv_malformed_date_fails(spark, scratch):
         read_csv(spark, path, COSTS_CSV).collect()
 
 
+def test_many_tasks_share_a_csv_file_without_line_breaks(spark, scratch):
+    # Made up for the test, with quotes, commas and empty fields.
+    lines = ["id,name,parentid", *(f'{k},"N ""{k}"", é",' if k % 3 else f'{k},"",{k - 1}' for k in range(5000))]
+    path = _write(os.path.join(scratch, "csv-split"), "nodes.csv", "\r\n".join(lines))
+    whole = read_csv(spark, path, COST_CENTERS)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        split = read_csv(spark, path, COST_CENTERS, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 8
+        assert sorted(split.collect(), key=str) == sorted(whole.collect(), key=str)
+        # Corrupted on purpose: a text that goes on in the next line, a missing field.
+        for name, record in (("open", '1,"two\nlines","x'), ("short", "1,x")):
+            bad = _write(os.path.join(scratch, "csv-split-bad"), f"{name}.csv", "\n".join(["id,name,parentid", record, "2,y,1"]))
+            with pytest.raises(Exception):
+                read_csv(spark, bad, COST_CENTERS, line_breaks=False).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_replace_and_append(spark, scratch):
     path = os.path.join(scratch, "tables", "t")
     first = spark.createDataFrame([("a", "A", None)], COST_CENTERS)
