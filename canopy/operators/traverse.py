@@ -138,18 +138,10 @@ def walk_chains(
     seed = rows.where(start).select(*seed_cols)
     if period is not None:
         seed = seed.where(F.col(_FROM) <= F.col(_TO))
-    # The start rows are stored first, so the first join, like every later one, is planned
-    # from a measured frontier size.
-    depth = 1
-    level, stats = _materialize(seed, id_type, depth=depth, path=f"{folder}/round={depth}")
-    while stats["rows"]:
-        depth += 1
-        level, stats = _materialize(advance(level, broadcast=0 <= stats["bytes"] <= limit), id_type,
-                                    depth=depth, path=f"{folder}/round={depth}")
-        _raise_on_cycle(level, stats)
+    schema = _rounds(seed, advance, id_type, folder, limit)
 
     # All rounds read as one Parquet table: one scan, with real size statistics.
-    paths = spark.read.schema(level.schema).parquet(folder)
+    paths = spark.read.schema(schema).parquet(folder)
     path = F.col(_PATH)
     if prepend_start_parent:
         path = F.when(F.col(_HEAD).isNull(), path).otherwise(F.concat(F.array(F.col(_HEAD)), path))
@@ -161,6 +153,44 @@ def walk_chains(
     )
 
 
+def extend_chains(prefixes: DataFrame, rows: DataFrame, *, id_col: str, parent_col: str, carry: Sequence[str] = (),
+                  path_col: str = "hierarchy", loop_col: str = "looped", folder: str | None = None) -> DataFrame:
+    """Continue given chains of ``rows`` downwards; return them and all chains that begin with one of them.
+
+    ``prefixes`` has the same columns as the result: ``id_col``, the ``carry`` columns, ``path_col`` and
+    ``loop_col``.  A chain that comes back to an id it holds ends there with ``loop_col`` true instead of
+    failing, for callers whose rows are still changing.
+    """
+    spark = rows.sparkSession
+    folder = folder or walk_folder(spark)
+    carried = [(c, _carry_name(i)) for i, c in enumerate(carry)]
+    edges = rows.where(F.col(parent_col).isNotNull()).select(
+        F.col(id_col).alias(_ID), F.col(parent_col).alias(_PARENT), *(F.col(c).alias(n) for c, n in carried))
+    seed = prefixes.select(F.col(id_col).alias(_ID), *(F.col(c).alias(n) for c, n in carried), F.col(path_col).alias(_PATH), F.col(loop_col).alias(_CYCLE))
+    advance = _Advance(edges, None, [n for _, n in carried], False)
+    schema = _rounds(seed, advance, rows.schema[id_col].dataType, folder, broadcast_limit(spark), end_loops=True)
+    return spark.read.schema(schema).parquet(folder).select(
+        F.col(_ID).alias(id_col), *(F.col(n).alias(c) for c, n in carried), F.col(_PATH).alias(path_col), F.col(_CYCLE).alias(loop_col))
+
+
+def _rounds(seed: DataFrame, advance: _Advance, id_type: T.DataType, folder: str, limit: int, end_loops: bool = False) -> T.StructType:
+    """Store the start rows and every further round in ``folder`` until one is empty; return the schema.
+
+    The start rows are stored first, so the first join, like every later one, is planned
+    from a measured frontier size.
+    """
+    depth = 1
+    level, stats = _materialize(seed, id_type, depth=depth, path=f"{folder}/round={depth}")
+    while stats["rows"]:
+        depth += 1
+        frontier = level.where(~F.col(_CYCLE)) if end_loops else level
+        level, stats = _materialize(advance(frontier, broadcast=0 <= stats["bytes"] <= limit), id_type,
+                                    depth=depth, path=f"{folder}/round={depth}")
+        if not end_loops:
+            _raise_on_cycle(level, stats)
+    return level.schema
+
+
 def walk_folder(spark: SparkSession) -> str:
     """A new folder for the rounds of one walk."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/canopy-walk-{uuid.uuid4().hex}"

@@ -17,7 +17,8 @@ from canopy.plans.controlling import cost_center_paths
 from canopy.plans.feed_jobs import LOADED_COLUMNS, feed_tables
 from canopy.sources.feed import LOADED_SCHEMA, REJECTED_SCHEMA
 from canopy.sources.store import read_optional
-from canopy.sources.tables import read_table, table_path
+from canopy.sources.tables import COST_CENTER_CHANGES, read_table, table_path
+from canopy.streaming.change_stream import current_paths, start_path_updates
 from canopy.streaming.feed_stream import (
     latest_totals,
     read_feed_stream,
@@ -26,14 +27,14 @@ from canopy.streaming.feed_stream import (
 )
 
 
-def _feed_pattern(folder: str) -> str:
-    # A pattern, as the file source asks for one, that matches the feed table and no neighbour.
-    return table_path(folder, "cost_feed").replace(".parquet", ".parque[t]")
+def _pattern(folder: str, table: str) -> str:
+    # A pattern, as the file source asks for one, that matches the table and no neighbour.
+    return table_path(folder, table).replace(".parquet", ".parque[t]")
 
 
 def _ingest(spark: SparkSession, folder: str, target: str) -> dict[str, str]:
     t = feed_tables(target)
-    query = start_feed_ingest(read_feed_stream(spark, _feed_pattern(folder)), costs_path=t["costs"],
+    query = start_feed_ingest(read_feed_stream(spark, _pattern(folder, "cost_feed")), costs_path=t["costs"],
                               rejects_path=t["rejects"], registry_path=t["registry"],
                               checkpoint=f"{target}/_progress")
     query.awaitTermination()
@@ -60,10 +61,21 @@ def stream_node_totals(spark: SparkSession, folder: str, target: str | None = No
     t = feed_tables(target)
     paths = cost_center_paths(read_table(spark, folder, "cost_centers"))
     query = start_node_totals(
-        read_feed_stream(spark, _feed_pattern(folder)),
+        read_feed_stream(spark, _pattern(folder, "cost_feed")),
         costs=read_table(spark, folder, "costs"), paths=paths, costs_path=t["costs"],
         rejects_path=t["rejects"], registry_path=t["registry"], totals_path=f"{target}/node_totals",
         checkpoint=f"{target}/_progress",
     )
     query.awaitTermination()
     return latest_totals(spark, f"{target}/node_totals")
+
+
+def stream_cost_center_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the changes of cost centers into the stored path table under ``target``; return the current paths.
+
+    Only branches that a change moves are walked; the rest of the table stays as it is.
+    """
+    target = target or fresh_folder(spark, "path-stream")
+    changes = spark.readStream.schema(COST_CENTER_CHANGES).parquet(_pattern(folder, "cost_center_changes"))
+    start_path_updates(changes, start=read_table(spark, folder, "cost_centers"), target=target, checkpoint=f"{target}/_progress").awaitTermination()
+    return current_paths(spark, target)

@@ -51,6 +51,13 @@ COST_CENTER_PERIODS = T.StructType([
     T.StructField("valid_to", T.DateType()),
 ])
 
+COST_CENTER_CHANGES = T.StructType([
+    T.StructField("change_no", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    *COST_CENTERS,
+    T.StructField("deleted", T.BooleanType()),
+])
+
 BOM_ITEMS = T.StructType([
     T.StructField("item_id", T.StringType()),
     T.StructField("assembly_id", T.StringType()),
@@ -64,7 +71,9 @@ SCHEMAS = {
     "cost_feed": COST_FEED,
     "employees": EMPLOYEES,
     "part_links": PART_LINKS,
+    "costs_earlier": COSTS,
     "cost_center_periods": COST_CENTER_PERIODS,
+    "cost_center_changes": COST_CENTER_CHANGES,
     "bom_items": BOM_ITEMS,
 }
 

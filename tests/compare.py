@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["cost_centers", "costs", "cost_feed", "employees", "part_links"]
+TABLES = ["cost_centers", "costs", "cost_feed", "employees", "part_links",
+          "cost_center_periods", "cost_center_changes", "bom_items", "costs_earlier"]
 
 
 def _norm(value):
