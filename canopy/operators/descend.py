@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from canopy.operators.traverse import CycleError, observed_metrics, walk_folder
-from canopy.operators.validation import loop_members
+from canopy.operators.loops import loop_groups
 
-#: Levels after which the structure is searched for a loop below the start rows.
+#: Levels after which the structure is searched for loops; what is reached is compared with them then and at each doubling.
 CHECK_LEVELS = 64
 
 
@@ -35,7 +35,7 @@ def carry_down(rows: DataFrame, *, id_col: str, parent_col: str, start: Column,
     amount = F.count(F.lit(1)) if factor is None else F.lit(1).cast("double")
     tops = rows.where(start & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(amount.alias("amount"))
     top = F.col("id") if per_top else F.lit(None).cast(rows.schema[id_col].dataType)
-    found, level, checked = tops.select(top.alias("top"), "id", "amount"), 1, False
+    found, level, check_at, loops = tops.select(top.alias("top"), "id", "amount"), 1, CHECK_LEVELS, None
     while True:
         seen = Observation()
         path = f"{folder}/level={level}"
@@ -44,14 +44,15 @@ def carry_down(rows: DataFrame, *, id_col: str, parent_col: str, start: Column,
         if not observed_metrics(seen, rows=0)["rows"]:
             schema = found.schema.add("level", "integer")
             return spark.read.schema(schema).parquet(folder)
-        if level >= CHECK_LEVELS and not checked:
-            # Whatever a reachable loop feeds is still being reached now, the loop's own ids included.
-            loops = loop_members(rows, id_col=id_col, parent_col=parent_col)
+        if level >= check_at:
+            # Whatever a reachable loop feeds is reached again and again, the loop's own ids included.
+            if loops is None:
+                loops = loop_groups(rows, id_col=id_col, parent_col=parent_col).select(F.col("id").alias("_cn_loop"))
             reached = spark.read.schema(found.schema).parquet(folder)
-            looped = loops.join(reached, loops[id_col] == reached["id"], "left_semi").first()
+            looped = loops.join(reached, loops["_cn_loop"] == reached["id"], "left_semi").first()
             if looped:
                 raise CycleError(f"chain revisits id {looped[0]!r}")
-            checked = True
+            check_at *= 2
         found = found.join(links, F.col("id") == F.col("_cn_parent")).groupBy("top", F.col("_cn_child").alias("id")).agg(
             F.sum(F.col("amount") * F.col("_cn_factor")).alias("amount"))
         level += 1

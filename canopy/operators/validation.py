@@ -7,14 +7,10 @@ nodes.  These reports make those rows visible.  All comparisons are exact.
 
 from __future__ import annotations
 
-import functools
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.config import ensure_checkpoint_dir
-from canopy.operators.traverse import observed_metrics
+from canopy.operators.loops import loop_groups
 
 
 def unreachable_rows(rows: DataFrame, reached: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
@@ -30,73 +26,6 @@ def unreachable_rows(rows: DataFrame, reached: DataFrame, *, id_col: str, parent
     )
 
 
-def _trim_to_cycles(edges: DataFrame, folder_hint: str) -> DataFrame:
-    """Drop, pass by pass, every edge whose child has no child or whose parent has no parent.
-
-    Such ids cannot lie on a loop.  On a tree each pass removes the current
-    leaves and roots, so the edge set shrinks quickly and what remains holds
-    the loops and the paths between them.  Each pass is stored to the
-    checkpoint folder and its size is observed by the same job.
-    """
-    current = edges
-    size = None
-    while True:
-        children = current.select(F.col("_cn_p").alias("_cn_x")).distinct()
-        parents = current.select(F.col("_cn_c").alias("_cn_x")).distinct()
-        alive = children.join(parents, "_cn_x", "left_semi")
-        kept = (
-            current.join(alive, F.col("_cn_c") == F.col("_cn_x"), "left_semi")
-            .join(alive.withColumnRenamed("_cn_x", "_cn_y"), F.col("_cn_p") == F.col("_cn_y"), "left_semi")
-        )
-        seen = Observation(f"canopy-trim-{uuid.uuid4().hex}")
-        path = f"{folder_hint}/trim-{uuid.uuid4().hex}"
-        kept.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
-        current = kept.sparkSession.read.parquet(path)
-        n = observed_metrics(seen, n=0)["n"]
-        if n == 0 or n == size:
-            return current
-        size = n
-
-
-def loop_members(rows: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
-    """Distinct ids that can return to themselves by following child-to-parent links.
-
-    The edge set is first trimmed to the part that can hold loops (see
-    ``_trim_to_cycles``).  Then a breadth-first walk goes upwards from every
-    remaining id; each walk carries the ids it passed, reports its start when it
-    comes back to it and ends when it meets any other id twice, so walks stay
-    finite on any graph.  Walks from one start that meet at the same id are
-    merged level by level, which bounds a level to (start, id) pairs.
-    Every level is checkpointed; its live-walk count is observed by the same job.
-    """
-    spark = rows.sparkSession
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/canopy-loops-{uuid.uuid4().hex}"
-    edges = _trim_to_cycles(
-        rows.where(F.col(parent_col).isNotNull())
-        .select(F.col(id_col).alias("_cn_c"), F.col(parent_col).alias("_cn_p"))
-        .distinct(),
-        folder,
-    )
-    frontier = edges.select(
-        F.col("_cn_c").alias("start"), F.col("_cn_p").alias("cur"), F.array(F.col("_cn_c")).alias("seen")
-    )
-    hits: list[DataFrame] = []
-    going_on = (F.col("cur") != F.col("start")) & ~F.array_contains(F.col("seen"), F.col("cur"))
-    while True:
-        seen = Observation(f"canopy-loops-{uuid.uuid4().hex}")
-        frontier = frontier.observe(
-            seen, F.count(F.when(going_on, 1)).alias("alive")
-        ).checkpoint(eager=True)
-        hits.append(frontier.where(F.col("cur") == F.col("start")).select(F.col("start").alias(id_col)))
-        if observed_metrics(seen, alive=0)["alive"] == 0:
-            break
-        alive = frontier.where(going_on).dropDuplicates(["start", "cur"])
-        frontier = alive.join(edges, F.col("cur") == F.col("_cn_c"), "inner").select(
-            "start", F.col("_cn_p").alias("cur"), F.array_append("seen", F.col("cur")).alias("seen")
-        )
-    return functools.reduce(lambda a, b: a.unionByName(b), hits).distinct()
-
-
 def adjacency_defects(rows: DataFrame, *, id_col: str = "id", parent_col: str = "parentid") -> DataFrame:
     """Per id: repeated rows, distinct parents, self parent, dangling parent and loop membership.
 
@@ -118,9 +47,7 @@ def adjacency_defects(rows: DataFrame, *, id_col: str = "id", parent_col: str =
         F.coalesce(F.max("_cn_self"), F.lit(False)).alias("self_parent"),
         F.max("_cn_dangling").alias("dangling_parent"),
     )
-    loops = loop_members(rows, id_col=id_col, parent_col=parent_col).select(
-        F.col(id_col).alias("_cn_loop")
-    )
+    loops = loop_groups(rows, id_col=id_col, parent_col=parent_col).select(F.col("id").alias("_cn_loop"))
     out = per_id.join(loops, F.col(id_col) == F.col("_cn_loop"), "left").select(
         id_col, "repeated", "parent_count", "self_parent", "dangling_parent",
         F.col("_cn_loop").isNotNull().alias("in_loop"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from canopy.config import fresh_folder
 from canopy.operators import paths as P, validation
 from canopy.operators.descend import carry_down
+from canopy.operators.loops import loop_groups
 from canopy.operators.levels import flatten_levels
 from canopy.operators.traverse import walk_chains
 from canopy.sources.store import replace_table
@@ -101,7 +102,7 @@ def org_unreachable_employees(spark: SparkSession, folder: str) -> DataFrame:
 def org_manager_loops(spark: SparkSession, folder: str) -> DataFrame:
     """Employees who can reach themselves through manager links, with a self-managed flag."""
     rows = _rows(spark, folder)
-    loops = validation.loop_members(rows, id_col="emp_id", parent_col="manager_id")
+    loops = loop_groups(rows, id_col="emp_id", parent_col="manager_id").select(F.col("id").alias("emp_id"))
     self_managed = rows.groupBy("emp_id").agg(
         F.coalesce(F.max(F.col("manager_id") == F.col("emp_id")), F.lit(False)).alias("self_managed")
     )

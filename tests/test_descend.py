@@ -39,3 +39,13 @@ def test_reachable_loop_fails_and_others_are_ignored(spark, monkeypatch):
     assert descend.carry_down(spark.createDataFrame(away, "part string, above string"), **options).count() == 4
     with pytest.raises(CycleError):
         descend.carry_down(spark.createDataFrame([*away, ("X", "A")], "part string, above string"), **options)
+
+
+def test_a_loop_below_the_first_check_fails_too(spark, scratch, monkeypatch):
+    monkeypatch.setattr(descend, "CHECK_LEVELS", 3)
+    chain = [("i0", None, "p0", 1)] + [(f"i{k}", f"p{k - 1}", f"p{k}", 2) for k in range(1, 9)] + [("i9", "p8", "p7", 1)]
+    folder = os.path.join(scratch, "late-loop")
+    items = spark.createDataFrame(chain, "item_id string, assembly_id string, part_id string, quantity int")
+    items.withColumn("quantity", F.col("quantity").cast("decimal(12,3)")).write.parquet(f"{folder}/bom_items.parquet")
+    with pytest.raises(CycleError):
+        parts.bom_quantity_explosion(spark, folder).count()

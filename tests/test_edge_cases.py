@@ -197,36 +197,6 @@ def test_walked_deletes_its_rounds(spark):
     assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
 
 
-def test_loop_members_brute_force(spark):
-    from canopy.operators.validation import loop_members
-
-    # Tree rows, a 3-loop with a tail, a self parent, two loops joined by a path, a dangling row.
-    data = [("R", "r", None), ("A", "a", "R"), ("B", "b", "A"), ("C", "c", "A"),
-            ("L1", "l", "L3"), ("L2", "l", "L1"), ("L3", "l", "L2"), ("T", "t", "L1"),
-            ("S", "s", "S"), ("P", "p", "Q"), ("Q", "q", "P"), ("M", "m", "Q"), ("N", "n", "M"),
-            ("U", "u", "N"), ("N", "n", "U"), ("D", "d", "missing"), ("A", "a", "C")]
-    rows = nodes(spark, data)
-    parents = {}
-    for i, _, p in data:
-        if p is not None:
-            parents.setdefault(i, set()).add(p)
-
-    def reaches_itself(x):
-        todo, seen = list(parents.get(x, ())), set()
-        while todo:
-            y = todo.pop()
-            if y == x:
-                return True
-            if y not in seen:
-                seen.add(y)
-                todo.extend(parents.get(y, ()))
-        return False
-
-    expected = {i for i, _, _ in data if reaches_itself(i)}
-    got = {r["id"] for r in loop_members(rows, id_col="id", parent_col="parentid").collect()}
-    assert got == expected == {"L1", "L2", "L3", "S", "P", "Q", "N", "U", "A", "C"}
-
-
 def test_anchor_with_two_parent_rows_and_unreachable_anchor(spark):
     rows = nodes(spark, [("R", "r", None), ("P1", "p", "R"), ("P2", "p", "R"), ("X", "x", "P1"),
                          ("X", "x", "P2"), ("Y", "y", "X"), ("Z", "z", "gone"), ("Z1", "z1", "Z")])
