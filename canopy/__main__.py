@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.plans import controlling, feed_jobs, history, org_chart, parts, setup_jobs, streaming_jobs
+from canopy.plans import controlling, feed_jobs, history, org_chart, parts, setup_jobs, streaming_jobs, tree_reports
 
-JOB_MODULES = (controlling, history, org_chart, parts, setup_jobs, feed_jobs, streaming_jobs)
+JOB_MODULES = (controlling, history, org_chart, parts, setup_jobs, feed_jobs, streaming_jobs, tree_reports)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

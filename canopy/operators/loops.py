@@ -13,23 +13,10 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopy.operators.traverse import observed_metrics, walk_folder
-
-
-class _Steps:
-    """Stores intermediate tables, which cuts their lineage, and counts their rows in the same job."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.spark, self.folder, self.number = rows.sparkSession, walk_folder(rows.sparkSession), 0
-
-    def __call__(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-        self.number += 1
-        seen, path = Observation(), f"{self.folder}/step={self.number}"
-        rows.observe(seen, F.count_if(F.expr(condition)).alias("n")).write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path), observed_metrics(seen, n=0)["n"]
+from canopy.operators.steps import Steps
 
 
 def _inner(links: DataFrame) -> DataFrame:
@@ -38,7 +25,7 @@ def _inner(links: DataFrame) -> DataFrame:
     return links.join(ends, "id", "left_semi").join(ends.select(F.col("id").alias("above")), "above", "left_semi").select("id", "above")
 
 
-def _junction_groups(links: DataFrame, store: _Steps) -> DataFrame | None:
+def _junction_groups(links: DataFrame, store: Steps) -> DataFrame | None:
     """Groups among few ids with any number of links: ``id`` and ``loop``, which names the group; None without any."""
     found, (links, size) = [], store(links)
     while size:
@@ -68,7 +55,7 @@ def _junction_groups(links: DataFrame, store: _Steps) -> DataFrame | None:
 
 def loop_groups(rows: DataFrame, *, id_col: str, parent_col: str) -> DataFrame:
     """Every id that can return to itself over parent links: ``id``, and ``loop``, the smallest id of its group."""
-    store = _Steps(rows)
+    store = Steps(rows.sparkSession)
     links = rows.where(F.col(id_col).isNotNull() & F.col(parent_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(parent_col).alias("above")).distinct()
     links, _ = store(_inner(links))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from canopy.config import fresh_folder
 from canopy.operators import paths as P, validation
 from canopy.operators.descend import carry_down
-from canopy.operators.loops import loop_groups
 from canopy.operators.levels import flatten_levels
+from canopy.operators.loops import loop_groups
 from canopy.operators.traverse import walk_chains
 from canopy.sources.store import replace_table
 from canopy.sources.tables import read_table
@@ -36,8 +36,8 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "employees")
 
 
-def _chains(spark: SparkSession, folder: str) -> DataFrame:
-    return reporting_chains(_rows(spark, folder))
+def _chains(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    return reporting_chains(_rows(spark, folder)) if stored is None else stored
 
 
 def org_reporting_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -52,19 +52,19 @@ def org_reporting_paths_from_executive(spark: SparkSession, folder: str,
     return reporting_chains(_rows(spark, folder), anchor=anchor)
 
 
-def org_max_depth(spark: SparkSession, folder: str) -> DataFrame:
+def org_max_depth(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """One row: the number of management levels (longest chain, the top counting as 1)."""
-    return P.max_depth(_chains(spark, folder), path_col="chain")
+    return P.max_depth(_chains(spark, folder, paths), path_col="chain")
 
 
-def org_team_inclusive(spark: SparkSession, folder: str, manager: int = EXECUTIVE) -> DataFrame:
+def org_team_inclusive(spark: SparkSession, folder: str, manager: int = EXECUTIVE, paths: DataFrame | None = None) -> DataFrame:
     """``manager`` and everyone reporting to them directly or indirectly, through stored chains."""
-    return P.subtree(_chains(spark, folder), manager, path_col="chain").select("emp_id", "name")
+    return P.subtree(_chains(spark, folder, paths), manager, path_col="chain").select("emp_id", "name")
 
 
-def org_team_strict(spark: SparkSession, folder: str, manager: int = EXECUTIVE) -> DataFrame:
+def org_team_strict(spark: SparkSession, folder: str, manager: int = EXECUTIVE, paths: DataFrame | None = None) -> DataFrame:
     """Everyone below ``manager`` in the stored chains, without ``manager``."""
-    return P.subtree(_chains(spark, folder), manager, path_col="chain",
+    return P.subtree(_chains(spark, folder, paths), manager, path_col="chain",
                      include_self=False).select("emp_id", "name")
 
 
@@ -73,9 +73,9 @@ def org_recursive_reports(spark: SparkSession, folder: str, manager: int = EXECU
     return reporting_chains(_rows(spark, folder), anchor=manager).select("emp_id", "name")
 
 
-def org_headcount_per_manager(spark: SparkSession, folder: str) -> DataFrame:
+def org_headcount_per_manager(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Chains below each manager and chains in which the manager is the direct superior."""
-    chains = _chains(spark, folder)
+    chains = _chains(spark, folder, paths)
     above = chains.select(
         F.posexplode(F.slice("chain", 1, F.array_size("chain") - 1)).alias("_cn_pos", "emp_id"),
         (F.array_size("chain") - 2).alias("_cn_direct"),
@@ -86,10 +86,10 @@ def org_headcount_per_manager(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def org_levels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def org_levels(spark: SparkSession, folder: str, target: str | None = None, paths: DataFrame | None = None) -> DataFrame:
     """Level table of the org chart (``level1`` is the top); replaces the target table."""
     target = target or f"{fresh_folder(spark, 'org')}/org_levels"
-    return replace_table(flatten_levels(_chains(spark, folder), id_col="emp_id", path_col="chain"), target)
+    return replace_table(flatten_levels(_chains(spark, folder, paths), id_col="emp_id", path_col="chain"), target)
 
 
 def org_unreachable_employees(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +109,9 @@ def org_manager_loops(spark: SparkSession, folder: str) -> DataFrame:
     return loops.join(self_managed, "emp_id", "inner").select("emp_id", "self_managed")
 
 
-def org_chain_of_command(spark: SparkSession, folder: str) -> DataFrame:
+def org_chain_of_command(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Closure table: each employee with every manager above them and themself, with levels."""
-    return P.ancestor_pairs(_chains(spark, folder), id_col="emp_id", path_col="chain",
+    return P.ancestor_pairs(_chains(spark, folder, paths), id_col="emp_id", path_col="chain",
                             ancestor_col="manager", ancestor_depth_col="manager_depth",
                             depth_col="depth")
 

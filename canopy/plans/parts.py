@@ -3,7 +3,8 @@
 A part used in several assemblies has one link row per use, so the structure
 is a DAG: a chain of link rows from a finished product (NULL assembly) down to
 a part is one *use* of that part, and a standard part may have thousands of
-them.  Paths are stored per use; explosion and where-used reports read them.
+them.  Paths are stored per use; explosion and where-used reports read them, and take
+the table that ``bom_paths`` stored as ``paths`` so as not to follow the links again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from canopy.config import fresh_folder
 from canopy.functions.paths import path_depth, path_text
 from canopy.operators import paths as P, validation
+from canopy.operators.alike import alike_assemblies
 from canopy.operators.descend import carry_down
 from canopy.operators.levels import flatten_levels
 from canopy.operators.traverse import walk_chains
@@ -35,8 +37,8 @@ def _rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "part_links")
 
 
-def _paths(spark: SparkSession, folder: str) -> DataFrame:
-    return structure_paths(_rows(spark, folder))
+def _paths(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    return structure_paths(_rows(spark, folder)) if stored is None else stored
 
 
 def bom_paths(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -54,15 +56,15 @@ def bom_max_depth(spark: SparkSession, folder: str) -> DataFrame:
     return _reached(_rows(spark, folder)).agg(F.max("level").alias("max_depth"))
 
 
-def bom_explosion(spark: SparkSession, folder: str, product: str = PRODUCT) -> DataFrame:
+def bom_explosion(spark: SparkSession, folder: str, product: str = PRODUCT, paths: DataFrame | None = None) -> DataFrame:
     """Every use of every part within ``product``, the product included, with its depth."""
-    return P.subtree(_paths(spark, folder), product).select(
+    return P.subtree(_paths(spark, folder, paths), product).select(
         "part_id", "part_name", path_depth("hierarchy").alias("depth"))
 
 
-def bom_components_strict(spark: SparkSession, folder: str, product: str = PRODUCT) -> DataFrame:
+def bom_components_strict(spark: SparkSession, folder: str, product: str = PRODUCT, paths: DataFrame | None = None) -> DataFrame:
     """Every use of a part strictly inside ``product``."""
-    return P.subtree(_paths(spark, folder), product, include_self=False).select("part_id", "part_name")
+    return P.subtree(_paths(spark, folder, paths), product, include_self=False).select("part_id", "part_name")
 
 
 def bom_recursive_explosion(spark: SparkSession, folder: str, product: str = PRODUCT) -> DataFrame:
@@ -70,9 +72,9 @@ def bom_recursive_explosion(spark: SparkSession, folder: str, product: str = PRO
     return structure_paths(_rows(spark, folder), anchor=product).select("part_id", "part_name")
 
 
-def bom_where_used(spark: SparkSession, folder: str, part: str = STANDARD_PART) -> DataFrame:
+def bom_where_used(spark: SparkSession, folder: str, part: str = STANDARD_PART, paths: DataFrame | None = None) -> DataFrame:
     """Each use of ``part`` with every assembly and product above it."""
-    uses = P.ending_at(_paths(spark, folder), part).select(
+    uses = P.ending_at(_paths(spark, folder, paths), part).select(
         path_text("hierarchy", "/").alias("path_id"), "hierarchy")
     return uses.select("path_id", F.posexplode("hierarchy").alias("pos", "used_in")).select(
         "path_id", "used_in", F.col("pos").cast("int").alias("pos"))
@@ -101,10 +103,10 @@ def bom_quantity_explosion(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("amount").alias("quantity"))
 
 
-def bom_levels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def bom_levels(spark: SparkSession, folder: str, target: str | None = None, paths: DataFrame | None = None) -> DataFrame:
     """Level table of the parts structure; replaces the target table."""
     target = target or f"{fresh_folder(spark, 'bom')}/part_levels"
-    return replace_table(flatten_levels(_paths(spark, folder), id_col="part_id"), target)
+    return replace_table(flatten_levels(_paths(spark, folder, paths), id_col="part_id"), target)
 
 
 def bom_unreachable_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +115,13 @@ def bom_unreachable_parts(spark: SparkSession, folder: str) -> DataFrame:
     return validation.unreachable_rows(rows, _reached(rows), id_col="part_id", parent_col="assembly_id")
 
 
-def bom_ancestor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def bom_ancestor_pairs(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
     """Closure table: each use of a part with every assembly above it and itself."""
-    return P.ancestor_pairs(_paths(spark, folder), id_col="part_id", depth_col="depth")
+    return P.ancestor_pairs(_paths(spark, folder, paths), id_col="part_id", depth_col="depth")
+
+
+def bom_equal_assemblies(spark: SparkSession, folder: str) -> DataFrame:
+    """Assemblies that exist more than once under different ids, each with the smallest id of its group."""
+    alike = alike_assemblies(read_table(spark, folder, "bom_items"))
+    several = alike.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return alike.join(several, "group_id").select("assembly_id", "group_id")

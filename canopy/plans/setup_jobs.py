@@ -45,6 +45,22 @@ def _loosely(reference: Column) -> Column:
     return F.translate(F.trim(reference), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _broken_references(centers: DataFrame, costs: DataFrame) -> DataFrame:
+    """References that name no cost center, per table: ``source``, ``reference``, ``rows`` and the ``amount`` booked on it."""
+    none = F.lit(None).cast(TOTAL_TYPE)
+    found = centers.groupBy(F.col("parentid").alias("reference")).agg(F.count(F.lit(1)).alias("rows"), F.first(none).alias("amount")).select(
+        F.lit("cost_centers").alias("source"), "*")
+    found = found.unionByName(costs.groupBy(F.col("costcenterid").alias("reference")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount")).select(F.lit("costs").alias("source"), "*"))
+    return found.where("reference is not null").join(centers.select("id").distinct(), F.col("reference") == F.col("id"), "left_anti")
+
+
+def _clear_matches(centers: DataFrame) -> DataFrame:
+    """Loose forms that belong to a single cost center, as ``_key``, with its id."""
+    return centers.select("id").distinct().groupBy(_loosely(F.col("id")).alias("_key")).agg(
+        F.min("id").alias("corrected_id"), F.count(F.lit(1)).alias("_n")).where("_n = 1")
+
+
 def cost_center_reference_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """References that name no cost center but match exactly one loosely; corrected tables go to ``target``.
 
@@ -52,18 +68,33 @@ def cost_center_reference_repair(spark: SparkSession, folder: str, target: str |
     """
     target = target or fresh_folder(spark, "repaired")
     centers, costs = read_table(spark, folder, "cost_centers"), read_table(spark, folder, "costs")
-    none = F.lit(None).cast(TOTAL_TYPE)
-    found = centers.groupBy(F.col("parentid").alias("reference")).agg(F.count(F.lit(1)).alias("rows"), F.first(none).alias("amount")).select(
-        F.lit("cost_centers").alias("source"), "*")
-    found = found.unionByName(costs.groupBy(F.col("costcenterid").alias("reference")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount")).select(F.lit("costs").alias("source"), "*"))
-    ids = centers.select("id").distinct()
-    broken = found.where("reference is not null").join(ids, F.col("reference") == F.col("id"), "left_anti")
-    matches = ids.groupBy(_loosely(F.col("id")).alias("_key")).agg(F.min("id").alias("corrected_id"), F.count(F.lit(1)).alias("_n")).where("_n = 1")
-    repairs = broken.join(matches, _loosely(F.col("reference")) == F.col("_key")).select("source", "reference", "corrected_id", "rows", "amount")
+    repairs = _broken_references(centers, costs).join(_clear_matches(centers), _loosely(F.col("reference")) == F.col("_key")).select(
+        "source", "reference", "corrected_id", "rows", "amount")
     repairs = replace_table(repairs, f"{target}/repairs")
     for name, table, column in (("cost_centers", centers, "parentid"), ("costs", costs, "costcenterid")):
         own = repairs.where(F.col("source") == name).select(F.col("reference").alias("_broken"), "corrected_id")
         fixed = table.join(own, F.col(column) == F.col("_broken"), "left").withColumn(column, F.coalesce("corrected_id", column))
         replace_table(fixed.select(table.columns), f"{target}/{name}")
     return repairs
+
+
+def _nearby(text: Column) -> Column:
+    """Hashes of a text and of all it becomes by leaving out one character; texts one typing error apart share one."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(text)), lambda k: F.xxhash64(F.concat(F.substring(text, F.lit(1), k - 1), F.substring(text, k + 1, F.length(text)))))
+    return F.array_distinct(F.array_append(F.when(F.length(text) > 0, shorter).otherwise(F.array().cast("array<bigint>")), F.xxhash64(text)))
+
+
+def cost_center_reference_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each broken reference without a clear correction, the cost centers at most one typing error away.
+
+    Outer spaces and the case of A to Z don't count.  Only texts that share a shortened form are compared.
+    """
+    centers, costs = read_table(spark, folder, "cost_centers"), read_table(spark, folder, "costs")
+    broken = _broken_references(centers, costs).withColumn("_loose", _loosely(F.col("reference")))
+    open_ones = broken.join(_clear_matches(centers), F.col("_loose") == F.col("_key"), "left_anti")
+    texts = open_ones.select("_loose").distinct().select("_loose", F.explode(_nearby(F.col("_loose"))).alias("_form"))
+    ids = centers.select("id").distinct().select("id", _loosely(F.col("id")).alias("_id_loose"))
+    ids = ids.select("id", "_id_loose", F.explode(_nearby(F.col("_id_loose"))).alias("_form"))
+    near = texts.join(ids, "_form").where(F.levenshtein("_loose", "_id_loose", 1).between(0, 1)).groupBy("_loose").agg(
+        F.array_sort(F.collect_set("id")).alias("candidates"))
+    return open_ones.join(near, "_loose").select("source", "reference", "candidates", "rows")
