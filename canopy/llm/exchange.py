@@ -31,9 +31,12 @@ def slots_of(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_chunks(documents: DataFrame, key: str) -> DataFrame:
-    """Add ``_chunk``, by the hash of ``key``, which decides where a document is worked on."""
-    return documents.withColumn("_chunk", F.pmod(F.xxhash64(F.col(key)), F.lit(2 * slots_of(documents))).cast("int"))
+def in_chunks(documents: DataFrame, key: str, per_slot: int = 2) -> DataFrame:
+    """Add ``_chunk``, by the hash of ``key``, which decides where a document is worked on.
+
+    There are ``per_slot`` chunks for each slot: more for work that needs much memory for each word.
+    """
+    return documents.withColumn("_chunk", F.pmod(F.xxhash64(F.col(key)), F.lit(per_slot * slots_of(documents))).cast("int"))
 
 
 def enough_bits(base: int, slots: int) -> int:

@@ -99,28 +99,31 @@ def score_texts(documents: DataFrame, trains: Column, key: str = "doc_id", text:
     kept = [f for f in documents.schema if f.name not in (text, *RESULT.names)]
     names = [f.name for f in kept]
     rows = documents.select(*(f"`{n}`" for n in names), F.col(text).alias("_text"), F.coalesce(trains, F.lit(False)).alias("_trains"))
-    rows = X.in_chunks(rows, key)
+    rows = X.in_chunks(rows, key, per_slot=4)
     slots = X.slots_of(documents)
     bits = [X.enough_bits(48 if size == 1 else 40, slots) for size in range(1, order + 1)]
     lead = order - 1
 
-    def load(table: pa.Table) -> tuple[X.Chunk, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]]:
-        """The chunk, which tokens train, and per order: places, different hashes, which one each place has, own counts."""
+    def load(table: pa.Table) -> tuple[X.Chunk, np.ndarray]:
+        """The chunk, and which of its tokens train."""
         starts = [START % k for k in range(lead)]
         chunk = X.Chunk(table, key, utf8(table.column("_text")), lambda data: [*starts, *spaced_words(data and data.lower()), END], HashCache())
         learned = np.repeat(np.array(chunk.table.column("_trains").to_pylist(), bool), chunk.lengths)
-        found = []
+        return chunk, learned
+
+    def ngrams(chunk: X.Chunk, learned: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """One order after the other: places, different hashes, which one each place has, own counts."""
         for size in range(1, order + 1):
             places, hashes = chunk.windows(size)
-            places = places + size - 1
+            places = (places + size - 1).astype(np.int32)
             codes, which = np.unique(X.cut(hashes, bits[size - 1]), return_inverse=True)
-            found.append((places, codes, which, np.bincount(which, weights=learned[places], minlength=len(codes)).astype(np.int64)))
-        return chunk, learned, found
+            del hashes
+            which = which.astype(np.int32)
+            yield places, codes, which, np.bincount(which, weights=learned[places], minlength=len(codes)).astype(np.int32)
 
     def ask(group: tuple, table: pa.Table) -> pa.Table:
-        _, _, found = load(table)
         return X.to_table([(size * slots + slot, group[0].as_py(), X.pack_keys(codes[own], bits[size]), planes(counts[own]))
-                           for size, (_, codes, _, counts) in enumerate(found) for slot, own in X.by_slot(codes, slots)], X.MESSAGE)
+                           for size, (_, codes, _, counts) in enumerate(ngrams(*load(table))) for slot, own in X.by_slot(codes, slots)], X.MESSAGE)
 
     def tell(group: tuple, table: pa.Table) -> pa.Table:
         size, asked = group[0].as_py() // slots, table.to_pylist()
@@ -135,16 +138,14 @@ def score_texts(documents: DataFrame, trains: Column, key: str = "doc_id", text:
         return X.to_table(told, X.ANSWER)
 
     def count(table: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, learned, found = load(table)
+        chunk, learned = load(table)
         told = sorted(zip(answers.column("slot").to_pylist(), answers.column("notes").to_pylist()))
-        totals = np.concatenate([from_planes(notes) for slot, notes in told if slot >= 0])
         types = sum(int(from_planes(notes)[0]) for slot, notes in told if slot < 0)
-        seen, others, at = np.zeros((2, order, len(chunk.hashes)), np.int64), None, 0
-        for size, (places, codes, which, own) in enumerate(found):
-            total = totals[at: at + len(codes)]
-            seen[0, size, places], seen[1, size, places] = total[which], (total - own)[which]
-            at += len(codes)
-        seen, others = seen
+        by_order = [[notes for slot, notes in told if slot >= 0 and slot // slots == size] for size in range(order)]
+        seen, others = np.zeros((2, order, len(chunk.hashes)), np.int64)
+        for size, (places, codes, which, own) in enumerate(ngrams(chunk, learned)):
+            total = np.concatenate([np.empty(0, np.int64), *map(from_planes, by_order[size])])
+            seen[size, places], others[size, places] = total[which], (total - own)[which]
         tokens = np.flatnonzero(np.concatenate([np.arange(n) >= lead for n in chunk.lengths]))
         held = tokens[learned[tokens]]
         cell = bucket(others[order - 2, held - 1]) if order > 1 else np.zeros(len(held), np.int64)
