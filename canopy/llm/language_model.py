@@ -100,7 +100,7 @@ def score_texts(documents: DataFrame, trains: Column, key: str = "doc_id", text:
     names = [f.name for f in kept]
     rows = documents.select(*(f"`{n}`" for n in names), F.col(text).alias("_text"), F.coalesce(trains, F.lit(False)).alias("_trains"))
     rows = X.in_chunks(rows, key, per_slot=4)
-    slots = X.slots_of(documents)
+    slots = -(-X.slots_of(documents) // 2)  # for each order; with many small chunks, more slots would mean many tiny messages
     bits = [X.enough_bits(48 if size == 1 else 40, slots) for size in range(1, order + 1)]
     lead = order - 1
 
