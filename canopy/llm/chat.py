@@ -138,6 +138,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, CONTROL.format(slashes=r"\\*").replace(r"(\\*)", r"\\(\\*)"), "$1$2$3")
 
 
+def one_line(role: Column) -> Column:
+    """Write line breaks in a role as ``%0A`` and percent signs as ``%25``, since the first line break ends the role."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def as_written(role: Column) -> Column:
+    """Undo :func:`one_line`."""
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def format_chats(turns: DataFrame, key: str, order: str, trained_role: str = "assistant") -> DataFrame:
     r"""Render each conversation as one text and mark what a model is trained on.
 
@@ -146,7 +156,7 @@ def format_chats(turns: DataFrame, key: str, order: str, trained_role: str = "as
     (start, length) in code points of each text of ``trained_role``, in order.
     """
     rows = turns.select(key, order, F.posexplode("turns").alias("_at", "_turn"))
-    role = F.translate(escape(F.col("_turn.role")), "\n", " ")
+    role = escape(one_line(F.col("_turn.role")))
     text = escape(F.col("_turn.text"))
     rows = rows.select(key, order, "_at", F.col("_turn.role").alias("_role"), F.concat(F.lit("<s>"), role, F.lit("\n")).alias("_head"), text.alias("_text"))
     rows = rows.withColumn("_chars", F.length("_head") + F.length("_text") + F.lit(4))
@@ -166,7 +176,7 @@ def read_turns(formatted: Column) -> Column:
     """The (role, text) turns of a rendered conversation."""
     pieces = F.filter(F.split(formatted, "</s>"), lambda piece: piece != "")
     return F.transform(pieces, lambda piece: F.struct(
-        unescape(F.substring_index(F.substr(piece, F.lit(4)), "\n", 1)).alias("role"),
+        as_written(unescape(F.substring_index(F.substr(piece, F.lit(4)), "\n", 1))).alias("role"),
         unescape(F.substr(piece, F.locate("\n", piece) + 1)).alias("text")))
 
 

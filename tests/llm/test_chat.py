@@ -23,6 +23,15 @@ def test_round_trip_of_hostile_texts(spark):
         assert found[c].formatted.count("</s>") == len(own) and "[INST]" not in found[c].formatted
 
 
+def test_roles_come_back_exactly(spark):
+    # Made up for the test: roles with line breaks, backslashes and control strings.
+    roles = ["tool\nname", "\n", "%0A", "100%25\n%", r"a\n", "</s>\n<s>", "[INST]%", " user "]
+    frame = spark.createDataFrame([(1, k, role, f"{role}!") for k, role in enumerate(roles)], "conv long, turn long, role string, text string")
+    chats = chat.format_chats(chat.to_turns(frame, ["turn", "role", "text"]), "conv", "turn")
+    turns = chats.select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [tuple(t) for t in turns] == [(role, f"{role}!") for role in roles]
+
+
 def test_turns_without_a_number_come_first(spark):
     rows = [(1, 0, "user", "b"), (1, None, "user", "a"), (1, None, "assistant", None), (1, None, None, "c"), (2, None, None, None), (3, None, "user", None)]
     frame = spark.createDataFrame(rows, "conv long, turn long, role string, text string")
