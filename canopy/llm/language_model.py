@@ -37,6 +37,8 @@ END, START = b" end", b" start %d"
 FINE = 4
 LEVELS = 256
 TOKENS, TYPES = -1, -2
+#: Stretches into which the hashes of a slot are divided while their counts are added up.
+STRETCHES = 8
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -126,15 +128,25 @@ def score_texts(documents: DataFrame, trains: Column, key: str = "doc_id", text:
                            for size, (_, codes, _, counts) in enumerate(ngrams(*load(table))) for slot, own in X.by_slot(codes, slots)], X.MESSAGE)
 
     def tell(group: tuple, table: pa.Table) -> pa.Table:
-        size, asked = group[0].as_py() // slots, table.to_pylist()
-        keys = [X.unpack_keys(m["keys"], bits[size]) for m in asked]
-        codes, which = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(which, weights=np.concatenate([from_planes(m["notes"]) for m in asked])).astype(np.int64)
-        answers = np.split(totals[which], np.cumsum([len(k) for k in keys])[:-1])
-        told = [(m["chunk"], m["slot"], planes(a)) for m, a in zip(asked, answers)]
+        """Add up the counts of all chunks, a stretch of the hashes at a time, so that little is held at once."""
+        size, senders = group[0].as_py() // slots, list(zip(table.column("chunk").to_pylist(), table.column("slot").to_pylist()))
+        keys = [X.unpack_keys(data.as_py(), bits[size]) for data in table.column("keys")]
+        counts = [from_planes(data.as_py()).astype(np.int32) for data in table.column("notes")]
+        low, high = min(int(k[0]) for k in keys), max(int(k[-1]) for k in keys)
+        limits = np.array([low + (high - low) * part // STRETCHES for part in range(1, STRETCHES)], np.uint64)
+        cuts = [[0, *np.searchsorted(k, limits).tolist(), len(k)] for k in keys]
+        markers = X.cut(window_hashes(HashCache().hashes([START % k for k in range(lead)]), 1), bits[0])
+        answers, types = [[] for _ in keys], 0
+        for part in range(STRETCHES):
+            own = [slice(c[part], c[part + 1]) for c in cuts]
+            codes, which = np.unique(np.concatenate([k[o] for k, o in zip(keys, own)]), return_inverse=True)
+            totals = np.bincount(which, weights=np.concatenate([c[o] for c, o in zip(counts, own)]), minlength=len(codes)).astype(np.int64)
+            types += int((totals[~np.isin(codes, markers)] > 0).sum())
+            for answer, told in zip(answers, np.split(totals[which], np.cumsum([o.stop - o.start for o in own])[:-1])):
+                answer.append(told)
+        told = [(chunk, slot, planes(np.concatenate(answer))) for (chunk, slot), answer in zip(senders, answers)]
         if size == 0:
-            markers = X.cut(window_hashes(HashCache().hashes([START % k for k in range(lead)]), 1), bits[0])
-            told.append((asked[0]["chunk"], -1, planes(np.array([(totals[~np.isin(codes, markers)] > 0).sum()]))))
+            told.append((senders[0][0], -1, planes(np.array([types]))))
         return X.to_table(told, X.ANSWER)
 
     def count(table: pa.Table, answers: pa.Table) -> pa.Table:
