@@ -32,6 +32,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose paths match ``pattern``, in order."""
+    files, place = _located(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(place) or [])
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job made for itself."""
     files, place = _located(spark, path)

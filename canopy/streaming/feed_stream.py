@@ -16,7 +16,8 @@ Late bookings (old ``date``) are ordinary rows here: nothing is filtered by even
 The rollup job keeps a table of inclusive-total changes partitioned by
 ``version``: version -1 holds the totals of the bookings before the stream,
 and version ``n`` the credit of the bookings in batch ``n``'s partition of the costs
-table, for the ids above them only.  Current totals are the per-id sum over all versions.
+table, for the ids above them only.  Current totals are the per-id sum over all versions,
+of which readers take merged ones where they can (:mod:`canopy.streaming.merged_totals`).
 """
 
 from __future__ import annotations
@@ -25,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from canopy.operators.measures import TOTAL_TYPE, credit_totals
+from canopy.operators.measures import credit_totals
 from canopy.sources.feed import LOADED_SCHEMA, load_feed_batch
 from canopy.sources.store import read_optional, table_exists
 from canopy.sources.tables import COST_FEED
+from canopy.streaming.merged_totals import add_up, merge_versions, published, widest
 
 BASE_VERSION = -1
+#: Versions that are merged into one; the same for all runs on a totals table.
+MERGE_EVERY = 16
 
 
 def read_feed_stream(spark: SparkSession, pattern: str, *, files_per_batch: int | None = None) -> DataFrame:
@@ -59,22 +63,22 @@ def start_feed_ingest(feed_stream: DataFrame, *, costs_path: str, rejects_path:
     return writer.start()
 
 
-def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+def latest_totals(spark: SparkSession, totals_path: str, merge_every: int = MERGE_EVERY) -> DataFrame:
     """Current inclusive totals ``(id, total)``: the per-id sum of all published changes.
 
     NULL changes (only NULL amounts credited) keep a total NULL until a real
     amount arrives, exactly as one sum over all bookings would.
     """
-    if not table_exists(spark, totals_path):
+    versions = published(spark, totals_path)
+    if not versions:
         raise RuntimeError(f"no totals published under {totals_path}")
-    changes = spark.read.schema("id string, total decimal(28,2), version int").parquet(totals_path)
-    return changes.groupBy("id").agg(F.sum("total").cast(TOTAL_TYPE).alias("total"))
+    return add_up(spark, [versions[span] for span in widest(versions, merge_every)])
 
 
 def start_node_totals(feed_stream: DataFrame, *, costs: DataFrame, paths: DataFrame,
                       costs_path: str, rejects_path: str, registry_path: str, totals_path: str,
                       checkpoint: str, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Keep every node's inclusive total current as feed deliveries stream in.
 
     ``costs`` are the bookings before the feed and ``paths`` the cost-center
@@ -90,9 +94,11 @@ def start_node_totals(feed_stream: DataFrame, *, costs: DataFrame, paths: DataFr
         credit_totals(costs, paths).write.mode("overwrite").parquet(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for home in load_feed_batch(batch, batch_id, costs_path, rejects_path, registry_path):
+        written = load_feed_batch(batch, batch_id, costs_path, rejects_path, registry_path)
+        for home in written:
             held = read_optional(spark, costs_path, LOADED_SCHEMA).where(F.col("load_id") == f"b{home}")
             credit_totals(held, paths).write.mode("overwrite").parquet(f"{totals_path}/version={home}")
+        merge_versions(spark, totals_path, batch_id, written, merge_every)
 
     writer = feed_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
