@@ -30,11 +30,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Of rows linked by 80 % common 5-word shingles, keep one with the smallest doc_id."""
     rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")  # stored, so that the numbers stay
     groups = similarity_join.join_similar(rows, key="_row", size=5, percent=80)
-    linked = staged(groups.join(rows.select("_row", "doc_id"), "_row").select("_row", "doc_id", "component_id"), "linked")
+    linked = groups.join(rows.select("_row", "doc_id"), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
-    kept = linked.groupBy("component_id").agg(first.alias("_kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = linked.join(kept, "component_id").where("_row <> _kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    kept = linked.groupBy("component_id").agg(first.alias("_row"))  # summed up before it is dealt out, so a large group is no large task
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
