@@ -7,8 +7,8 @@ also occurs elsewhere need to be extended.  Extension compares whole windows, an
 neighbouring windows that repeat join into maximal repeats.
 
 The first comparison uses shortened hashes, which can only cause needless extensions;
-the second uses 64 bits, so unequal windows of the same hash are beyond reach in
-practice.  All copies of a passage are treated alike, and windows are judged on the
+the second uses 64 bits.  Among n different windows, about n * n / 2**65 pairs then agree
+by chance and count as repeats: one pair in 6 * 10**9 windows, 27,000 in 10**12.  All copies of a passage are treated alike, and windows are judged on the
 input, not on what is left of it.
 
 Defined results for odd input: a null or empty text has no words and stays as it is; a
