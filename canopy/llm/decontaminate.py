@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canopy.llm.staging import staged
 from canopy.llm.words import plain_words, utf8
 
 RESULT = T.StructType([
@@ -40,6 +41,8 @@ RESULT = T.StructType([
 ])
 #: Documents of a task share a suffix array until they hold this many bytes.
 SHARD_BYTES = 16_000_000
+#: Blocks of the benchmark that a task looks up before the result is stored.
+PASSES = 4
 
 
 class Items:
@@ -183,13 +186,21 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, window: int = 10, b
     """Add ``n_words``, ``hit_spans`` and ``matches`` (longest match per item) to every document.
 
     Every block of the benchmark is a further pass over the rows within the same stage.
+    After ``PASSES`` of them the result is stored and their blocks are released, so no task
+    holds more of the benchmark than that.
     """
     kept = [f for f in documents.schema if f.name not in RESULT.names]
     names = [f.name for f in kept]
     empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in RESULT]
     result = documents.select(*[F.col(f"`{n}`") for n in names], *empty)
+    held = []
     for block in item_blocks(benchmark, window, block_bytes):
-        result = result.mapInArrow(_pass(documents.sparkSession.sparkContext.broadcast(block), names), T.StructType([*kept, *RESULT]))
+        if len(held) == PASSES:
+            result = staged(result, "matches")
+            while held:
+                held.pop().destroy()
+        held.append(documents.sparkSession.sparkContext.broadcast(block))
+        result = result.mapInArrow(_pass(held[-1], names), T.StructType([*kept, *RESULT]))
     return result.withColumn("n_words", F.coalesce("n_words", F.lit(0))).withColumns(
         {n: F.coalesce(n, F.array().cast(RESULT[n].dataType)) for n in ("hit_spans", "matches")})
 

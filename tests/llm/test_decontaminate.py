@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import as_dict, documents, made_up_texts
 
+from canopy.llm import decontaminate
 from canopy.llm.decontaminate import find_matches, hit_words
 
 
@@ -27,7 +28,8 @@ def expected(text, items, window):
 
 
 @pytest.mark.parametrize("block_bytes", [8_000_000, 20])
-def test_hits_equal_brute_force(spark, block_bytes):
+def test_hits_equal_brute_force(spark, block_bytes, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PASSES", 2)
     texts = made_up_texts(1, 40, "ab", 30)
     items = [(1, "aa ab ba bb aa"), (2, None), (3, ""), (4, "Ab"), (5, texts[9]), (5, "ab, ab; ab"), (6, "aa ab ba bb aa")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
