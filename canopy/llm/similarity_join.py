@@ -15,7 +15,8 @@ yet, so a large group of near copies costs about one comparison per text and nev
 its pairs.
 A group larger than ``group_rows`` is split: its texts are first compared with the text
 the group is named after.  Those without a link to it then meet all others in blocks of
-half that size, each pair of blocks by itself.
+half that size, each pair of blocks by itself.  A long text counts as several, so what a
+task holds is bounded in bytes too.
 
 Defined results for odd input: a null or empty text has no n-grams and links with
 nothing; a text shorter than an n-gram is one n-gram; very long texts are read whole; an
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +49,8 @@ LINKS = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.Lon
 MOST_EXTRA, COMPARE_COST = 7, 50
 #: Most texts that one text is compared with at once.
 MOST_AT_ONCE = 64
+#: N-grams up to which a text counts as one of its group; a longer text counts as several.
+USUAL_SIZE = 2000
 #: Tasks that a class of equal texts is spread over when its texts look up their class.
 SPREAD = 16
 
@@ -207,7 +210,8 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
 def _links(candidates: DataFrame, percent: int, group_rows: int) -> DataFrame:
     """Links that join all similar candidates into components."""
     members = staged(_members(candidates, percent), "groups")
-    sizes = members.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.ceil(F.col("size") / USUAL_SIZE)
+    sizes = members.join(candidates.select("id", "size"), "id").groupBy("name").agg(F.sum(weight).alias("n"))
     large = sizes.where(F.col("n") > group_rows).select("name", F.ceil(F.col("n") / group_rows).alias("parts"))
     filled = members.join(candidates, "id")
 
@@ -230,7 +234,7 @@ def _links(candidates: DataFrame, percent: int, group_rows: int) -> DataFrame:
     compared = spread.join(named, ["name", "part"]).select("name", *CANDIDATES.names, "named_size", "named_codes")
     kept = T.StructType([f for f in compared.schema if not f.name.startswith("named_")])
     compared = staged(compared.mapInArrow(with_name, T.StructType([*kept, T.StructField("near", T.BooleanType())])), "compared")
-    met = in_blocks(compared, max(1, group_rows // 2)).groupBy("name", "low", "high").applyInArrow(within, LINKS)
+    met = in_blocks(compared, max(1, group_rows // 2), weight).groupBy("name", "low", "high").applyInArrow(within, LINKS)
     return small.unionByName(met).unionByName(compared.where("near").select(F.col("id").alias("a"), F.col("name").alias("b")))
 
 
@@ -256,12 +260,14 @@ def _members(candidates: DataFrame, percent: int) -> DataFrame:
     return others.withColumn("id", F.explode(F.array("id", "name"))).distinct()
 
 
-def in_blocks(compared: DataFrame, block_rows: int) -> DataFrame:
+def in_blocks(compared: DataFrame, block_rows: int, weight: Column | None = None) -> DataFrame:
     """Deal texts into blocks and repeat them for each pair of blocks, ``low`` and ``high``, that must meet.
 
     ``near`` texts of a ``name`` are linked already and only need to meet the others.
+    ``weight`` is the number of rows that a text counts as, one unless given.
     """
-    blocks = [F.ceil(F.count_if(which) / block_rows).alias(name) for name, which in (("apart", ~F.col("near")), ("linked", F.col("near")))]
+    weight = F.lit(1) if weight is None else weight
+    blocks = [F.ceil(F.sum(F.when(which, weight).otherwise(0)) / block_rows).alias(name) for name, which in (("apart", ~F.col("near")), ("linked", F.col("near")))]
     counts = compared.groupBy("name").agg(*blocks).where("apart > 0")
     dealt = compared.join(F.broadcast(counts), "name").withColumn("block", F.when(
         F.col("near"), F.col("apart") + F.pmod(F.xxhash64("id"), F.greatest("linked", F.lit(1)))).otherwise(F.pmod(F.xxhash64("id"), "apart")))

@@ -6,8 +6,10 @@ from itertools import combinations
 from threading import Timer
 
 import pytest
+from pyspark.sql import functions as F
 from rows import as_dict, documents, made_up_texts
 
+from canopy.llm import similarity_join
 from canopy.llm.components import smallest_reachable
 from canopy.llm.similarity_join import in_blocks, join_similar
 
@@ -70,6 +72,16 @@ def test_texts_meet_once_and_in_two_blocks_at_most(spark):
     assert met == {(a, b): 1 for a, b in combinations(range(60), 2) if a % 2 == b % 2 and not (a % 6 < 2 and b % 6 < 2)}
 
 
+def test_long_texts_count_as_several(spark, monkeypatch):
+    texts = spark.range(12).selectExpr("0 as name", "id", "false as near", "if(id < 2, 10, 1) as size")
+    last = {weight: in_blocks(texts, 6, weight and F.col(weight)).agg(F.max("high")).first()[0] for weight in (None, "size")}
+    assert last == {None: 1, "size": 4}
+    monkeypatch.setattr(similarity_join, "USUAL_SIZE", 3)
+    pages = made_up_texts(7, 60, "abcdefgh", 25)
+    found = as_dict(join_similar(documents(spark, pages), size=2, percent=60, group_rows=12))
+    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(pages))] == expected(pages, 2, 60)
+
+
 def test_null_and_repeated_keys(spark):
     rows = spark.createDataFrame([(None, "a b c d e"), (7, "a b c d e"), (7, None), (9, "x y z x y"), (None, None)], "doc_id long, text string")
     found = sorted(map(tuple, join_similar(rows).collect()), key=str)
