@@ -1,4 +1,8 @@
-"""Set-up from exported files, drill-down from stored paths, and repair of misspelt references."""
+"""Set-up from exported files, drill-down from stored paths, and repair of misspelt references.
+
+Joins with all cost-center ids carry the hint ``merge``.  Spark would judge them by their size in
+compressed files and could send far larger tables through the driver.
+"""
 
 from __future__ import annotations
 
@@ -52,13 +56,14 @@ def _broken_references(centers: DataFrame, costs: DataFrame) -> DataFrame:
         F.lit("cost_centers").alias("source"), "*")
     found = found.unionByName(costs.groupBy(F.col("costcenterid").alias("reference")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount")).select(F.lit("costs").alias("source"), "*"))
-    return found.where("reference is not null").join(centers.select("id").distinct(), F.col("reference") == F.col("id"), "left_anti")
+    return found.where("reference is not null").join(
+        centers.select("id").distinct().hint("merge"), F.col("reference") == F.col("id"), "left_anti")
 
 
 def _clear_matches(centers: DataFrame) -> DataFrame:
     """Loose forms that belong to a single cost center, as ``_key``, with its id."""
     return centers.select("id").distinct().groupBy(_loosely(F.col("id")).alias("_key")).agg(
-        F.min("id").alias("corrected_id"), F.count(F.lit(1)).alias("_n")).where("_n = 1")
+        F.min("id").alias("corrected_id"), F.count(F.lit(1)).alias("_n")).where("_n = 1").hint("merge")
 
 
 def cost_center_reference_repair(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -95,6 +100,6 @@ def cost_center_reference_suggestions(spark: SparkSession, folder: str) -> DataF
     texts = open_ones.select("_loose").distinct().select("_loose", F.explode(_nearby(F.col("_loose"))).alias("_form"))
     ids = centers.select("id").distinct().select("id", _loosely(F.col("id")).alias("_id_loose"))
     ids = ids.select("id", "_id_loose", F.explode(_nearby(F.col("_id_loose"))).alias("_form"))
-    near = texts.join(ids, "_form").where(F.levenshtein("_loose", "_id_loose", 1).between(0, 1)).groupBy("_loose").agg(
+    near = texts.join(ids.hint("merge"), "_form").where(F.levenshtein("_loose", "_id_loose", 1).between(0, 1)).groupBy("_loose").agg(
         F.array_sort(F.collect_set("id")).alias("candidates"))
-    return open_ones.join(near, "_loose").select("source", "reference", "candidates", "rows")
+    return open_ones.join(near.hint("merge"), "_loose").select("source", "reference", "candidates", "rows")

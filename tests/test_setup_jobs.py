@@ -63,3 +63,13 @@ def test_drilldown_and_repair(spark, scratch):
     repairs = {tuple(r) for r in setup_jobs.cost_center_reference_repair(spark, folder, target).collect()}
     assert repairs == {("cost_centers", "r ", "R", 1, None), ("costs", " b ", "B", 1, Decimal(5))}
     assert {r.id: r.costcenterid for r in read_stored(spark, f"{target}/costs").collect()} == {"1": "R", "2": "B", "3": "B", "4": "?"}
+
+
+def test_ids_are_compared_without_passing_through_the_driver(spark, scratch):
+    folder = os.path.join(scratch, "near-misses")
+    # Made up: misspelt references, one of them with a clear correction.
+    spark.createDataFrame([("AB1", None, None), ("AB2", None, "AB1"), ("CD1", None, "AB")], COST_CENTERS).write.parquet(f"{folder}/cost_centers.parquet")
+    spark.createDataFrame([("1", None, None, "AB3", None), ("2", None, None, "cd1", None)], COSTS).write.parquet(f"{folder}/costs.parquet")
+    found = setup_jobs.cost_center_reference_suggestions(spark, folder)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(map(str, r)) for r in found.collect()} == {("cost_centers", "AB", "['AB1', 'AB2']", "1"), ("costs", "AB3", "['AB1', 'AB2']", "1")}
