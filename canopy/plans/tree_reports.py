@@ -87,12 +87,15 @@ def overhead_allocation(spark: SparkSession, folder: str, paths: DataFrame | Non
 
 
 def _all_below(seeds: DataFrame, links: DataFrame, store: Steps) -> DataFrame:
-    """The ids of ``seeds`` (kind, cause, id) and everything below them, once per cause, level by level; loops end by themselves."""
+    """The ids of ``seeds`` (kind, cause, id) and everything below them, once per cause, level by level; loops end by themselves.
+
+    The joins sort both sides: by the size of its compressed files, Spark would send all that is found through the driver on every level.
+    """
     found, more = store(seeds.distinct())
     newest = found
     while more:
-        below = newest.select("kind", "cause", F.col("id").alias("parentid")).join(links, "parentid").select("kind", "cause", "id").distinct()
-        newest, more = store(below.join(found, ["kind", "cause", "id"], "left_anti"))
+        below = newest.select("kind", "cause", F.col("id").alias("parentid")).join(links.hint("merge"), "parentid").select("kind", "cause", "id").distinct()
+        newest, more = store(below.join(found.hint("merge"), ["kind", "cause", "id"], "left_anti"))
         found = found.unionByName(newest)
     return found
 
@@ -102,14 +105,14 @@ def cut_off_branches(spark: SparkSession, folder: str) -> DataFrame:
     rows, store = read_table(spark, folder, "cost_centers"), Steps(spark)
     links = rows.where("parentid is not null").select("id", "parentid").distinct()
     roots = rows.where("parentid is null").select(F.lit("root").alias("kind"), F.lit("").alias("cause"), "id")
-    reached = _all_below(roots, links, store).select("id")
-    missing = links.join(rows.select(F.col("id").alias("parentid")).distinct(), "parentid", "left_anti").select(
+    reached = _all_below(roots, links, store).select("id").hint("merge")
+    missing = links.join(rows.select(F.col("id").alias("parentid")).distinct().hint("merge"), "parentid", "left_anti").select(
         F.lit("missing").alias("kind"), F.col("parentid").alias("cause"), "id")
     loops = loop_groups(rows, id_col="id", parent_col="parentid").select(F.lit("loop").alias("kind"), F.col("loop").alias("cause"), "id")
     causes, _ = store(missing.unionByName(loops))
     cut_links, _ = store(links.join(reached, "id", "left_anti"))
     found = _all_below(causes.join(reached, "id", "left_anti"), cut_links, store)
     sums = node_sums(read_table(spark, folder, "costs")).select(F.col("_cn_node").alias("id"), F.col("_cn_s").alias("own"))
-    hidden = found.join(sums, "id", "left").groupBy("kind", "cause").agg(F.count(F.lit(1)).alias("cut_off"), F.sum("own").cast(TOTAL_TYPE).alias("amount"))
+    hidden = found.join(sums.hint("merge"), "id", "left").groupBy("kind", "cause").agg(F.count(F.lit(1)).alias("cut_off"), F.sum("own").cast(TOTAL_TYPE).alias("amount"))
     listed = causes.groupBy("kind", "cause").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-    return listed.join(hidden, ["kind", "cause"], "left").select("kind", "cause", "ids", F.coalesce("cut_off", F.lit(0)).cast("bigint").alias("cut_off"), "amount")
+    return listed.join(hidden.hint("merge"), ["kind", "cause"], "left").select("kind", "cause", "ids", F.coalesce("cut_off", F.lit(0)).cast("bigint").alias("cut_off"), "amount")

@@ -10,6 +10,7 @@ import pytest
 
 from canopy.operators.alike import alike_assemblies
 from canopy.operators.ranges import in_ranges_of
+from canopy.operators.steps import Steps
 from canopy.plans import controlling, history, parts, setup_jobs, tree_reports
 from canopy.plans.reference_sql import reference_sql
 from canopy.sources.tables import BOM_ITEMS, COST_CENTERS, COSTS
@@ -59,6 +60,26 @@ def test_causes_of_cut_off_branches(spark, scratch):
     assert found == {("loop", "x"): (["x", "y"], 3, 1), ("loop", "p"): (["p", "q"], 5, 11), ("missing", "gone"): (["a", "m"], 2, 10100), ("loop", "s"): (["s"], 0, None)}
 
 
+def test_cut_off_branches_are_searched_without_passing_through_the_driver(spark, scratch, monkeypatch):
+    # Made up: a loop between ids with several parents, a plain loop and a missing parent.
+    rows = [("R", None), ("a", "R"), ("x", "y"), ("x", "z"), ("y", "x"), ("y", "z"), ("z", "x"), ("p", "q"), ("q", "p"), ("m", "gone"), ("n", "m")]
+    folder = os.path.join(scratch, "cut-off-plans")
+    spark.createDataFrame([(key, None, parent) for key, parent in rows], COST_CENTERS).write.parquet(f"{folder}/cost_centers.parquet")
+    spark.createDataFrame([("1", None, Decimal(7), "n", None)], COSTS).write.parquet(f"{folder}/costs.parquet")
+    plans, store = [], Steps.__call__
+
+    def recorded(self, table, *condition):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return store(self, table, *condition)
+
+    monkeypatch.setattr(Steps, "__call__", recorded)
+    found = tree_reports.cut_off_branches(spark, folder)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 10 and not [plan for plan in plans if "Broadcast" in plan]
+    assert {(r.kind, r.cause): (r.ids, r.cut_off, r.amount) for r in found.collect()} == {
+        ("loop", "x"): (["x", "y", "z"], 3, None), ("loop", "p"): (["p", "q"], 2, None), ("missing", "gone"): (["m"], 2, 7)}
+
+
 def plain_groups(items):
     """Assemblies by their whole contents, written out part by part."""
     lists = defaultdict(lambda: defaultdict(int))
