@@ -24,8 +24,8 @@ def carry_down(rows: DataFrame, *, id_col: str, parent_col: str, start: Column,
     A top is an id with a row that matches ``start``.  Each step down multiplies by the
     row's ``factor`` and adds up over all routes; without one, every row counts as 1, the
     start rows included, so that ``amount`` is the number of paths.  With ``per_top`` off,
-    ``top`` is NULL and all tops are taken together.  A loop reached from a top raises
-    :class:`CycleError`.
+    all tops are taken together and nothing is counted, as the paths can be more than a number
+    holds: ``top`` and ``amount`` are NULL.  A loop reached from a top raises :class:`CycleError`.
     """
     spark, folder = rows.sparkSession, walk_folder(rows.sparkSession)
     one = F.lit(1).cast("long")
@@ -33,6 +33,8 @@ def carry_down(rows: DataFrame, *, id_col: str, parent_col: str, start: Column,
         F.col(parent_col).alias("_cn_parent"), F.col(id_col).alias("_cn_child")
     ).agg(F.sum(one if factor is None else factor).alias("_cn_factor"))
     amount = F.count(F.lit(1)) if factor is None else F.lit(1).cast("double")
+    if not per_top:
+        amount = F.lit(None).cast("long")
     tops = rows.where(start & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(amount.alias("amount"))
     top = F.col("id") if per_top else F.lit(None).cast(rows.schema[id_col].dataType)
     found, level, check_at, loops = tops.select(top.alias("top"), "id", "amount"), 1, CHECK_LEVELS, None

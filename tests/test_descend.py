@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from canopy.operators import descend
 from canopy.operators.traverse import CycleError
-from canopy.plans import parts
-from canopy.sources.tables import PART_LINKS
+from canopy.plans import org_chart, parts
+from canopy.sources.tables import EMPLOYEES, PART_LINKS
 
 
 def test_millions_of_paths_but_few_parts(spark, scratch):
@@ -25,6 +25,17 @@ def test_millions_of_paths_but_few_parts(spark, scratch):
     assert parts.bom_unreachable_parts(spark, folder).count() == 0
 
 
+def test_more_paths_than_a_number_holds(spark, scratch):
+    # Eleven levels below the top, every row listed 100 times: 100^11 paths.
+    staff = [(1, "top", None, "t")] + [(k, "n", k - 1, "t") for k in range(2, 13) for _ in range(100)] + [(50, "cut off", 99, "t")]
+    folder = os.path.join(scratch, "many-chains")
+    spark.createDataFrame(staff, EMPLOYEES).write.parquet(f"{folder}/employees.parquet")
+    spark.createDataFrame([(f"P{e}", n, m and f"P{m}") for e, n, m, _ in staff], PART_LINKS).write.parquet(f"{folder}/part_links.parquet")
+    assert [tuple(r) for r in org_chart.org_unreachable_employees(spark, folder).collect()] == [(50, "cut off", 99, "t")]
+    assert [tuple(r) for r in parts.bom_unreachable_parts(spark, folder).collect()] == [("P50", "cut off", "P99")]
+    assert parts.bom_max_depth(spark, folder).first()[0] == 12
+
+
 def test_quantities_multiply_and_add_up(spark):
     rows = spark.createDataFrame([("P", None, 5.0), ("P", None, 5.0), ("A", "P", 2.0), ("A", "P", 1.0), ("B", "A", 0.5), ("B", "P", 4.0), ("Z", "B", 0.0)],
                                  "part string, above string, quantity double")
